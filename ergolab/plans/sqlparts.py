@@ -108,3 +108,8 @@ def pair_count(x: str, y: str) -> str:
 def hash32(text: str) -> str:
     """Integer value of the first 8 hex digits of MD5 (DuckDB spelling)."""
     return f"CAST(('0x' || substr(md5({text}), 1, 8)) AS BIGINT)"
+
+
+def div(a: str, b: str) -> str:
+    """Division that is NULL for a zero or NULL divisor."""
+    return f"(CASE WHEN ({b}) = 0 THEN NULL ELSE ({a}) / ({b}) END)"
