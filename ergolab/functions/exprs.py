@@ -190,3 +190,9 @@ def fuel_tier(calories: Column) -> Column:
         .when(calories < 1000, F.lit("long"))
         .otherwise(F.lit("ultra"))
     )
+
+
+def round2(x: Column) -> Column:
+    """Round half up to two decimals with explicit arithmetic,
+    floor(x * 100 + 0.5) / 100, so every engine gives the same double."""
+    return F.floor(x * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
