@@ -35,6 +35,13 @@ HOLDOUT_SPLIT_SQL = (
 )
 
 
+SPLIT_ROWS_SQL = (
+    f"SELECT * EXCLUDE (rk, total), CASE WHEN rk <= ceil(0.2 * total) THEN 'test' ELSE 'train' END AS split FROM "
+    f"(SELECT *, row_number() OVER (ORDER BY {_SPLIT_HASH}, workout_id, loaded_at) AS rk, count(*) OVER () AS total "
+    f"FROM workouts WHERE {AWARE})"
+)
+
+
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.stratified_split(_clean(spark, base_dir))
 
