@@ -123,3 +123,64 @@ SENSITIVITY_SUMMARY_SQL = (
     "SELECT CAST(NULL AS VARCHAR) AS activity_type, count(*) AS n, avg(impact) AS mean_impact, avg(impact_pct) AS mean_impact_pct FROM s "
     "UNION ALL SELECT activity_type, count(*), avg(impact), avg(impact_pct) FROM s WHERE activity_type IS NOT NULL GROUP BY activity_type"
 )
+
+
+def weight_impact_study(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight summary, yearly weight, weight-calorie correlations and weight
+    sensitivity over strictly cleaned workouts, as one long report table."""
+    from ergolab.operators import profiling as P
+
+    rows = C.strict_clean(read_table(spark, base_dir, "workouts"))
+    summary = P.column_summary(rows, "weight_kg")
+    parts = [
+        summary.select(
+            F.lit("summary").alias("section"),
+            F.lit("all").alias("subject"),
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                        for m in ("n", "min", "max", "range", "mean", "stddev", "n_distinct")
+                    ]
+                )
+            ),
+        ),
+        P.yearly_weight(rows).select(
+            F.lit("yearly").alias("section"),
+            F.col("year").cast("string").alias("subject"),
+            F.inline(
+                F.array(
+                    *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("n", "mean", "min", "max", "stddev")]
+                )
+            ),
+        ),
+        P.weight_calorie_correlation(rows).select(
+            F.lit("correlation").alias("section"),
+            F.concat_ws(":", "group_kind", "group_name").alias("subject"),
+            F.inline(
+                F.array(
+                    F.struct(F.lit("r").alias("metric"), F.col("r").alias("value")),
+                    F.struct(F.lit("n").alias("metric"), F.col("n").cast("double").alias("value")),
+                )
+            ),
+        ),
+        E.sensitivity_summary(E.weight_sensitivity(rows)).select(
+            F.lit("sensitivity").alias("section"),
+            F.coalesce(F.col("activity_type"), F.lit("all")).alias("subject"),
+            F.inline(
+                F.array(
+                    F.struct(F.lit("mean_impact").alias("metric"), F.col("mean_impact").alias("value")),
+                    F.struct(F.lit("mean_impact_pct").alias("metric"), F.col("mean_impact_pct").alias("value")),
+                )
+            ),
+        ),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def write_report(report: DataFrame, path: str) -> None:
+    """Store a long-form report table."""
+    report.coalesce(1).write.mode("overwrite").parquet(path)

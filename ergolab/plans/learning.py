@@ -246,3 +246,13 @@ def _raw_sums(df: DataFrame, feats) -> dict:
         "sxy": np.array([r[f"y{i}"] or 0.0 for i in range(p)]),
         "sxx": sxx,
     }
+
+
+def model_error_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far off the fitted calorie pipeline is per effort band: clean,
+    split, fill and scale from training rows, fit least squares, score the
+    held-out rows, break the error down by band of actual calories."""
+    s = split_workouts(spark, base_dir)
+    p = fit_calorie_pipeline(s.filter("split = 'train'"))
+    test = s.filter("split = 'test'").select(nan_null("calories").alias("actual"), p.prediction_expr().alias("predicted"))
+    return E.error_by_band(test)
