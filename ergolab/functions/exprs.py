@@ -44,8 +44,13 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     clamped to [-1, 1] against rounding.
     """
     xs, ys = col(x), col(y)
+    both = xs.isNotNull() & ys.isNotNull()
+    xp, yp = F.when(both, xs), F.when(both, ys)
+    # A constant side is tested exactly (min = max): the sum of squares of a
+    # constant column can come out as a tiny non-zero from rounding.
+    varies = (F.min(xp) < F.max(xp)) & (F.min(yp) < F.max(yp))
     r = F.try_divide(F.regr_sxy(ys, xs), F.sqrt(F.regr_sxx(ys, xs) * F.regr_syy(ys, xs)))
-    return F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def pair_count(x: str | Column, y: str | Column) -> Column:

@@ -256,3 +256,95 @@ def model_error_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
     p = fit_calorie_pipeline(s.filter("split = 'train'"))
     test = s.filter("split = 'test'").select(nan_null("calories").alias("actual"), p.prediction_expr().alias("predicted"))
     return E.error_by_band(test)
+
+
+# Grids: full grids of the tuning procedure, and a named compact grid for
+# quick runs. Linear families are cheap at any size: per fold, the fill
+# values, scaler and Gram sums do not depend on the penalty, so every penalty
+# of a fold is solved from one pass and scored in one pass.
+FULL_GRIDS = {
+    "ridge": [{"alpha": a} for a in RIDGE_ALPHAS],
+    "lasso": [{"alpha": a} for a in LASSO_ALPHAS],
+    "random_forest": [
+        {"trees": t, "depth": d, "min_split": s, "min_leaf": l}
+        for t in (100, 200, 300)
+        for d in (10, 15, 20, None)
+        for s in (2, 5, 10)
+        for l in (1, 2, 4)
+    ],
+    "gradient_boosting": [
+        {"rounds": r, "rate": lr, "row_share": rs, "depth": d}
+        for r in (100, 200, 300)
+        for lr in (0.01, 0.05, 0.1)
+        for rs in (0.8, 0.9, 1.0)
+        for d in (3, 5, 7)
+    ],
+}
+COMPACT_GRIDS = {
+    "ridge": FULL_GRIDS["ridge"],
+    "lasso": FULL_GRIDS["lasso"],
+    "random_forest": [{"trees": 20, "depth": 5, "min_split": 2, "min_leaf": 1}, {"trees": 20, "depth": 8, "min_split": 2, "min_leaf": 1}],
+    "gradient_boosting": [{"rounds": 20, "rate": 0.1, "row_share": 1.0, "depth": 3}],
+}
+
+
+def params_text(p: dict) -> str:
+    return ",".join(f"{k}={p[k]}" for k in sorted(p))
+
+
+def _tree_estimator(family: str, p: dict):
+    from ergolab.ml import trees as TR
+
+    if family == "random_forest":
+        depth = p["depth"] if p["depth"] is not None else 30
+        return TR.forest(p["trees"], depth, max(p["min_leaf"], 1))
+    return TR.booster(p["rounds"], p["depth"], p["rate"], row_share=p["row_share"])
+
+
+def grid_search_table(train: DataFrame, grids: dict, k: int = 5) -> list[tuple]:
+    """(family, params, cv_mae, best) for every combination, by k-fold CV with
+    preparation fitted inside each fold."""
+    from ergolab.ml import trees as TR
+
+    folded = with_folds(train, k).persist()
+    maes: dict[tuple, list] = {}
+    try:
+        for f in range(k):
+            fit_rows = folded.filter(F.col("fold") != f)
+            hold = folded.filter(F.col("fold") == f)
+            fills = fit_fill_values(fit_rows)
+            x, sc = prepare_training(fit_rows, fills)
+            g = gram_stats(x, SCALED_FEATURES)
+            hx, _ = prepare_training(hold, fills, sc)
+            preds = {}
+            for fam in ("ridge", "lasso"):
+                for p in grids.get(fam, []):
+                    m = fit_linear(None, SCALED_FEATURES, family=fam, alpha=p["alpha"], stats=g)
+                    preds[(fam, params_text(p))] = m.expr()
+            trees_raw = add_sex_encoded(fills.apply(fit_rows))
+            hold_raw = add_sex_encoded(fills.apply(hold))
+            if preds:
+                lin = hx.select(nan_null("calories").alias("_y"), *[e.alias(f"_p{i}") for i, e in enumerate(preds.values())])
+                agg = lin.agg(*[F.avg(F.abs(F.col("_y") - F.col(f"_p{i}"))).alias(f"m{i}") for i in range(len(preds))]).first()
+                for i, key in enumerate(preds):
+                    maes.setdefault(key, []).append(agg[f"m{i}"])
+            for fam in ("random_forest", "gradient_boosting"):
+                for p in grids.get(fam, []):
+                    m = TR.fit_tree(_tree_estimator(fam, p), trees_raw, SCALED_FEATURES)
+                    s = m.transform(hold_raw).select(F.avg(F.abs(nan_null("calories") - F.col("prediction")))).first()[0]
+                    maes.setdefault((fam, params_text(p)), []).append(s)
+    finally:
+        folded.unpersist()
+    rows = []
+    for fam, combos in grids.items():
+        scores = [(params_text(p), float(np.mean(maes[(fam, params_text(p))]))) for p in combos]
+        best = min(range(len(scores)), key=lambda i: (scores[i][1], i))
+        rows += [(fam, t, v, i == best) for i, (t, v) in enumerate(scores)]
+    return rows
+
+
+def grid_search(spark: SparkSession, base_dir: str, grids: dict | None = None) -> DataFrame:
+    """Five-fold grid search on the training split (compact grid by default)."""
+    train = split_workouts(spark, base_dir).filter("split = 'train'").drop("split")
+    rows = grid_search_table(train, grids or COMPACT_GRIDS)
+    return spark.createDataFrame(rows, "family string, params string, cv_mae double, best boolean")

@@ -95,8 +95,11 @@ def formula(weight: str | None = None) -> str:
 
 
 def pearson(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
     return (
-        f"(CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN "
+        f"(CASE WHEN min(CASE WHEN {both} THEN {x} END) < max(CASE WHEN {both} THEN {x} END) "
+        f"AND min(CASE WHEN {both} THEN {y} END) < max(CASE WHEN {both} THEN {y} END) "
+        f"AND regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN "
         f"least(greatest(regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})), -1.0), 1.0) END)"
     )
 
