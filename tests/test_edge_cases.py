@@ -166,3 +166,58 @@ def test_simplex_weights():
     w = simplex_weights(c)
     assert w.sum() == pytest.approx(1.0) and (w >= 0).all()
     assert float(w @ c @ w) <= min(np.diag(c)) + 1e-12
+
+
+def _lines(spark, files):
+    # Made-up tracker exports for the test.
+    rows = [(f, i, line) for f, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, line string")
+
+
+def test_tracker_header_rules(spark):
+    from ergolab.sources.trackers import tracker_header_map
+
+    lines = _lines(
+        spark,
+        {
+            "a.csv": ["StartTime,TotalTime,Calories,SessionId\r"],
+            "b.csv": ["date,duration_minutes,avg_hr"],
+            "c.csv": ["foo,bar"],
+        },
+    )
+    got = {(r["file_name"], r["role"]): r["column_name"] for r in tracker_header_map(lines).collect()}
+    assert got[("a.csv", "minutes")] == "StartTime"
+    assert got[("a.csv", "key")] == "SessionId"
+    assert got[("b.csv", "key")] == "date"
+    assert not any(f == "c.csv" for f, _ in got)
+
+
+def test_tracker_rollup(spark):
+    from ergolab.sources.trackers import tracker_workouts
+
+    lines = _lines(
+        spark,
+        {
+            "a.csv": [
+                "calories,duration_minutes,avg_hr,activityid,date",
+                "100,30,120,k1,2024-03-02",
+                "50,NaN,140,k1,2024-03-01 ",
+                "10,0,,k2,2024-03-01",
+                "5,20,,,2024-03-01",
+            ]
+        },
+    )
+    rows = {r["workout_id"]: r for r in tracker_workouts(lines).collect()}
+    assert len(rows) == 1
+    r = next(iter(rows.values()))
+    assert r["calories"] == 150.0 and r["duration_hours"] == 0.5 and r["distance_m"] == 0.0
+    assert r["hr_avg"] == 130.0 and r["date"] == dt.date(2024, 3, 1)
+
+
+def test_sensor_rollup_threshold(spark):
+    from ergolab.sources.sensors import sensor_workouts
+
+    rows = [("f", i, 1, 4, 100.0, 0.1) for i in range(72)] + [("f", 100 + i, 1, 5, 120.0, 0.2) for i in range(73)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, subject_id long, activity_id long, heart_rate double, ee double")
+    got = [r["workout_id"] for r in sensor_workouts(df).collect()]
+    assert got == ["pamap2_1_5_1"]
