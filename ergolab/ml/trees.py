@@ -79,8 +79,9 @@ class FittedTree:
 
 
 def fit_tree(estimator, train: DataFrame, features: Sequence[str]) -> FittedTree:
+    """Fit a copy of the estimator, so one estimator can be fitted from several threads."""
     x = assemble(train, features)
-    return FittedTree(estimator.fit(x), list(features))
+    return FittedTree(estimator.copy().fit(x), list(features))
 
 
 # Random-feature kernel regression --------------------------------------------------------------
