@@ -51,8 +51,20 @@ def forest(trees: int, depth: int, min_leaf: int = 1, row_share: float = 1.0, pe
     )
 
 
-def booster(rounds: int, depth: int, rate: float, row_share: float = 1.0, seed: int = 42, label: str = "calories", max_bins: int = 32):
+def booster(
+    rounds: int,
+    depth: int,
+    rate: float,
+    row_share: float = 1.0,
+    seed: int = 42,
+    label: str = "calories",
+    max_bins: int = 32,
+    col_share: float = 1.0,
+):
+    """Squared-loss boosting; ``col_share`` below 1 draws that share of the
+    features for every split."""
     return GBTRegressor(
+        featureSubsetStrategy="all" if col_share >= 1.0 else str(float(col_share)),
         maxIter=rounds,
         maxDepth=depth,
         stepSize=rate / 2.0,
