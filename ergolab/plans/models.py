@@ -11,6 +11,7 @@ from ergolab.functions.exprs import nan_null, routed_category, substring_categor
 from ergolab.ml import ensembles as EN
 from ergolab.ml import trees as TR
 from ergolab.ml.linear import fit_linear
+from ergolab.ml.parallel import run_all
 from ergolab.ml.pipeline import CaloriePipeline, fit_calorie_pipeline
 from ergolab.ml.prep import SCALED_FEATURES, add_sex_encoded, fit_fill_values, fit_scaler
 from ergolab.operators import cleaning as C
@@ -19,7 +20,7 @@ from ergolab.operators.features import workout_features
 from ergolab.operators.profiling import CONSTANT_CANDIDATES, constant_features
 from ergolab.operators.sampling import with_holdout_split
 from ergolab.plans.learning import KEY, split_workouts, standardized
-from ergolab.session import read_table, run_folder
+from ergolab.session import cut_lineage, read_table, run_folder
 
 
 def _metrics(df: DataFrame, pred: str = "prediction", label: str = "calories"):
@@ -122,17 +123,6 @@ def _segment_rows(spark, scored: DataFrame, train: DataFrame, with_all: bool) ->
 SEGMENT_SCHEMA = "segment string, n_train bigint, n_test bigint, test_r2 double, test_mae double"
 
 
-def router_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    x, feats = ensemble_rows(spark, base_dir)
-    x = x.persist()
-    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
-    router = EN.fit_router(train, feats, {"distance": TR.booster(100, 5, 0.1), "other": TR.booster(80, 4, 0.15)})
-    scored = router.transform(test)
-    rows = _segment_rows(spark, scored, train, with_all=False)
-    x.unpersist()
-    return spark.createDataFrame(rows, SEGMENT_SCHEMA)
-
-
 def _validation_split(train: DataFrame, share: float = 0.2):
     from ergolab.functions.exprs import seeded_hash
     from ergolab.operators.sampling import hash_rank, split_column
@@ -142,12 +132,58 @@ def _validation_split(train: DataFrame, share: float = 0.2):
     return r.filter("_v = 'train'").drop("_v"), r.filter("_v = 'test'").drop("_v")
 
 
+def fit_single(rows: DataFrame, feats: list[str]):
+    """One booster: 100 rounds, depth 5, rate 0.1."""
+    return TR.fit_tree(TR.booster(100, 5, 0.1), rows, feats)
+
+
+def fit_routed(rows: DataFrame, feats: list[str]):
+    """A booster per segment: distance 100 rounds, depth 5, rate 0.1; other 80, 4, 0.15."""
+    return EN.fit_router(rows, feats, {"distance": TR.booster(100, 5, 0.1), "other": TR.booster(80, 4, 0.15)})
+
+
+def fit_weighted_blend(rows: DataFrame, feats: list[str]):
+    """Blend weights fitted on a 20% hash-drawn validation part of the rows."""
+    fit_rows, val = _validation_split(rows)
+    return EN.fit_blend(fit_rows, feats, validation=val)
+
+
+def fit_stacked(rows: DataFrame, feats: list[str]):
+    return EN.fit_stack(rows, feats)
+
+
+def fit_hybrid(rows: DataFrame, feats: list[str]):
+    """Weighted blend for distance sports, stacking for the rest."""
+    return EN.fit_router(
+        rows, feats, {"distance": lambda r: fit_weighted_blend(r, feats), "other": lambda r: fit_stacked(r, feats)}
+    )
+
+
+# Approaches compared by train_ensembles, in tie-break order.
+ENSEMBLE_APPROACHES = {
+    "single": fit_single,
+    "router": fit_routed,
+    "blend": fit_weighted_blend,
+    "stacking": fit_stacked,
+    "hybrid": fit_hybrid,
+}
+
+
+def router_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    x, feats = ensemble_rows(spark, base_dir)
+    x = x.persist()
+    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
+    scored = fit_routed(train, feats).transform(test)
+    rows = _segment_rows(spark, scored, train, with_all=False)
+    x.unpersist()
+    return spark.createDataFrame(rows, SEGMENT_SCHEMA)
+
+
 def weighted_blend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blend weights fitted on a 20% validation part of the training split."""
     x, feats = ensemble_rows(spark, base_dir)
     train = x.filter("split = 'train'").persist()
-    fit_rows, val = _validation_split(train)
-    bm = EN.fit_blend(fit_rows, feats, validation=val)
+    bm = fit_weighted_blend(train, feats)
     rows = [(n, float(bm.weights[n]), bm.member_mse[n]) for n in bm.members] + [("blend", None, bm.blend_mse)]
     train.unpersist()
     return spark.createDataFrame(rows, "member string, weight double, mse double")
@@ -156,7 +192,7 @@ def weighted_blend(spark: SparkSession, base_dir: str) -> DataFrame:
 def stacking_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     x, feats = ensemble_rows(spark, base_dir)
     train = x.filter("split = 'train'").persist()
-    sm = EN.fit_stack(train, feats)
+    sm = fit_stacked(train, feats)
     r = _metrics(sm.transform(x.filter("split = 'test'")))
     rows = [(n, v, None, None) for n, v in sm.oof_r2.items()] + [("stack", None, r["r2"], r["mae"])]
     train.unpersist()
@@ -167,18 +203,54 @@ def hybrid_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted blend for distance sports, stacking for the rest."""
     x, feats = ensemble_rows(spark, base_dir)
     train = x.filter("split = 'train'").persist()
-
-    def blend(rows):
-        fit_rows, val = _validation_split(rows)
-        return EN.fit_blend(fit_rows, feats, validation=val)
-
-    router = EN.fit_router(train, feats, {"distance": blend, "other": lambda rows: EN.fit_stack(rows, feats)})
-    scored = router.transform(x.filter("split = 'test'"))
+    scored = fit_hybrid(train, feats).transform(x.filter("split = 'test'"))
     rows = _segment_rows(spark, scored, train, with_all=True)
     train.unpersist()
     return spark.createDataFrame(rows, SEGMENT_SCHEMA)
 
 
+def train_ensembles(spark: SparkSession, base_dir: str, approaches: dict | None = None) -> DataFrame:
+    """Single booster vs router, weighted blend, stacking and hybrid on one
+    holdout: R², MAE, RMSE and rows scored per approach; the highest R² (the
+    earlier approach on a tie) is refitted on all rows and stored with its
+    members and a manifest in a new folder under the shared folder (recorded
+    in the session setting ``ergolab.last_ensemble``).
+
+    The prepared rows are checkpointed once; the approaches are fitted
+    concurrently, each submitting its own member fits."""
+    approaches = approaches or ENSEMBLE_APPROACHES
+    x, feats = ensemble_rows(spark, base_dir)
+    x = cut_lineage(x.select(*KEY, "split", "segment", *feats, "calories"))
+    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
+    names = list(approaches)
+    fitted = run_all([lambda n=n: approaches[n](train, feats) for n in names], parallelism=len(names))
+    rows = []
+    for n, m in zip(names, fitted):
+        r = _metrics(m.transform(test))
+        rows.append([n, int(r["n"]), r["r2"], r["mae"], r["rmse"], False])
+    best = max(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] is not None else float("-inf"), -i))
+    rows[best][5] = True
+    winner = names[best]
+    final = approaches[winner](x, feats)
+    folder = run_folder(spark, "ensemble")
+    manifest = {
+        "approach": winner,
+        "features": feats,
+        "label": "calories",
+        "segment_rule": "distance for the exact distance-sport list, other for the rest",
+        "n_rows": x.count(),
+        "holdout": {r[0]: {"n_scored": r[1], "r2": r[2], "mae": r[3], "rmse": r[4]} for r in rows},
+        "model": EN.save_model(final, f"{folder}/members"),
+    }
+    spark.createDataFrame([(json.dumps(manifest, default=str),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{folder}/manifest")
+    spark.conf.set("ergolab.last_ensemble", folder)
+    return spark.createDataFrame(
+        [tuple(r) for r in rows], "approach string, n_scored bigint, r2 double, mae double, rmse double, best boolean"
+    )
+
+
 # Segment models and routed scoring ----------------------------------------------------------------
 
 SEGMENT_BASE = ["duration_hours", "hr_avg", "hr_max", "age", "sex_encoded"]
