@@ -257,21 +257,40 @@ CORRELATION_FEATURES = [
 ]
 
 
+def pairwise_pearson(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(pair index, n, r) for every column pair, over pairwise-complete rows.
+
+    Each row is unfolded into one (index, x, y) triple per pair inside the
+    scan, and one grouped aggregate with a few buffers per group computes the
+    pair counts and correlations. The map-side partial aggregate leaves one
+    row per pair and partition, so the shuffle stays tiny, and the narrow
+    aggregate stays in generated code, which a single aggregate with hundreds
+    of buffers would not. Every pair is present, even over no rows.
+    """
+    triples = F.array(
+        *[F.struct(F.lit(k).alias("_k"), F.col(a).alias("_x"), F.col(b).alias("_y")) for k, (a, b) in enumerate(pairs)]
+    )
+    agg = (
+        df.select(F.inline(triples))
+        .groupBy("_k")
+        .agg(pair_count("_x", "_y").alias("n"), pearson("_x", "_y").alias("r"))
+    )
+    keys = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("_k"))
+    return keys.join(F.broadcast(agg), "_k", "left").select(
+        "_k", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "r"
+    )
+
+
 def correlation_matrix(df: DataFrame, features: Sequence[str] = CORRELATION_FEATURES) -> DataFrame:
     """Pearson r for every feature pair over pairwise-complete rows, one scan."""
     feats = list(features)
     sel = df.select(*[nan_null(c).alias(c) for c in feats])
-    aggs, pairs = [], []
-    for i, a in enumerate(feats):
-        for b in feats[i + 1 :]:
-            k = len(pairs)
-            pairs.append((a, b))
-            aggs += [pair_count(a, b).alias(f"n{k}"), pearson(a, b).alias(f"r{k}")]
-    wide = sel.agg(*aggs)
-    stack = ", ".join(f"'{a}', '{b}', n{k}, r{k}" for k, (a, b) in enumerate(pairs))
-    return wide.selectExpr(f"stack({len(pairs)}, {stack}) AS (feature_a, feature_b, n, r)").select(
-        "feature_a", "feature_b", F.col("n").cast("bigint").alias("n"), "r"
+    pairs = [(a, b) for i, a in enumerate(feats) for b in feats[i + 1 :]]
+    names = df.sparkSession.createDataFrame(
+        [(k, a, b) for k, (a, b) in enumerate(pairs)], "_k int, feature_a string, feature_b string"
     )
+    out = names.join(F.broadcast(pairwise_pearson(sel, pairs)), "_k")
+    return out.orderBy("_k").select("feature_a", "feature_b", "n", "r")
 
 
 def _strength(r):
@@ -368,31 +387,27 @@ AUDITED_COLUMNS = [
 
 
 def _screening_stats(df: DataFrame, columns: Sequence[str], label: str):
-    """One wide aggregate over label correlations, pair correlations, deviations
-    and null counts; returns (per-column long table, pair long table)."""
+    """Label correlations, pair correlations, deviations and null counts;
+    returns (per-column long table, pair long table)."""
     cols = list(columns)
     sel = df.select(nan_null(label).alias("_y"), *[nan_null(c).alias(c) for c in cols])
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        aggs += [
-            F.count(F.col(c)).alias(f"nn{i}"),
-            pearson(c, "_y").alias(f"rl{i}"),
-            pair_count(c, "_y").alias(f"np{i}"),
-            F.stddev_samp(F.col(c)).alias(f"sd{i}"),
-        ]
-    pairs = []
-    for i, a in enumerate(cols):
-        for j in range(i + 1, len(cols)):
-            k = len(pairs)
-            pairs.append((i, j))
-            aggs.append(pearson(a, cols[j]).alias(f"rp{k}"))
+        aggs += [F.count(F.col(c)).alias(f"nn{i}"), F.stddev_samp(F.col(c)).alias(f"sd{i}")]
     wide = sel.agg(*aggs)
-    per = ", ".join(f"{i}, '{c}', nn{i}, rl{i}, np{i}, sd{i}" for i, c in enumerate(cols))
-    per_col = wide.selectExpr(
-        "_rows", f"stack({len(cols)}, {per}) AS (position, column_name, n_nonnull, r_label, n_pairs, stddev)"
+    per = ", ".join(f"{i}, '{c}', nn{i}, sd{i}" for i, c in enumerate(cols))
+    per_col = wide.selectExpr("_rows", f"stack({len(cols)}, {per}) AS (position, column_name, n_nonnull, stddev)")
+    col_pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    pairs = [(c, "_y") for c in cols] + [(cols[i], cols[j]) for i, j in col_pairs]
+    r = pairwise_pearson(sel, pairs)
+    lab = r.filter(F.col("_k") < len(cols)).select(
+        F.col("_k").alias("position"), F.col("r").alias("r_label"), F.col("n").alias("n_pairs")
+    )
+    per_col = per_col.join(F.broadcast(lab), "position")
+    index = df.sparkSession.createDataFrame(
+        [(len(cols) + k, i, j) for k, (i, j) in enumerate(col_pairs)], "_k int, i int, j int"
     )
-    pstack = ", ".join(f"{i}, {j}, rp{k}" for k, (i, j) in enumerate(pairs))
-    pair_tab = wide.selectExpr(f"stack({len(pairs)}, {pstack}) AS (i, j, r)")
+    pair_tab = index.join(F.broadcast(r), "_k").select("i", "j", "r")
     return per_col, pair_tab
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import formula_estimate_of, nan_null
 from ergolab.ml.linear import LASSO_ALPHAS, RIDGE_ALPHAS, fit_linear, gram_stats
+from ergolab.ml.parallel import run_all
 from ergolab.ml.pipeline import fit_calorie_pipeline, prepare_training
 from ergolab.ml.prep import NUMERIC_FEATURES, SCALED_FEATURES, add_sex_encoded, approx_fill_values, fit_fill_values, fit_scaler
 from ergolab.ml.prep import group_impute as group_impute_op
@@ -143,16 +144,17 @@ def cross_validate_linear(train: DataFrame, k: int = 5, family: str = "linear",
     """Per fold: fill values, scaler and learner fitted on the other folds,
     then R², MAE and MSE on the fold. Returns fold metrics and summaries."""
     folded = with_folds(train, k).persist()
+
+    def one_fold(f):
+        p = fit_calorie_pipeline(folded.filter(F.col("fold") != f), family=family, alpha=alpha)
+        scored = folded.filter(F.col("fold") == f).select(
+            nan_null("calories").alias("actual"), p.raw_prediction().alias("predicted")
+        )
+        m = E.regression_metrics(scored).first()
+        return (m["r2"], m["mae"], m["rmse"] ** 2)
+
     try:
-        per = []
-        for f in range(k):
-            fit_rows = folded.filter(F.col("fold") != f)
-            p = fit_calorie_pipeline(fit_rows, family=family, alpha=alpha)
-            scored = folded.filter(F.col("fold") == f).select(
-                nan_null("calories").alias("actual"), p.raw_prediction().alias("predicted")
-            )
-            m = E.regression_metrics(scored).first()
-            per.append((m["r2"], m["mae"], m["rmse"] ** 2))
+        per = run_all([lambda f=f: one_fold(f) for f in range(k)])
     finally:
         folded.unpersist()
     r2, mae, mse = (np.array(v, dtype=float) for v in zip(*per))

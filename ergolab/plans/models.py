@@ -35,13 +35,16 @@ def filled_splits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout accuracy of the forest presets; the presets are fitted concurrently."""
     x = filled_splits(spark, base_dir).persist()
     train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
-    rows = []
-    for name, (trees, depth, leaf, share, per) in TR.FOREST_PRESETS.items():
+
+    def one(name, trees, depth, leaf, share, per):
         m = TR.fit_tree(TR.forest(trees, depth, leaf, share, per), train, SCALED_FEATURES)
         r = _metrics(m.transform(test))
-        rows.append((name, trees, depth, leaf, float(share), r["r2"], r["mae"], r["rmse"]))
+        return (name, trees, depth, leaf, float(share), r["r2"], r["mae"], r["rmse"])
+
+    rows = run_all([lambda n=n, p=p: one(n, *p) for n, p in TR.FOREST_PRESETS.items()])
     x.unpersist()
     return spark.createDataFrame(
         rows,
@@ -50,13 +53,16 @@ def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boosted_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout accuracy of the booster presets; the presets are fitted concurrently."""
     x = filled_splits(spark, base_dir).persist()
     train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
-    rows = []
-    for name, (rounds, depth, rate) in TR.BOOST_PRESETS.items():
+
+    def one(name, rounds, depth, rate):
         m = TR.fit_tree(TR.booster(rounds, depth, rate), train, SCALED_FEATURES)
         r = _metrics(m.transform(test))
-        rows.append((name, rounds, depth, float(rate), r["r2"], r["mae"], r["rmse"]))
+        return (name, rounds, depth, float(rate), r["r2"], r["mae"], r["rmse"])
+
+    rows = run_all([lambda n=n, p=p: one(n, *p) for n, p in TR.BOOST_PRESETS.items()])
     x.unpersist()
     return spark.createDataFrame(
         rows, "preset string, rounds int, max_depth int, learning_rate double, test_r2 double, test_mae double, test_rmse double"
