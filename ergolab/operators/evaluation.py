@@ -248,3 +248,25 @@ def sensitivity_summary(sens: DataFrame) -> DataFrame:
 def formula_predictions(df: DataFrame) -> DataFrame:
     """Rows with ``actual`` (calories, NaN as null) and ``predicted`` (formula estimate)."""
     return df.withColumn("actual", nan_null("calories")).withColumn("predicted", formula_estimate_of())
+
+
+def report_section(df: DataFrame, section: str, subject: str | Column | None, metrics: Sequence[str]) -> DataFrame:
+    """One section of a run report in long form: (section, subject, metric, value).
+
+    Booleans become 1/0 and numbers double, so sections of any shape stack
+    with ``unionByName`` into one table that a plain table sink can write.
+    """
+    subj = F.lit("all") if subject is None else (F.col(subject) if isinstance(subject, str) else subject)
+    wide = df.select(
+        F.lit(section).alias("section"),
+        subj.cast("string").alias("subject"),
+        *[F.col(m).cast("double").alias(m) for m in metrics],
+    )
+    return wide.unpivot(["section", "subject"], list(metrics), "metric", "value")
+
+
+def report_table(sections: Sequence[DataFrame]) -> DataFrame:
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out

@@ -81,8 +81,12 @@ def test_select_model_matches_brute_force(spark, data_dir):
 
     # The selected model beats predicting the training mean, and is stored.
     folder = spark.conf.get("ergolab.last_select_model")
-    report = json.loads(spark.read.text(folder + "/report").first()["value"])
-    assert report["beats_baseline"] and report["selected"] == [r for r in rows if r["selected"]][0]["family"]
+    report = spark.read.parquet(folder + "/report")
+    sel = report.filter("section = 'selection'").collect()
+    assert {r["subject"] for r in sel} == {[r for r in rows if r["selected"]][0]["family"]}
+    assert {r["metric"]: r["value"] for r in sel}["beats_baseline"] == 1.0
+    sections = {r["section"] for r in report.select("section").distinct().collect()}
+    assert {"cleaning_audit", "leakage_audit", "feature_selection", "grid", "families", "error_by_band", "residuals"} <= sections
     manifest = json.loads(spark.read.text(folder + "/model/manifest").first()["value"])
     assert manifest["features"] == feats and set(manifest["fill_values"]["numeric"]) == set(feats)
 
