@@ -27,9 +27,7 @@ class GramStats:
     cyy: float
 
 
-def gram_stats(df: DataFrame, features: Sequence[str], label: str = "calories") -> GramStats:
-    """Raw sums in one aggregate, centred on the driver."""
-    f = list(features)
+def _gram_aggregates(f: list[str], label: str) -> list[Column]:
     p = len(f)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("sy"), F.sum(F.col(label) * F.col(label)).alias("syy")]
     for i, a in enumerate(f):
@@ -37,7 +35,10 @@ def gram_stats(df: DataFrame, features: Sequence[str], label: str = "calories")
         aggs.append(F.sum(F.col(a) * F.col(label)).alias(f"sy{i}"))
         for j in range(i, p):
             aggs.append(F.sum(F.col(a) * F.col(f[j])).alias(f"s{i}_{j}"))
-    r = df.agg(*aggs).first()
+    return aggs
+
+
+def _centred(r, p: int) -> GramStats:
     n = float(r["n"])
     if n == 0:
         raise ValueError("no training rows")
@@ -58,6 +59,20 @@ def gram_stats(df: DataFrame, features: Sequence[str], label: str = "calories")
     )
 
 
+def gram_stats(df: DataFrame, features: Sequence[str], label: str = "calories") -> GramStats:
+    """Raw sums in one aggregate, centred on the driver."""
+    f = list(features)
+    return _centred(df.agg(*_gram_aggregates(f, label)).first(), len(f))
+
+
+def gram_stats_by(df: DataFrame, features: Sequence[str], by: str, label: str = "calories") -> dict:
+    """Gram statistics of every group of ``by`` in one grouped aggregate
+    (one small row per group reaches the driver)."""
+    f = list(features)
+    rows = df.groupBy(by).agg(*_gram_aggregates(f, label)).collect()
+    return {r[by]: _centred(r, len(f)) for r in rows}
+
+
 @dataclass
 class LinearModel:
     features: list[str]

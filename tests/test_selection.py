@@ -147,3 +147,21 @@ def test_train_ensembles_laws_and_round_trip(spark, data_dir):
         j = loaded.transform(fitted.transform(test, "a"), "b")
         assert j.count() == n_test
         assert j.select(F.max(F.abs(F.col("a") - F.col("b")))).first()[0] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_fold_preparations_equal_separate_fits(spark, data_dir):
+    """The grouped fit of all training sets equals a separate fit per fold,
+    on rows with gaps and repeated keys."""
+    from ergolab.ml import selection as SEL
+
+    w = C.activity_aware_clean(read_table(spark, os.path.join(data_dir, "odd"), "workouts"))
+    feats = ["duration_hours", "hr_avg", "weight_kg", "elev_gain_m"]
+    folded = with_folds(w, 5).select("fold", *feats).cache()
+    grouped = SEL.fit_fold_preparations(folded, feats, 5)
+    for f in range(5):
+        one = SEL.fit_preparation(folded.filter(F.col("fold") != f), feats)
+        for c in feats:
+            assert grouped[f].fills.numeric[c] == pytest.approx(one.fills.numeric[c], rel=1e-12, abs=1e-12)
+            assert grouped[f].scaler.mean[c] == pytest.approx(one.scaler.mean[c], rel=1e-9)
+            assert grouped[f].scaler.std[c] == pytest.approx(one.scaler.std[c], rel=1e-9)
+    folded.unpersist()
