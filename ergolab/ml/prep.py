@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import nan_null, sex_encoded
@@ -112,6 +112,69 @@ def fit_scaler(train: DataFrame, cols: Sequence[str] = SCALED_FEATURES) -> Scale
     return sc
 
 
+# Fitting on every cross-validation training set at once -------------------------------------
+
+
+def training_copies(folded: DataFrame, k: int, fold_col: str = "fold") -> DataFrame:
+    """Each row once for every fold it helps train: ``_out`` names the held-out
+    fold (every fold but the row's own). Grouping by ``_out`` then computes a
+    statistic of all k training sets in one pass, with no training set
+    materialised."""
+    outs = F.filter(F.array(*[F.lit(f) for f in range(k)]), lambda o: o != F.col(fold_col))
+    return folded.withColumn("_out", F.explode(outs))
+
+
+def per_fold(values: Sequence) -> Column:
+    """The value belonging to the row's held-out fold ``_out``."""
+    return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("_out") + 1)
+
+
+def fold_fill_values(
+    folded: DataFrame, numeric: Sequence[str], text: Sequence[str], k: int
+) -> list[FillValues]:
+    """``fit_fill_values`` of all k training sets: exact medians of every
+    (held-out fold, column) from one grouped quantile search, and the most
+    frequent text per held-out fold (ties to the smallest) from one grouped count."""
+    num = list(numeric)
+    fills = [FillValues() for _ in range(k)]
+    if num:
+        x = training_copies(folded.select("fold", *[nan_null(c).alias(c) for c in num]), k)
+        long = x.select("_out", F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_v")) for c in num])))
+        med = exact_quantiles(long, "_v", [0.5], ["_out", "_col"])
+        for f in range(k):
+            for c in num:
+                v = med.get((f, c), {}).get(0.5)
+                fills[f].numeric[c] = float(v) if v is not None else 0.0
+    for c in text:
+        counts = (
+            training_copies(folded.select("fold", c).filter(F.col(c).isNotNull()), k)
+            .groupBy("_out", c)
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
+        w = Window.partitionBy("_out").orderBy(F.col("_n").desc(), F.col(c).asc())
+        top = {r["_out"]: r[c] for r in counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").collect()}
+        for f in range(k):
+            fills[f].text[c] = top.get(f) if top.get(f) is not None else "Unknown"
+    return fills
+
+
+def fold_scalers(copies: DataFrame, cols: Sequence[str], k: int) -> list[Scaler]:
+    """``fit_scaler`` of all k training sets from prepared ``training_copies``."""
+    aggs = []
+    for i, c in enumerate(cols):
+        aggs += [F.avg(F.col(c).cast("double")).alias(f"m{i}"), F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}")]
+    rows = {r["_out"]: r for r in copies.groupBy("_out").agg(*aggs).collect()}
+    out = []
+    for f in range(k):
+        r = rows.get(f)
+        sc = Scaler()
+        for i, c in enumerate(cols):
+            sc.mean[c] = float(r[f"m{i}"]) if r is not None and r[f"m{i}"] is not None else 0.0
+            sc.std[c] = float(r[f"s{i}"]) if r is not None and r[f"s{i}"] is not None else 0.0
+        out.append(sc)
+    return out
+
+
 def add_sex_encoded(df: DataFrame) -> DataFrame:
     return df.withColumn("sex_encoded", sex_encoded("sex").cast("double"))
 

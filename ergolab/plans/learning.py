@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import formula_estimate_of, nan_null
 from ergolab.ml.linear import LASSO_ALPHAS, RIDGE_ALPHAS, fit_linear, gram_stats
-from ergolab.ml.parallel import run_all
-from ergolab.ml.pipeline import fit_calorie_pipeline, prepare_training
+from ergolab.ml.pipeline import fit_calorie_pipeline, fit_fold_pipelines, prepare_training
 from ergolab.ml.prep import NUMERIC_FEATURES, SCALED_FEATURES, add_sex_encoded, approx_fill_values, fit_fill_values, fit_scaler
 from ergolab.ml.prep import group_impute as group_impute_op
 from ergolab.operators import cleaning as C
@@ -142,19 +141,23 @@ def lasso_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_validate_linear(train: DataFrame, k: int = 5, family: str = "linear", alpha: float = 0.0) -> dict:
     """Per fold: fill values, scaler and learner fitted on the other folds,
-    then R², MAE and MSE on the fold. Returns fold metrics and summaries."""
-    folded = with_folds(train, k).persist()
-
-    def one_fold(f):
-        p = fit_calorie_pipeline(folded.filter(F.col("fold") != f), family=family, alpha=alpha)
-        scored = folded.filter(F.col("fold") == f).select(
-            nan_null("calories").alias("actual"), p.raw_prediction().alias("predicted")
-        )
-        m = E.regression_metrics(scored).first()
-        return (m["r2"], m["mae"], m["rmse"] ** 2)
+    then R², MAE and MSE on the fold. Returns fold metrics and summaries.
 
+    All k pipelines are fitted in grouped passes, and every fold is scored by
+    its own pipeline in one grouped aggregate."""
+    folded = with_folds(train, k).persist()
     try:
-        per = run_all([lambda f=f: one_fold(f) for f in range(k)])
+        pipes = fit_fold_pipelines(folded, k, family=family, alpha=alpha)
+        pred = None
+        for f, p in enumerate(pipes):
+            hit = F.col("fold") == f
+            pred = F.when(hit, p.raw_prediction()) if pred is None else pred.when(hit, p.raw_prediction())
+        scored = folded.select("fold", nan_null("calories").alias("actual"), pred.alias("predicted"))
+        rows = {
+            r["fold"]: r
+            for r in scored.groupBy("fold").agg(*E.metric_aggregates()).select("fold", "mae", "mse", E.r2_expr().alias("r2")).collect()
+        }
+        per = [(rows[f]["r2"], rows[f]["mae"], rows[f]["mse"]) for f in range(k)]
     finally:
         folded.unpersist()
     r2, mae, mse = (np.array(v, dtype=float) for v in zip(*per))
