@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import formula_estimate_of, nan_null
 from ergolab.ml.linear import LASSO_ALPHAS, RIDGE_ALPHAS, fit_linear, gram_stats
-from ergolab.ml.pipeline import fit_calorie_pipeline, fit_fold_pipelines, prepare_training
+from ergolab.ml.parallel import run_all
+from ergolab.ml.pipeline import fit_calorie_pipeline, fit_fold_pipelines
 from ergolab.ml.prep import NUMERIC_FEATURES, SCALED_FEATURES, add_sex_encoded, approx_fill_values, fit_fill_values, fit_scaler
 from ergolab.ml.prep import group_impute as group_impute_op
 from ergolab.operators import cleaning as C
@@ -306,43 +307,66 @@ def _tree_estimator(family: str, p: dict):
     return TR.booster(p["rounds"], p["depth"], p["rate"], row_share=p["row_share"])
 
 
-def grid_search_table(train: DataFrame, grids: dict, k: int = 5) -> list[tuple]:
+def grid_search_table(train: DataFrame, grids: dict, k: int = 5, parallelism: int = 8) -> list[tuple]:
     """(family, params, cv_mae, best) for every combination, by k-fold CV with
-    preparation fitted inside each fold."""
+    preparation fitted inside each fold.
+
+    The fills, scalers and Gram sums of all k training sets come from grouped
+    passes; every penalty of every fold is solved from them and all linear
+    candidates score all folds in one grouped aggregate. Tree candidates are
+    fitted concurrently across folds and combinations, and each fold is scored
+    by its trees in one aggregate."""
     from ergolab.ml import trees as TR
+    from ergolab.ml.pipeline import CaloriePipeline, fold_pipeline_stats
 
     folded = with_folds(train, k).persist()
-    maes: dict[tuple, list] = {}
+    maes: dict[tuple, dict] = {}
+    y = nan_null("calories")
     try:
-        for f in range(k):
-            fit_rows = folded.filter(F.col("fold") != f)
-            hold = folded.filter(F.col("fold") == f)
-            fills = fit_fill_values(fit_rows)
-            x, sc = prepare_training(fit_rows, fills)
-            g = gram_stats(x, SCALED_FEATURES)
-            hx, _ = prepare_training(hold, fills, sc)
-            preds = {}
-            for fam in ("ridge", "lasso"):
-                for p in grids.get(fam, []):
-                    m = fit_linear(None, SCALED_FEATURES, family=fam, alpha=p["alpha"], stats=g)
-                    preds[(fam, params_text(p))] = m.expr()
-            trees_raw = add_sex_encoded(fills.apply(fit_rows))
-            hold_raw = add_sex_encoded(fills.apply(hold))
-            if preds:
-                lin = hx.select(nan_null("calories").alias("_y"), *[e.alias(f"_p{i}") for i, e in enumerate(preds.values())])
-                agg = lin.agg(*[F.avg(F.abs(F.col("_y") - F.col(f"_p{i}"))).alias(f"m{i}") for i in range(len(preds))]).first()
-                for i, key in enumerate(preds):
-                    maes.setdefault(key, []).append(agg[f"m{i}"])
-            for fam in ("random_forest", "gradient_boosting"):
-                for p in grids.get(fam, []):
-                    m = TR.fit_tree(_tree_estimator(fam, p), trees_raw, SCALED_FEATURES)
-                    s = m.transform(hold_raw).select(F.avg(F.abs(nan_null("calories") - F.col("prediction")))).first()[0]
-                    maes.setdefault((fam, params_text(p)), []).append(s)
+        fills, scalers, grams = fold_pipeline_stats(folded, k)
+        linear = [(fam, p) for fam in ("ridge", "lasso") for p in grids.get(fam, [])]
+        if linear:
+            preds = []
+            for fam, p in linear:
+                e = None
+                for f in range(k):
+                    m = fit_linear(None, SCALED_FEATURES, family=fam, alpha=p["alpha"], stats=grams[f])
+                    pe = CaloriePipeline(fills[f], scalers[f], m, {}, 0).raw_prediction()
+                    e = F.when(F.col("fold") == f, pe) if e is None else e.when(F.col("fold") == f, pe)
+                preds.append(e)
+            agg = folded.groupBy("fold").agg(*[F.avg(F.abs(y - e)).alias(f"m{i}") for i, e in enumerate(preds)])
+            for r in agg.collect():
+                for i, (fam, p) in enumerate(linear):
+                    maes.setdefault((fam, params_text(p)), {})[r["fold"]] = r[f"m{i}"]
+        trees = [(fam, p) for fam in ("random_forest", "gradient_boosting") for p in grids.get(fam, [])]
+        if trees:
+            raw = [add_sex_encoded(fills[f].apply(folded)) for f in range(k)]
+            jobs = [(f, fam, p) for f in range(k) for fam, p in trees]
+            fitted = run_all(
+                [
+                    lambda f=f, fam=fam, p=p: TR.fit_tree(_tree_estimator(fam, p), raw[f].filter(F.col("fold") != f), SCALED_FEATURES)
+                    for f, fam, p in jobs
+                ],
+                parallelism,
+            )
+
+            def score(f):
+                h = raw[f].filter(F.col("fold") == f)
+                mine = [i for i, (jf, _, _) in enumerate(jobs) if jf == f]
+                for i in mine:
+                    h = fitted[i].transform(h, f"_t{i}")
+                r = h.agg(*[F.avg(F.abs(y - F.col(f"_t{i}"))).alias(f"_t{i}") for i in mine]).first()
+                return {i: r[f"_t{i}"] for i in mine}
+
+            for res in run_all([lambda f=f: score(f) for f in range(k)], parallelism):
+                for i, v in res.items():
+                    f, fam, p = jobs[i]
+                    maes.setdefault((fam, params_text(p)), {})[f] = v
     finally:
         folded.unpersist()
     rows = []
     for fam, combos in grids.items():
-        scores = [(params_text(p), float(np.mean(maes[(fam, params_text(p))]))) for p in combos]
+        scores = [(params_text(p), float(np.mean(list(maes[(fam, params_text(p))].values())))) for p in combos]
         best = min(range(len(scores)), key=lambda i: (scores[i][1], i))
         rows += [(fam, t, v, i == best) for i, (t, v) in enumerate(scores)]
     return rows
