@@ -212,9 +212,7 @@ def oof_predictions(spark: SparkSession, base_dir: str, members=(("linear", "lin
     feats = SCALED_FEATURES
     from ergolab.ml.linear import GramStats
 
-    raw = {}
-    for f in range(5):
-        raw[f] = _raw_sums(train.filter(F.col("fold") == f), feats)
+    raw = _raw_sums_by_fold(train, feats)
     total = {k: sum(raw[f][k] for f in raw) for k in raw[0]}
     preds = []
     for name, family, alpha in members:
@@ -232,26 +230,29 @@ def oof_predictions(spark: SparkSession, base_dir: str, members=(("linear", "lin
     return out.select(*KEY, F.col("fold").cast("int").alias("fold"), "member", "prediction")
 
 
-def _raw_sums(df: DataFrame, feats) -> dict:
+def _raw_sums_by_fold(df: DataFrame, feats) -> dict:
+    """Uncentred Gram sums of every fold in one grouped aggregate."""
     p = len(feats)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum("calories").alias("sy"), F.sum(F.col("calories") ** 2).alias("syy")]
     for i, a in enumerate(feats):
         aggs += [F.sum(a).alias(f"s{i}"), F.sum(F.col(a) * F.col("calories")).alias(f"y{i}")]
         for j in range(i, p):
             aggs.append(F.sum(F.col(a) * F.col(feats[j])).alias(f"x{i}_{j}"))
-    r = df.agg(*aggs).first()
-    sxx = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            sxx[i, j] = sxx[j, i] = r[f"x{i}_{j}"] or 0.0
-    return {
-        "n": float(r["n"]),
-        "sy": float(r["sy"] or 0.0),
-        "syy": float(r["syy"] or 0.0),
-        "sx": np.array([r[f"s{i}"] or 0.0 for i in range(p)]),
-        "sxy": np.array([r[f"y{i}"] or 0.0 for i in range(p)]),
-        "sxx": sxx,
-    }
+    out = {}
+    for r in df.groupBy("fold").agg(*aggs).collect():
+        sxx = np.zeros((p, p))
+        for i in range(p):
+            for j in range(i, p):
+                sxx[i, j] = sxx[j, i] = r[f"x{i}_{j}"] or 0.0
+        out[r["fold"]] = {
+            "n": float(r["n"]),
+            "sy": float(r["sy"] or 0.0),
+            "syy": float(r["syy"] or 0.0),
+            "sx": np.array([r[f"s{i}"] or 0.0 for i in range(p)]),
+            "sxy": np.array([r[f"y{i}"] or 0.0 for i in range(p)]),
+            "sxx": sxx,
+        }
+    return out
 
 
 def model_error_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
