@@ -311,7 +311,9 @@ def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per substring category: seven families, 5-fold CV R² on the training
-    split, holdout metrics; the highest CV R² is chosen (earlier family on a tie)."""
+    split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
+    The 42 fits of a segment (7 families x 5 folds and a refit) run concurrently;
+    a family whose fit fails is reported as failed, not dropped."""
     from ergolab.operators.sampling import with_folds
 
     x = segment_rows(spark, base_dir)
@@ -326,18 +328,28 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
         s = fills.apply(s).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats}).persist()
         train, test = s.filter("split = 'train'"), s.filter("split = 'test'")
         folded = with_folds(train, 5).persist()
-        seg_rows = []
-        for fam, spec in segment_families().items():
+        fams = segment_families()
+
+        def one(spec, f):
+            """R² on fold f (fitted on the other folds), or test metrics for f = None."""
             try:
-                cv = []
-                for f in range(5):
-                    m, _ = _fit_family(spec, folded.filter(F.col("fold") != f), feats)
-                    cv.append(_metrics(m.transform(folded.filter(F.col("fold") == f)))["r2"])
-                m, _ = _fit_family(spec, train, feats)
-                r = _metrics(m.transform(test))
-                seg_rows.append([seg, fam, n, float(sum(cv) / len(cv)), r["r2"], r["mae"], r["rmse"], False])
-            except Exception:
+                if f is None:
+                    return _metrics(_fit_family(spec, train, feats)[0].transform(test))
+                m, _ = _fit_family(spec, folded.filter(F.col("fold") != f), feats)
+                return _metrics(m.transform(folded.filter(F.col("fold") == f)))
+            except Exception as e:
+                return e
+
+        tasks = [(fam, f) for fam in fams for f in (0, 1, 2, 3, 4, None)]
+        results = dict(zip(tasks, run_all([lambda fam=fam, f=f: one(fams[fam], f) for fam, f in tasks], 8)))
+        seg_rows = []
+        for fam in fams:
+            got = [results[(fam, f)] for f in (0, 1, 2, 3, 4, None)]
+            if any(isinstance(g, Exception) for g in got):
                 seg_rows.append([seg, fam, n, None, None, None, None, True])
+                continue
+            cv, r = [g["r2"] for g in got[:5]], got[5]
+            seg_rows.append([seg, fam, n, float(sum(cv) / len(cv)), r["r2"], r["mae"], r["rmse"], False])
         ok = [r for r in seg_rows if not r[7] and r[3] is not None]
         best = max(ok, key=lambda r: r[3]) if ok else None
         for r in seg_rows:
