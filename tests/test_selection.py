@@ -165,3 +165,13 @@ def test_fold_preparations_equal_separate_fits(spark, data_dir):
             assert grouped[f].scaler.mean[c] == pytest.approx(one.scaler.mean[c], rel=1e-9)
             assert grouped[f].scaler.std[c] == pytest.approx(one.scaler.std[c], rel=1e-9)
     folded.unpersist()
+
+
+def test_train_ensembles_on_odd_rows(spark, data_dir):
+    """Nulls, repeated rows and repeated keys: every holdout row is scored once per approach."""
+    base = os.path.join(data_dir, "odd")
+    rows = [r.asDict() for r in models.train_ensembles(spark, base, approaches=_small_approaches()).collect()]
+    x, _ = models.ensemble_rows(spark, base)
+    n_test = x.filter("split = 'test'").count()
+    assert [r["n_scored"] for r in rows] == [n_test] * 5
+    assert sum(r["best"] for r in rows) == 1
