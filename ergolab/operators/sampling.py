@@ -26,14 +26,16 @@ def hash_rank(
     hash_col: Column,
     tie_cols: Sequence[str] = ("workout_id", "loaded_at"),
     partition_cols: Sequence[str] = (),
-    bucket_bits: int = 16,
+    bucket_bits: int = 20,
 ) -> DataFrame:
     """Add ``_rank`` (1-based, per partition group) and ``_total`` (rows in the
     group) ordered by (hash, tie columns).
 
-    The offset table has at most groups x 2^bucket_bits rows, so its
-    broadcast is bounded regardless of the data size; partition groups must be
-    few (strata, bins).
+    The offset table has at most groups x 2^bucket_bits rows (about 16 MB per
+    group at 20 bits), so its broadcast is bounded regardless of the data
+    size; partition groups must be few (strata, bins). A bucket holds about
+    rows / 2^bucket_bits rows, so at a trillion rows each ranked window sorts
+    about a million rows.
     """
     parts = list(partition_cols)
     x = df.withColumn("_h", hash_col).withColumn("_b", F.shiftright(F.col("_h"), HASH_BITS - bucket_bits))
