@@ -38,7 +38,12 @@ def hash_rank(
     about a million rows.
     """
     parts = list(partition_cols)
-    x = df.withColumn("_h", hash_col).withColumn("_b", F.shiftright(F.col("_h"), HASH_BITS - bucket_bits))
+    # Rows that share the tie columns but differ elsewhere are ordered by a
+    # hash of the whole row, so every evaluation ranks them alike; fully
+    # identical rows are interchangeable.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    x = df.withColumn("_h", hash_col).withColumn("_row", row_hash)
+    x = x.withColumn("_b", F.shiftright(F.col("_h"), HASH_BITS - bucket_bits))
     counts = x.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
     w_run = Window.partitionBy(*parts).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*parts)
@@ -48,10 +53,10 @@ def hash_rank(
         F.coalesce(F.sum("_cnt").over(w_run), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(w_all).alias("_total"),
     )
-    w_in = Window.partitionBy(*parts, "_b").orderBy("_h", *tie_cols)
+    w_in = Window.partitionBy(*parts, "_b").orderBy("_h", *tie_cols, "_row")
     ranked = x.withColumn("_rn", F.row_number().over(w_in))
     j = ranked.join(F.broadcast(offsets), parts + ["_b"])
-    return j.withColumn("_rank", F.col("_off") + F.col("_rn")).drop("_off", "_rn", "_b")
+    return j.withColumn("_rank", F.col("_off") + F.col("_rn")).drop("_off", "_rn", "_b", "_row")
 
 
 def sample_n(

@@ -140,6 +140,18 @@ def test_split_ignores_partitioning(spark):
     assert max(sizes) - min(sizes) <= 1
 
 
+def test_folds_of_repeated_keys_are_stable(spark):
+    """Rows sharing (workout_id, loaded_at) but differing in value get the
+    same folds however the input is partitioned."""
+    rows = [{"workout_id": f"w{i % 40}", "calories": float(i)} for i in range(400)]
+    df = workouts(spark, rows).withColumn("loaded_at", F.lit(dt.datetime(2024, 1, 1)))
+
+    def folds(d):
+        return sorted((r["calories"], r["fold"]) for r in with_folds(d, 5).select("calories", "fold").collect())
+
+    assert folds(df) == folds(df.repartition(7)) == folds(df.repartition(3, "calories"))
+
+
 def test_linear_fit_residuals_orthogonal(spark):
     rs = np.random.RandomState(0)
     x = rs.normal(size=(400, 3))
