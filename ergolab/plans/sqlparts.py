@@ -1,4 +1,4 @@
-"""SQL text fragments for the reference SQL of the registered jobs.
+"""SQL text fragments for the SQL statements that state what the jobs return.
 
 They spell the same rules as the DataFrame operators in plain SQL (runnable in
 Spark SQL and DuckDB), so each job can be compared with an independent
