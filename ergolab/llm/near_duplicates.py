@@ -75,8 +75,8 @@ def _signatures(words: int) -> Callable:
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
                 classes.append(_class_id(s)), low.append(minima.astype(np.uint8).tobytes()), bands.append(keys.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(low, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "class", "low", "bands"],
+                [batch["doc_id"].cast(pa.int64()), batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(low, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "class", "low", "bands"],
             )
 
     return run
@@ -125,14 +125,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     full sets. A pair at the threshold shares no band, and is then missed,
     with a chance of (1 - s^6)^25: 6e-4 at 0.8, 7e-6 at 0.85.
 
-    Returns ``doc_id, n_shingles, component_id, kept`` with one row per row of
+    Returns ``doc_id, n_shingles, component_id, kept, text_hash`` with one row per row of
     ``docs``. ``component_id`` is the smallest id that links lead to and ``kept``
     marks the row that has it. Texts that are null or without words are linked
     with nothing. Rows that share an id are judged each by its own text. A
     row without an id takes part, but is kept only if no row of its component has an id.
     """
-    docs = docs.select("doc_id", "text")
-    rows = stored(docs.mapInArrow(_signatures(words), "doc_id long, n_shingles long, class long, low binary, bands array<long>"), "signatures")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rows = stored(docs.mapInArrow(_signatures(words), "doc_id long, text_hash long, n_shingles long, class long, low binary, bands array<long>"), "signatures")
     classes = rows.where("class IS NOT NULL").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("low").alias("low"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )
@@ -197,16 +197,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     late = stored(confirm(open_pairs.where(F.col("similar") >= limit - slack)), "open_links")
     groups = stored(connected_components(linked(near).union(linked(late))), "groups")
 
-    placed = in_group(rows.select("doc_id", "n_shingles", "class"), "class", "group")
+    placed = in_group(rows.select("doc_id", "text_hash", "n_shingles", "class"), "class", "group")
     smallest = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))
     return placed.join(smallest, "group", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("first_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.coalesce("first_id", "doc_id"), F.col("first_id").isNull()).alias("kept"),
+        "text_hash",
     )
 
 
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` for each component of near copies, with all its columns.
+
+    Of rows that share both id and text, any one stays. Texts that are null or without words all stay.
+    """
+    found = near_duplicates(docs, words, percent)
+    rows = found.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
+    rows = stored(rows.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "kept", (F.col("n") > 0) & (F.col("copies") > 1)).toDF("id", "hash", "kept", "repeated"), "decisions")
+    same = docs["doc_id"].eqNullSafe(F.col("id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("hash"))
+    stay = docs.join(small_side(rows.where("NOT kept OR repeated")), same, "left_anti")
+    repeated = docs.join(small_side(rows.where("kept AND repeated")), same, "left_semi")
+    return stay.union(repeated.dropDuplicates(["doc_id", "text"]))
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near copies among all documents, by runs of three words and a similarity of 0.85."""
-    return near_duplicates(read(spark, base_dir, "documents"), words=3, percent=85)
+    return near_duplicates(read(spark, base_dir, "documents"), words=3, percent=85).drop("text_hash")
