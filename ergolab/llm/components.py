@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +42,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
     roots = edges.select(F.col("v").alias("u"), "v")
     return edges.union(roots).union(alone).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def star_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Stars (node, centre) that join the same nodes as a matrix of links between two lists of ids.
+
+    The centre is the smallest id of each set of nodes that the links join, so
+    there is one pair per linked node however many links there are.
+    """
+    top = np.iinfo(np.int64).max
+    left = np.where(linked.any(axis=1), rows, top)
+    right = np.where(linked.any(axis=0), columns, top)
+    while True:
+        right = np.minimum(right, np.where(linked, left[:, None], top).min(axis=0, initial=top))
+        lower = np.minimum(left, np.where(linked, right[None], top).min(axis=1, initial=top))
+        if (lower == left).all():
+            break
+        left = lower
+    pairs = np.stack([np.concatenate([rows, columns]), np.concatenate([left, right])], axis=1)
+    return pairs[pairs[:, 1] < top]

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.components import connected_components
+from ergolab.llm.components import connected_components, star_links
 from ergolab.llm.text import read, small_side, stored
 
 SAMPLE_ROWS = 10_000
@@ -69,17 +69,9 @@ def _compare(least: float):
         ids, vectors = group["vec_id"].to_numpy(), np.stack(group["unit"].to_numpy())
         ask, have = ids[asks], ids[~asks]
         linked = (vectors[asks] @ vectors[~asks].T >= least) & (ask[:, None] != have[None])
-        top = np.iinfo(np.int64).max
-        labels = np.where(linked.any(axis=1), ask, top)
-        while True:
-            theirs = np.where(linked, labels[:, None], top).min(axis=0, initial=top)
-            theirs = np.minimum(theirs, np.where(linked.any(axis=0), have, top))
-            again = np.minimum(labels, np.where(linked, theirs[None], top).min(axis=1, initial=top))
-            if (again == labels).all():
-                break
-            labels = again
-        rows = pd.DataFrame({"vec_id": np.concatenate([ask, have]), "other": np.concatenate([labels, theirs]), "links": np.concatenate([linked.sum(axis=1), 0 * have])})
-        return rows[rows["other"] < top]
+        stars = pd.DataFrame(star_links(linked, ask, have), columns=["vec_id", "other"]).assign(links=0)
+        counts = pd.DataFrame({"vec_id": ask, "other": ask, "links": linked.sum(axis=1)})
+        return pd.concat([stars, counts[counts["links"] > 0]])
 
     return run
 

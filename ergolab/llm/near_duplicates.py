@@ -3,10 +3,9 @@
 Texts with the same set of shingles form one class; only classes are compared.
 Bands of the signature of a class give its buckets. Comparing all pairs of a
 bucket would take the square of its size, so each class is first compared with
-one pivot per bucket. That joins nearly all near copies. For the rest, the
-overlap that two members have with their common pivot bounds their own overlap,
-and only pairs that may still reach the threshold and lie in different
-components are compared.
+one pivot per bucket. That joins nearly all near copies. The few classes that share
+a bucket with a component but no link to its pivot are then compared with all of
+the component, block by block, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -15,16 +14,16 @@ from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.components import connected_components
+from ergolab.llm.components import connected_components, star_links
 from ergolab.llm.text import BY_SPACE, hash_words, mix, read, small_side, stored, text_chunks
 
 ROWS, BANDS = 6, 25
-#: Four standard errors of a similarity that the signature estimates.
-SLACK = 4 * (0.25 / (ROWS * BANDS)) ** 0.5
+BLOCK_CLASSES = 1_024
 
 _random = np.random.default_rng(20240229)
 _FACTOR = _random.integers(0, 1 << 32, (ROWS * BANDS, 1), dtype=np.uint32) | np.uint32(1)
@@ -117,6 +116,55 @@ def _attach(pairs: DataFrame, values: DataFrame, column: str, name: str) -> Data
     return pairs
 
 
+def _compare_rest(percent: int) -> Callable:
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        """Links between the classes left apart and all classes of a block, as stars.
+
+        Overlaps are products of 0/1 matrices over the shingles that occur more than once.
+        """
+        classes, asks = block["class"].to_numpy(), block["asks"].to_numpy()
+        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, column = np.repeat(np.arange(len(sets)), sizes)[times[column] > 1], column[times[column] > 1]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], np.unique(column[order], return_inverse=True)[1]
+        shared = np.zeros((asks.sum(), (~asks).sum()), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            a, b = np.searchsorted(column, [low, low + 4096])
+            part = np.zeros((len(sets), 4096), np.float32)
+            part[row[a:b], column[a:b] - low] = 1
+            shared += part[asks] @ part[~asks].T
+        total = sizes[asks][:, None] + sizes[~asks][None] - shared
+        found = star_links((shared * 100 >= total * percent) & (classes[asks][:, None] != classes[~asks][None]), classes[asks], classes[~asks])
+        return pd.DataFrame(found, columns=["src", "dst"])
+
+    return run
+
+
+def _links_of_rest(apart: DataFrame, members: DataFrame, read_sets: Callable, percent: int) -> DataFrame:
+    """Compare each class of ``apart`` (main, class), which shares a bucket with component ``main``
+    but no link, with all ``members`` (main, class) of it and with the others left apart from it.
+
+    Large components are compared in blocks, so that no task sees a whole one.
+    """
+    waiting = apart.groupBy("main").agg(F.count("*").alias("asking"))
+    inside = members.join(waiting, "main").groupBy("main").agg(F.first("asking").alias("asking"), F.count("*").alias("inside"))
+    # One class beside a lone pivot was compared with it before.
+    sizes = inside.where("asking + inside > 2").select(
+        "main", F.ceil(F.col("asking") / BLOCK_CLASSES).cast("int").alias("rows"), F.ceil((F.col("asking") + F.col("inside")) / BLOCK_CLASSES).cast("int").alias("columns")
+    )
+    sizes = small_side(stored(sizes, "sizes"))
+    own = lambda n: F.array(F.pmod(F.xxhash64("class"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    asking = apart.join(sizes, "main").select("main", "class", F.lit(True).alias("asks"), own("rows").alias("a"), every("columns").alias("b"))
+    stored_side = apart.union(members.select("main", "class")).join(sizes, "main")
+    stored_side = stored_side.select("main", "class", F.lit(False).alias("asks"), every("rows").alias("a"), own("columns").alias("b"))
+    both = stored(asking.union(stored_side).withColumn("a", F.explode("a")).withColumn("b", F.explode("b")), "blocks")
+    sets = read_sets(both.select("class").distinct())
+    return both.join(sets, "class").groupBy("main", "a", "b").applyInPandas(_compare_rest(percent), "src long, dst long")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Component of near copies of every row of ``docs`` (doc_id, text).
 
@@ -150,13 +198,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     def estimate(pairs: DataFrame) -> DataFrame:
         return _attach(pairs, lows, "low", "low").mapInArrow(_agreement, "a long, b long, similar double")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """Exact overlap of the pairs, from the whole texts of one document of each class."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    def read_sets(wanted: DataFrame) -> DataFrame:
+        """Shingle sets of classes, from the whole text of one document of each."""
         ids = small_side(stored(classes.join(wanted, "class").select(F.col("doc_id").alias("id")).distinct(), "wanted"))
         texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
         sets = texts.mapInArrow(_sets(words), "class long, shingles binary").dropDuplicates(["class"])
-        sets = stored(sets, "sets")
+        return stored(sets, "sets")
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        """Exact overlap of the pairs."""
+        sets = read_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
         shared = _attach(pairs, sets, "shingles", "set").mapInArrow(_overlap, "a long, b long, shared long")
         shared = _attach(shared, classes, "size", "size")
         union = F.col("size_a") + F.col("size_b") - F.col("shared")
@@ -170,32 +221,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     near = stored(confirm(pairs.where(F.col("similar") >= limit - slack)), "pivot_links")
     groups = stored(connected_components(linked(near)), "groups")
 
-    # What each member shares with the pivot of its bucket: exact if confirmed, else as far as the estimate tells.
-    far = _attach(pairs.join(near, ["a", "b"], "left_anti"), classes, "size", "size")
-    shared_at = lambda s: F.greatest(s, F.lit(0.0)) / (1 + F.greatest(s, F.lit(0.0))) * (F.col("size_a") + F.col("size_b"))
-    known = near.select("a", "b", F.col("shared").cast("double").alias("low"), F.col("shared").cast("double").alias("high")).union(
-        far.select("a", "b", shared_at(F.col("similar") - SLACK), F.least(shared_at(F.col("similar") + SLACK), "size_a", "size_b"))
-    )
-    own = classes.select(F.col("class").alias("a"), F.col("class").alias("b"), F.col("size").cast("double").alias("low"), F.col("size").cast("double").alias("high"))
     in_group = lambda df, column, name: df.join(
         groups.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left"
     ).withColumn(name, F.coalesce(name, column))
-    placed = members.join(known.union(own).select(F.col("a").alias("pivot"), F.col("b").alias("class"), "low", "high"), ["pivot", "class"])
-    placed = stored(in_group(in_group(placed, "class", "group"), "pivot", "main"), "placed")
-    apart, rest = placed.where("group <> main").alias("l"), placed.alias("r")
-    most = F.least("l.high", "r.high") + F.least(F.col("l.size") - F.col("l.low"), F.col("r.size") - F.col("r.low"))
-    most = F.least(most, "l.size", "r.size")
-    open_pairs = apart.join(
-        rest,
-        (F.col("l.bucket") == F.col("r.bucket"))
-        & (F.col("l.group") != F.col("r.group"))
-        & ((F.col("r.group") == F.col("r.main")) | (F.col("l.class") < F.col("r.class")))
-        & (most * 100 >= (F.col("l.size") + F.col("r.size") - most) * percent - 1e-6),
-    ).select(F.least("l.class", "r.class").alias("a"), F.greatest("l.class", "r.class").alias("b"))
-    tried = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    open_pairs = stored(estimate(open_pairs.distinct().join(tried, ["a", "b"], "left_anti")), "open_pairs")
-    late = stored(confirm(open_pairs.where(F.col("similar") >= limit - slack)), "open_links")
-    groups = stored(connected_components(linked(near).union(linked(late))), "groups")
+    placed = in_group(in_group(members.select("class", "pivot").distinct(), "class", "group"), "pivot", "main")
+    apart = stored(placed.where("group <> main").select("main", "class").distinct(), "apart")
+    late = _links_of_rest(apart, in_group(classes.select("class"), "class", "main"), read_sets, percent)
+    groups = stored(connected_components(linked(near).union(late)), "groups")
 
     placed = in_group(rows.select("doc_id", "text_hash", "n_shingles", "class"), "class", "group")
     smallest = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))
