@@ -1,8 +1,9 @@
 """Find and remove benchmark passages in training texts.
 
-Everything runs as built-in column expressions: each text yields the hashes of
-its word windows, a broadcast table of benchmark windows keeps the hits, and one
-aggregation per document merges overlapping hits.
+Everything runs as built-in column expressions. A window of words can only match
+if its first words do, so a first pass looks up short runs of words and finds the
+few texts that may hold a passage. For these, the hashes of all windows meet the
+broadcast table of benchmark windows, and one aggregation per text merges overlapping hits.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import lower_ascii, read, small_side
+from ergolab.llm.text import lower_ascii, read, small_side, stored
 
+#: So many words of a window are looked up first.
+FIRST_WORDS = 4
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -30,6 +33,12 @@ def _windows(words: Column, length: int) -> Column:
     return F.transform(starts, window)
 
 
+def _run_hashes(words: Column, length: int) -> Column:
+    """Hash of every run of a few words."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k - 1) for k in range(length)]))
+
+
 def benchmark_windows(benchmark: DataFrame, length: int = 13) -> DataFrame:
     """Distinct windows of the items (item_id, text) with the items that hold them.
 
@@ -38,12 +47,13 @@ def benchmark_windows(benchmark: DataFrame, length: int = 13) -> DataFrame:
     words = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0)
     size = F.least(F.size("words"), F.lit(length))
     run = F.expr("slice(words, i + 1, size)")
+    starts = F.xxhash64(*[F.get("words", F.col("i") + k) for k in range(FIRST_WORDS)])
     return (
         words.withColumn("size", size)
         .withColumn("i", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size"))))
-        .select("item_id", F.col("size").alias("length"), F.xxhash64(run).alias("key"), F.hash(run).alias("check"))
+        .select("item_id", F.col("size").alias("length"), F.xxhash64(run).alias("key"), F.hash(run).alias("check"), starts.alias("begin"))
         .groupBy("length", "key", "check")
-        .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+        .agg(F.collect_set(F.col("item_id").cast("string")).alias("items"), F.first("begin").alias("begin"))
     )
 
 
@@ -58,14 +68,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13)
     """
     windows = benchmark_windows(benchmark, length).cache()
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # at most ``length`` values
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
-    # One more entry without a key stands for the document itself.
-    own = F.array(F.struct(F.lit(-1).alias("start"), F.size("words").alias("length"), F.lit(None).cast("long").alias("key"), F.lit(None).cast("int").alias("check")))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = _suspects(docs, windows, lengths)
+    suspects = small_side(texts.where("suspect").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    words = docs.join(suspects, docs["doc_id"].eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_semi")
+    words = words.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", _words(F.col("text")).alias("words"))
     found = (
-        words.select("doc_id", "text_hash", F.explode(F.concat(own, *[_windows(F.col("words"), n) for n in lengths])).alias("w"))
+        words.select("doc_id", "text_hash", F.explode(F.concat(*[_windows(F.col("words"), n) for n in lengths or [length]])).alias("w"))
         .select("doc_id", "text_hash", "w.*")
-        .join(small_side(windows), ["length", "key", "check"], "left")
-        .where("start < 0 OR items IS NOT NULL")
+        .join(small_side(windows), ["length", "key", "check"])
     )
     hit = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     merged = F.expr(
@@ -75,19 +86,40 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13)
                  concat(slice(done, 1, size(done) - 1), array(named_struct('start', element_at(done, -1).start, 'end', x.end)))),
               concat(done, array(x))))"""
     )
-    per_doc = (
+    hits = (
         found.groupBy("doc_id", "text_hash")
-        .agg(
-            F.max(F.when(F.col("start") < 0, F.col("length"))).cast("long").alias("n_words"),
-            F.collect_set(F.when(F.col("start") >= 0, hit)).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-            F.count(F.when(F.col("start") < 0, 1)).cast("int").alias("copies"),
-        )
-        .withColumn("spans", merged)
-        .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, x) -> n + x.end - x.start)"))
+        .agg(F.collect_set(hit).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
+        .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "items", merged.alias("spans"))
+    )
+    hits = small_side(stored(hits, "benchmark_hits"))
+    none = F.array()
+    return texts.join(hits, texts["doc_id"].eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select(
+        "doc_id",
+        "text_hash",
+        "n_words",
+        F.coalesce(F.expr("aggregate(spans, 0L, (n, x) -> n + x.end - x.start)"), F.lit(0)).alias("n_hit"),
+        F.coalesce("items", none.cast("array<string>")).alias("items"),
+        F.coalesce("spans", none.cast("array<struct<start:int,end:int>>")).alias("spans"),
     )
-    repeated = per_doc.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("doc_id", "text_hash", "n_words", "n_hit", "items", "spans")
+
+
+def _suspects(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """Number of words of each row, and whether a window may begin in it.
+
+    The runs of a row are counted in the row's own entry of the lookup, so one
+    pass over the texts gives both.
+    """
+    words = docs.select("doc_id", "text_hash", _words(F.col("text")).alias("words"))
+    size = F.size("words").cast("long")
+    if not lengths:
+        return words.select("doc_id", "text_hash", size.alias("n_words"), F.lit(False).alias("suspect"))
+    if lengths[0] < FIRST_WORDS:  # an item this short has no first words to go by
+        return words.select("doc_id", "text_hash", size.alias("n_words"), (size > 0).alias("suspect"))
+    begins = small_side(windows.select("begin", F.lit(True).alias("known")).distinct())
+    numbered = words.withColumn("row", F.monotonically_increasing_id()).withColumn("n_words", size)
+    runs = numbered.select("row", "doc_id", "text_hash", "n_words", F.explode_outer(_run_hashes(F.col("words"), FIRST_WORDS)).alias("begin"))
+    found = runs.join(begins, "begin", "left").groupBy("row", "doc_id", "text_hash", "n_words").agg(F.coalesce(F.max("known"), F.lit(False)).alias("suspect"))
+    return stored(found.drop("row"), "suspects")
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
