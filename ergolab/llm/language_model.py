@@ -6,6 +6,9 @@ space. The scores of the vocabulary are ranks; they start the weights, and expec
 piece counts over the distinct words of the training texts refine them. A word that
 the training texts hold has one more arc, the word as a whole. The arc weighs as
 much as the share of tokens that were seen before, by the rule of Good and Turing.
+
+Each domain of the training texts, such as a language, has weights and counts of its own.
+The probability of a text is the sum over the domains, so a text to score needs no domain.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from ergolab.llm.text import read, remainder, stored
 
 COMMON_WORDS = 1 << 16
 ROUNDS = 2
+MOST_DOMAINS = 8
+LOG_10 = math.log(10)
 SPACE = "▁"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WORDS_AT_ONCE = 200_000
@@ -43,6 +48,11 @@ def start_weights(model: bytes) -> dict[str, float]:
     return {piece: -math.log((k + 3) * total) for k, (_, piece) in enumerate(ranked)}
 
 
+def _log_sum(a: float, b: float) -> float:
+    top = max(a, b)
+    return top + math.log1p(math.exp(min(a, b) - top))
+
+
 class Lattice:
     """All ways to spell a word with the pieces of a vocabulary."""
 
@@ -88,83 +98,104 @@ class Lattice:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count of each word in the training texts (0 if only others hold it), in parts."""
-    counts: Counter = Counter()
+    """Count of each word in the training texts of a domain, in parts; domain -1 and
+    a count of 0 stand for texts that are held out."""
+    counts: dict[int, Counter] = defaultdict(Counter)
 
     def flush():
-        out = pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+        rows = [(word, domain, n) for domain, found in counts.items() for word, n in found.items()]
         counts.clear()
-        return out
+        word, domain, n = zip(*rows) if rows else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(word, pa.binary()), pa.array(domain, pa.int32()), pa.array(n, pa.int64())], ["word", "domain", "n"])
 
     for batch in batches:
-        for text, held in zip(batch["text"], batch["held_out"]):
+        for text, domain in zip(batch["text"], batch["domain"].to_pylist()):
             words = words_of(text.as_py())
-            counts.update(dict.fromkeys(words, 0) if held.as_py() else words)
-            if len(counts) > _WORDS_AT_ONCE:
+            counts[domain].update(dict.fromkeys(words, 0) if domain < 0 else words)
+            if sum(map(len, counts.values())) > _WORDS_AT_ONCE:
                 yield flush()
     yield flush()
 
 
-def refine_weights(words: DataFrame, weights: dict[str, float], strength: float = 1000.0) -> dict[str, float]:
-    """One step of expectation-maximisation over the distinct ``words``; the old
-    weights count as ``strength`` pieces seen before."""
+def refine_weights(words: DataFrame, weights: list[dict[str, float]], strength: float = 1000.0) -> list[dict[str, float]]:
+    """One step of expectation-maximisation for each domain over its distinct words; the
+    old weights count as ``strength`` pieces seen before. ``words`` has the ``counts`` of a word by domain."""
     shared = words.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, counts = Lattice(shared.value), defaultdict(float)
+        lattices = [Lattice(w) for w in shared.value]
+        uses = [defaultdict(float) for _ in lattices]
         for batch in batches:
-            for word in batch["word"].to_pylist():
-                lattice.expect(SPACE + word.decode(), counts)
-        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.float64())], ["piece", "uses"])
+            for word, counts in zip(batch["word"].to_pylist(), batch["counts"].to_pylist()):
+                k = max(range(len(counts)), key=counts.__getitem__)
+                lattices[k].expect(SPACE + word.decode(), uses[k])
+        rows = [(k, piece, n) for k, found in enumerate(uses) for piece, n in found.items()]
+        domain, piece, n = zip(*rows) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(domain, pa.int32()), pa.array(piece, pa.string()), pa.array(n, pa.float64())], ["domain", "piece", "uses"])
 
-    uses = {r["piece"]: r["uses"] for r in words.select("word").mapInArrow(run, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
-    total = sum(uses.values()) + strength
-    return {p: math.log((uses.get(p, 0.0) + strength * math.exp(w)) / total) for p, w in weights.items()}
+    uses = words.select("word", "counts").mapInArrow(run, "domain int, piece string, uses double").groupBy("domain", "piece").agg(F.sum("uses").alias("uses"))
+    found: list[dict[str, float]] = [{} for _ in weights]
+    for row in uses.collect():  # bounded by the vocabulary and the number of domains
+        found[row["domain"]][row["piece"]] = row["uses"]
+    totals = [sum(f.values()) + strength for f in found]
+    return [{p: math.log((f.get(p, 0.0) + strength * math.exp(w)) / total) for p, w in old.items()} for f, total, old in zip(found, totals, weights)]
 
 
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
-    """Log10 probability of every row of ``docs`` (doc_id, text, held_out).
+    """Log10 probability of every row of ``docs`` (doc_id, text, held_out and, if there, domain).
 
-    The model learns from the rows that are not held out. Returns ``doc_id, held_out, n_tokens,
+    The model learns from the rows that are not held out, and from the domain of these only. Returns ``doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score, score``: tokens are the words and one end per text, ``n_known``
     of them occur in training texts, and ``base_score`` is that of word counts with one
     added to each. A null or empty text is its end alone. Repeated rows are scored each.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    words = docs.mapInArrow(_word_counts, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    words = stored(words, "words")
+    domain = F.col("domain").cast("string") if "domain" in docs.columns else F.lit("")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"), F.coalesce(domain, F.lit("")).alias("domain"))
+    sizes = docs.where("NOT held_out").groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MOST_DOMAINS).collect() or [("", 0)]
     ends = docs.where("NOT held_out").count()
-    seen = words.where("count > 0").agg(F.sum("count"), F.count("*"), F.count(F.when(F.col("count") == 1, 1))).first()
+    # Rare domains count with the largest one.
+    number = F.coalesce(*[F.when(F.col("domain") == r[0], k) for k, r in enumerate(sizes)], F.lit(0))
+    docs = docs.withColumn("domain", F.when(F.col("held_out"), -1).otherwise(number).cast("int"))
+    counts = [F.sum(F.when(F.col("domain") == k, F.col("n")).otherwise(0)) for k in range(len(sizes))]
+    words = docs.select("text", "domain").mapInArrow(_word_counts, "word binary, domain int, n long").groupBy("word").agg(F.array(*counts).alias("counts"), F.sum("n").alias("count"))
+    words = stored(words, "words")
+    of = lambda k: F.col("counts")[k]
+    seen = words.where("count > 0").agg(
+        F.sum("count"), F.count("*"), F.array(*[F.sum(of(k)) for k in range(len(sizes))]), F.array(*[F.count(F.when(of(k) == 1, 1)) for k in range(len(sizes))])
+    ).first()
     tokens, kinds = (seen[0] or 0) + ends, seen[1] + (ends > 0)
-    known = 1 - (seen[2] + 1) / (tokens + 2)
+    texts_in = [r[1] for r in sizes]
+    texts_in[0] += ends - sum(texts_in)
+    tokens_in = [(n or 0) + m for n, m in zip(seen[2], texts_in)]
+    known_in = [1 - (once + 1) / (n + 2) for once, n in zip(seen[3], tokens_in)]
 
-    weights = start_weights(model)
+    weights = [start_weights(model)] * len(sizes)
     for _ in range(ROUNDS):
         weights = refine_weights(words.where("count > 0"), weights)
     shared = spark.sparkContext.broadcast(weights)
 
-    def judge(lattice: Lattice, word: bytes, count: int) -> tuple[float, float]:
-        base = math.log10((count + 1) / (tokens + kinds + 1))
-        spelled = lattice.score(SPACE + word.decode()) + math.log(1 - known)
-        whole = math.log(known * count / tokens) if count else -math.inf
-        top = max(spelled, whole)
-        return base, (top + math.log(math.exp(spelled - top) + math.exp(whole - top))) / math.log(10)
-
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(shared.value)
+        lattices = [Lattice(w) for w in shared.value]
+        new = [math.log(1 - known) for known in known_in]
         for batch in batches:
-            scores = [judge(lattice, w, c) for w, c in zip(batch["word"].to_pylist(), batch["count"].to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], pa.array([c > 0 for c in batch["count"].to_pylist()]), *(pa.array([s[k] for s in scores], pa.float64()) for k in (0, 1))], ["word", "known", "base", "score"]
-            )
-
-    judged = stored(words.mapInArrow(judge_all, "word binary, known boolean, base double, score double"), "judged")
+            scores = []
+            for word, counts in zip(batch["word"].to_pylist(), batch["counts"].to_pylist()):
+                text = SPACE + word.decode()
+                spelled = [lattice.score(text) + n for lattice, n in zip(lattices, new)]
+                whole = [known * c / n if c else 0.0 for known, c, n in zip(known_in, counts, tokens_in)]
+                scores.append([_log_sum(s, math.log(w)) / LOG_10 if w else s / LOG_10 for s, w in zip(spelled, whole)])
+            count = np.array(batch["count"].to_pylist(), np.int64)
+            base = np.log10((count + 1) / (tokens + kinds + 1))
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(count > 0), pa.array(base), pa.array(scores, pa.list_(pa.float64()))], ["word", "known", "base", "score"])
+
+    judged = stored(words.mapInArrow(judge_all, "word binary, known boolean, base double, score array<double>"), "judged")
     # Common words are in nearly every text; looked up in place, they never meet in one task.
     common = judged.join(F.broadcast(words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word")), "word").collect()
-    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["known"], r["base"], r["score"]) for r in common})
+    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["known"], r["base"], *r["score"]) for r in common})
     end_base = math.log10((ends + 1) / (tokens + kinds + 1))
-    end_score = math.log10(max(known * ends, 0.5) / max(tokens, 1))
+    shares = [math.log10(max(m, 0.5) / max(ends, 1)) for m in texts_in]
+    end_scores = [share + math.log10(known * max(m, 0.5) / max(n, 1)) for share, known, m, n in zip(shares, known_in, texts_in, tokens_in)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = common.value
@@ -173,12 +204,13 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
             while part := list(islice(rows, 500)):
                 out, rare, counts, owner = [], [], [], []
                 for k, (doc_id, text_hash, held, text) in enumerate(part):
-                    words, base, score, n_known = words_of(text.as_py()), end_base, end_score, int(ends > 0)
+                    words, n_known, base, score = words_of(text.as_py()), int(ends > 0), end_base, list(end_scores)
                     for word, n in Counter(words).items():
                         if (found := table.get(word)) is None:
                             rare.append(word), counts.append(n), owner.append(k)
                         else:
-                            n_known, base, score = n_known + n * found[0], base + n * found[1], score + n * found[2]
+                            n_known, base = n_known + n * found[0], base + n * found[1]
+                            score = [s + n * f for s, f in zip(score, found[2:])]
                     out.append((doc_id, text_hash, held, len(words) + 1, n_known, base, score))
                 at = np.concatenate([np.arange(len(part)), np.array(owner, np.int64)])
                 pad = [None] * len(rare)
@@ -189,17 +221,17 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
                         pa.array(columns[1], pa.int64()).take(pa.array(at)),
                         pa.array([None] * len(part) + rare, pa.binary()),
                         pa.array([None] * len(part) + counts, pa.int64()),
-                        *(pa.array([*c, *pad], kind) for c, kind in zip(columns[2:], (pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64()))),
+                        *(pa.array([*c, *pad], kind) for c, kind in zip(columns[2:], (pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.float64())))),
                     ],
                     ["doc_id", "text_hash", "word", "n", "held_out", "n_tokens", "n_known", "base", "score"],
                 )
 
     found = stored(
-        docs.mapInArrow(look_up, "doc_id long, text_hash long, word binary, n long, held_out boolean, n_tokens long, n_known long, base double, score double"), "word_uses"
+        docs.mapInArrow(look_up, "doc_id long, text_hash long, word binary, n long, held_out boolean, n_tokens long, n_known long, base double, score array<double>"), "word_uses"
     )
     rare = found.where("word IS NOT NULL").select("doc_id", "text_hash", "word", "n").join(judged, "word")
     rare = rare.groupBy("doc_id", "text_hash").agg(
-        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"), F.sum(F.col("n") * F.col("score")).alias("more_score")
+        F.sum(F.when(F.col("known"), F.col("n")).otherwise(0)).alias("more_known"), F.sum(F.col("n") * F.col("base")).alias("more_base"), F.array(*[F.sum(F.col("n") * F.col("score")[k]) for k in range(len(sizes))]).alias("more_score")
     ).toDF("id", "hash", "more_known", "more_base", "more_score")
     texts = found.where("word IS NULL").drop("word", "n")
     # A row that occurs several times has added its rare words as often.
@@ -207,6 +239,9 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     same = lambda a, b: F.col("doc_id").eqNullSafe(F.col(a)) & F.col("text_hash").eqNullSafe(F.col(b))
     joined = texts.join(rare, same("id", "hash"), "left").join(copies, same("copy_id", "copy_hash"), "left")
     add = lambda column, more: F.col(column) + F.coalesce(F.col(more) / F.coalesce("copies", F.lit(1)), F.lit(0))
+    by_domain = F.array(*[F.col("score")[k] + F.coalesce(F.col("more_score")[k] / F.coalesce("copies", F.lit(1)), F.lit(0)) for k in range(len(sizes))])
+    top = F.array_max("by_domain")
+    joined = joined.withColumn("by_domain", by_domain)
     return joined.select(
         "doc_id",
         "held_out",
@@ -214,13 +249,14 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
         add("n_known", "more_known").cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         add("base", "more_base").alias("base_score"),
-        add("score", "more_score").alias("score"),
+        (top + F.log10(F.aggregate("by_domain", F.lit(0.0), lambda total, s: total + F.pow(F.lit(10.0), s - top)))).alias("score"),
     )
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score of every document; a seventh of the ids is held out from learning."""
-    docs = read(spark, base_dir, "documents").withColumn("held_out", remainder(F.col("doc_id"), 7) == 2)
+    docs = read(spark, base_dir, "documents")
+    docs = docs.select("doc_id", "text", F.col("lang").alias("domain"), (remainder(F.col("doc_id"), 7) == 2).alias("held_out"))
     return score_texts(docs, read_pieces())
 
 
