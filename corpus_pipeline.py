@@ -13,8 +13,7 @@ from ergolab.llm.text import read, stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels, does not reject."""
-    weights = toxicity.train(docs, toxicity.labelled(spark, sf_dir))
-    return toxicity.score(docs, weights).where("toxicity < 0.5").select(*docs.columns)
+    return toxicity.keep_clean(docs, toxicity.train(docs, toxicity.labelled(spark, sf_dir)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import lower_ascii, read, small_side, stored
+from ergolab.llm.text import join_by_text, lower_ascii, read, small_side, stored
 
 #: So many words of a window are looked up first.
 FIRST_WORDS = 4
@@ -130,8 +130,7 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def decontaminate(docs: DataFrame, benchmark: DataFrame, length: int = 13) -> DataFrame:
     """Rows of ``docs`` that are not contaminated, with all their columns as they were."""
     found = find_contamination(docs, benchmark, length).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    bad = small_side(found.select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct())
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_hash"]), "left_anti")
+    return join_by_text(docs, found.select("doc_id", "text_hash").distinct(), "left_anti")
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

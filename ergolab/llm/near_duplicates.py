@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.llm.components import connected_components, star_links
-from ergolab.llm.text import BY_SPACE, hash_words, mix, read, small_side, stored, text_chunks
+from ergolab.llm.text import BY_SPACE, hash_words, join_by_text, mix, read, small_side, stored, text_chunks
 
 ROWS, BANDS = 6, 25
 BLOCK_CLASSES = 1_024
@@ -246,11 +246,10 @@ def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     Of rows that share both id and text, any one stays. Texts that are null or without words all stay.
     """
     found = near_duplicates(docs, words, percent)
-    rows = found.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), F.max("n_shingles").alias("n"), F.count("*").alias("copies"))
-    rows = stored(rows.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "kept", (F.col("n") > 0) & (F.col("copies") > 1)).toDF("id", "hash", "kept", "repeated"), "decisions")
-    same = docs["doc_id"].eqNullSafe(F.col("id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("hash"))
-    stay = docs.join(small_side(rows.where("NOT kept OR repeated")), same, "left_anti")
-    repeated = docs.join(small_side(rows.where("kept AND repeated")), same, "left_semi")
+    rows = found.groupBy("doc_id", "text_hash").agg(F.max("kept").alias("kept"), ((F.max("n_shingles") > 0) & (F.count("*") > 1)).alias("repeated"))
+    rows = stored(rows, "decisions")
+    stay = join_by_text(docs, rows.where("NOT kept OR repeated"), "left_anti")
+    repeated = join_by_text(docs, rows.where("kept AND repeated"), "left_semi")
     return stay.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import read, small_side, stored
+from ergolab.llm.text import join_by_text, read, stored
 
 #: A run of 16 or more characters of keys, with a digit in it, or any value of 8 or more that a credential name is set to.
 CANDIDATE = re.compile(
@@ -128,15 +128,15 @@ def redact_secrets(docs: DataFrame, findings: DataFrame | None = None, mark: str
     All other columns stay as they are; ``n_chars``, if there, is counted again for changed texts.
     """
     found = find_secrets(docs, findings).where("is_secret")
-    per_text = found.groupBy("text_hash").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("secret_values"))
-    per_text = small_side(stored(per_text.withColumnRenamed("text_hash", "secret_hash"), "secrets"), 1 << 16)
-    joined = docs.join(per_text, F.xxhash64(docs["text"]) == per_text["secret_hash"], "left")
-    clean = F.aggregate("secret_values", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    changed = F.col("secret_values").isNotNull()
+    longest_first = F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a))
+    values = stored(found.groupBy("doc_id", "text_hash").agg(longest_first.alias("secret values")), "secrets")
+    joined = join_by_text(docs, values, "left", "secret values")
+    clean = F.aggregate("`secret values`", F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+    changed = F.col("`secret values`").isNotNull()
     joined = joined.withColumn("text", F.when(changed, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return joined.select(*docs.columns)
+    return joined.drop("secret values")
 
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -112,6 +112,15 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def join_by_text(docs: DataFrame, rows: DataFrame, how: str, *more: str) -> DataFrame:
+    """Join ``docs`` with a table of (doc_id, text_hash) rows and keep the columns of ``docs``,
+    whatever their names, followed by the columns ``more`` of the table."""
+    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
+    rows = rows.select(F.struct(*[rows[f"`{c}`"] for c in rows.columns]).alias("row"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("row.doc_id")) & F.xxhash64("doc.text").eqNullSafe(F.col("row.text_hash"))
+    return packed.join(small_side(rows), same, how).select("doc.*", *[f"row.`{c}`" for c in more])
+
+
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; a missing column of the documents is an error of the caller."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

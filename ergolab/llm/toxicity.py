@@ -7,7 +7,7 @@ zero, so the fitted model is a short list that is sent to every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -93,37 +93,55 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict[in
     return {r["feature"]: r["weight"] for r in fitted.collect()}
 
 
+def _scorer(weights: dict[int, float]) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """Function that scores the texts of a batch."""
+    active, values = np.array(list(weights), np.int64), np.array(list(weights.values()))
+
+    def run(batch: pa.RecordBatch) -> np.ndarray:
+        table = np.zeros((1 << BITS) + 1)
+        table[active] = values
+        scores = np.full(batch.num_rows, table[-1])
+        for first, end, data, offsets in text_chunks(batch["text"]):
+            hashes, at = hash_words(data, offsets, BY_SYMBOL)
+            owner = np.repeat(np.arange(first, end), np.diff(at))
+            numbers = _features(hashes)
+            within = np.concatenate([np.ones(len(owner), bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]])
+            valid = within & (table[numbers] != 0)
+            owners = np.concatenate([owner, owner[:-1], owner[:-2]])[valid]
+            found = np.unique(owners.astype(np.int64) << BITS | numbers[valid])
+            scores += np.bincount(found >> BITS, table[found & ((1 << BITS) - 1)], batch.num_rows)
+        return 1 / (1 + np.exp(-np.clip(scores, -35, 35)))
+
+    return run
+
+
 def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every row of ``docs``.
 
     Null and empty texts get the score of the bias alone. All other columns and
     repeated rows stay as they are; an existing ``toxicity`` column is replaced.
     """
-    docs = docs.drop("toxicity")
-    dense = {"at": np.array(list(weights), np.int32), "value": np.array(list(weights.values()))}
+    docs, judge = docs.drop("toxicity"), _scorer(weights)
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((1 << BITS) + 1)
-        table[dense["at"]] = dense["value"]
-        active = table != 0
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for first, end, data, offsets in text_chunks(batch["text"]):
-                hashes, at = hash_words(data, offsets, BY_SYMBOL)
-                owner = np.repeat(np.arange(first, end), np.diff(at))
-                numbers = _features(hashes)
-                one, two = owner[:-1] == owner[1:], owner[:-2] == owner[2:]
-                valid = np.concatenate([np.ones(len(owner), bool), one, two]) & active[numbers]
-                owners = np.concatenate([owner, owner[:-1], owner[:-2]])[valid]
-                found = np.unique(owners.astype(np.int64) << BITS | numbers[valid])
-                scores += np.bincount(found >> BITS, table[found & ((1 << BITS) - 1)], batch.num_rows)
-            scores = 1 / (1 + np.exp(-np.clip(scores + table[-1], -35, 35)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(judge(batch))], [*batch.schema.names, "toxicity"])
 
     return docs.mapInArrow(run, schema)
 
 
+def keep_clean(docs: DataFrame, weights: dict[int, float], limit: float = 0.5) -> DataFrame:
+    """Rows of ``docs`` that score below ``limit``, with all their columns as they were."""
+    judge = _scorer(weights)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(judge(batch) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity labels of the documents that may be learned from."""
     labels = read(spark, base_dir, "labels")
