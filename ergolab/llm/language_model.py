@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import read, remainder, stored
+from ergolab.llm.text import mix, read, remainder, stored
 
 COMMON_WORDS = 1 << 16
 ROUNDS = 2
@@ -40,61 +40,123 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LOWER).split()
 
 
-def start_weights(model: bytes) -> dict[str, float]:
-    """Log probability of each piece of a sentencepiece vocabulary, by Zipf's law over its scores."""
+def start_weights(model: bytes) -> tuple[list[str], np.ndarray]:
+    """The pieces of a sentencepiece vocabulary and their log probability, by Zipf's law over its scores."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     ranked = sorted((-pieces.get_score(k), pieces.id_to_piece(k)) for k in range(pieces.get_piece_size()) if not (pieces.is_control(k) or pieces.is_unknown(k)))
-    total = sum(1 / (k + 3) for k in range(len(ranked)))
-    return {piece: -math.log((k + 3) * total) for k, (_, piece) in enumerate(ranked)}
+    weights = 1 / (np.arange(len(ranked)) + 3)
+    return [piece for _, piece in ranked], np.log(weights / weights.sum())
 
 
-def _log_sum(a: float, b: float) -> float:
-    top = max(a, b)
-    return top + math.log1p(math.exp(min(a, b) - top))
+class Lattice:
+    """All ways to spell words with the pieces of a vocabulary, for many words at once.
 
+    ``weights`` holds the log probability of each piece, with one column per domain.
+    """
 
-class Lattice:
-    """All ways to spell a word with the pieces of a vocabulary."""
-
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        self.longest = max(map(len, weights))
-
-    def arcs(self, text: str) -> list[list[tuple[int, str | None, float]]]:
-        """For each end position the (start, piece, log weight) that lead to it. A character
-        without a piece is spelled by its bytes."""
-        get, longest, out = self.weights.get, self.longest, [[]]
-        for end in range(1, len(text) + 1):
-            found = [(a, p, w) for a in range(max(0, end - longest), end) if (w := get(p := text[a:end])) is not None]
-            if not found or found[-1][0] != end - 1:
-                found.append((end - 1, None, sum(get(f"<0x{b:02X}>", -20.0) for b in text[end - 1].encode())))
-            out.append(found)
-        return out
+    def __init__(self, pieces: list[str], weights: np.ndarray):
+        self.weights = np.vstack([weights, np.full(weights.shape[1], -np.inf)])
+        self.longest, self.missing = max(map(len, pieces)), len(pieces)
+        hashes = np.empty(len(pieces), np.uint64)
+        for rows, codes in by_length(pieces):
+            hashes[rows] = self._hash(codes)
+        self.order = np.argsort(hashes)
+        self.hashes = hashes[self.order]
+        self.likely = np.zeros(1 << 20, bool)  # most strings are no piece, which this tells without a search
+        self.likely[hashes >> np.uint64(44)] = True
+        numbers = {p: k for k, p in enumerate(pieces)}
+        self.bytes = [numbers.get(f"<0x{b:02X}>") for b in range(256)]
 
     @staticmethod
-    def forward(arcs: list) -> list[float]:
-        """Log of the summed probability of all ways to reach each position."""
-        reached, exp, log = [0.0], math.exp, math.log
-        for found in arcs[1:]:
-            values = [reached[a] + w for a, _, w in found]
-            top = max(values)
-            reached.append(top + log(sum([exp(v - top) for v in values])))
+    def _hash(codes: np.ndarray) -> np.ndarray:
+        value = np.zeros(len(codes), np.uint64)
+        for column in codes.T:
+            value = mix(value * np.uint64(31) + column + np.uint64(1))
+        return value
+
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        """Number of the piece at each place of each word, by length, or ``missing``."""
+        n, size = codes.shape
+        out = np.full((n, size, self.longest), self.missing)
+        value = np.zeros((n, size), np.uint64)
+        for k in range(min(self.longest, size)):
+            value = mix(value[:, : size - k] * np.uint64(31) + codes[:, k:] + np.uint64(1))
+            row, place = np.nonzero(self.likely[value >> np.uint64(44)])
+            asked = value[row, place]
+            at = np.minimum(np.searchsorted(self.hashes, asked), len(self.hashes) - 1)
+            out[row, place, k] = np.where(self.hashes[at] == asked, self.order[at], self.missing)
+        return out
+
+    def spelled(self, codes: np.ndarray) -> np.ndarray:
+        """Log probability of each character as the bytes of it."""
+        each, place = np.unique(codes, return_inverse=True)
+        parts = [[self.bytes[b] for b in chr(int(c)).encode()] for c in each]
+        values = np.array([self.weights[p].sum(axis=0) if None not in p else np.full(self.weights.shape[1], -20.0 * len(p)) for p in parts])
+        return values[place.reshape(codes.shape)]
+
+    def arcs(self, numbers: np.ndarray, spelled: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, piece numbers and log weights of the arcs that lead to a position."""
+        lengths = np.arange(1, min(self.longest, end) + 1)
+        found = numbers[:, end - lengths, lengths - 1]
+        weights = self.weights[found]
+        weights[:, 0] = np.where((found[:, 0] == self.missing)[:, None], spelled[:, end - 1], weights[:, 0])
+        return end - lengths, found, weights
+
+    def forward(self, numbers: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of all ways to reach each position, by word and domain."""
+        n, size = numbers.shape[:2]
+        reached = np.zeros((n, size + 1, self.weights.shape[1]))
+        for end in range(1, size + 1):
+            starts, _, weights = self.arcs(numbers, spelled, end)
+            values = reached[:, starts] + weights
+            top = values.max(axis=1, keepdims=True)
+            reached[:, end] = top[:, 0] + np.log(np.exp(values - top).sum(axis=1))
         return reached
 
-    def score(self, text: str) -> float:
-        return self.forward(self.arcs(text))[-1]
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word in each domain."""
+        out = np.empty((len(words), self.weights.shape[1]))
+        for rows, codes in by_length(words):
+            out[rows] = self.forward(self.numbers(codes), self.spelled(codes))[:, -1]
+        return out
 
-    def expect(self, text: str, counts: dict[str, float]) -> None:
-        """Add the expected number of uses of each piece in the word."""
-        arcs = self.arcs(text)
-        reached, share = self.forward(arcs), [0.0] * len(text) + [1.0]
-        for end in range(len(text), 0, -1):
-            if share[end] > 1e-9:
-                for a, piece, w in arcs[end]:
-                    use = share[end] * math.exp(reached[a] + w - reached[end])
-                    share[a] += use
-                    if piece is not None:
-                        counts[piece] += use
+    def expect(self, words: list[str]) -> np.ndarray:
+        """Expected number of uses of each piece over all words, for a single domain."""
+        uses = np.zeros(self.missing + 1)
+        for _, codes in by_length(words):
+            numbers, spelled = self.numbers(codes), self.spelled(codes)
+            reached = self.forward(numbers, spelled)
+            share = np.zeros(reached.shape[:2])
+            share[:, -1] = 1
+            for end in range(codes.shape[1], 0, -1):
+                starts, found, weights = self.arcs(numbers, spelled, end)
+                use = share[:, end, None] * np.exp(reached[:, starts, 0] + weights[..., 0] - reached[:, end])
+                share[:, starts] += use
+                uses += np.bincount(found.ravel(), use.ravel(), len(uses))
+        return uses[:-1]
+
+
+def by_length(words: list[str], at_once: int = 4_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and character codes of words of one length, some thousand at a time."""
+    lengths = np.array([len(w) for w in words], np.int64)
+    order = np.argsort(lengths, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
+        for k in range(0, len(rows), at_once):
+            part = rows[k : k + at_once]
+            text = "".join([words[r] for r in part]).encode("utf-32-le")
+            yield part, np.frombuffer(text, np.uint32).reshape(len(part), -1).astype(np.uint64)
+
+
+def _large_batches(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Batches put together until they have some ten thousand rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,28 +179,29 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def refine_weights(words: DataFrame, weights: list[dict[str, float]], strength: float = 1000.0) -> list[dict[str, float]]:
+def refine_weights(words: DataFrame, pieces: list[str], weights: np.ndarray, strength: float = 1000.0) -> np.ndarray:
     """One step of expectation-maximisation for each domain over its distinct words; the
     old weights count as ``strength`` pieces seen before. ``words`` has the ``counts`` of a word by domain."""
-    shared = words.sparkSession.sparkContext.broadcast(weights)
+    shared = words.sparkSession.sparkContext.broadcast((pieces, weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = [Lattice(w) for w in shared.value]
-        uses = [defaultdict(float) for _ in lattices]
-        for batch in batches:
-            for word, counts in zip(batch["word"].to_pylist(), batch["counts"].to_pylist()):
-                k = max(range(len(counts)), key=counts.__getitem__)
-                lattices[k].expect(SPACE + word.decode(), uses[k])
-        rows = [(k, piece, n) for k, found in enumerate(uses) for piece, n in found.items()]
-        domain, piece, n = zip(*rows) if rows else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(domain, pa.int32()), pa.array(piece, pa.string()), pa.array(n, pa.float64())], ["domain", "piece", "uses"])
-
-    uses = words.select("word", "counts").mapInArrow(run, "domain int, piece string, uses double").groupBy("domain", "piece").agg(F.sum("uses").alias("uses"))
-    found: list[dict[str, float]] = [{} for _ in weights]
+        names, old = shared.value
+        lattices = [Lattice(names, old[:, k : k + 1]) for k in range(old.shape[1])]
+        uses = np.zeros(old.shape)
+        for batch in _large_batches(batches):
+            most = np.array(batch["counts"].to_pylist()).argmax(axis=1)
+            texts = np.array([SPACE + w.decode() for w in batch["word"].to_pylist()], object)
+            for k, lattice in enumerate(lattices):
+                if (most == k).any():
+                    uses[:, k] += lattice.expect(texts[most == k].tolist())
+        piece, domain = np.nonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(domain, pa.int32()), pa.array(piece, pa.int32()), pa.array(uses[piece, domain])], ["domain", "piece", "uses"])
+
+    found = np.zeros(weights.shape)
+    uses = words.select("word", "counts").mapInArrow(run, "domain int, piece int, uses double").groupBy("domain", "piece").agg(F.sum("uses").alias("uses"))
     for row in uses.collect():  # bounded by the vocabulary and the number of domains
-        found[row["domain"]][row["piece"]] = row["uses"]
-    totals = [sum(f.values()) + strength for f in found]
-    return [{p: math.log((f.get(p, 0.0) + strength * math.exp(w)) / total) for p, w in old.items()} for f, total, old in zip(found, totals, weights)]
+        found[row["piece"], row["domain"]] = row["uses"]
+    return np.log((found + strength * np.exp(weights)) / (found.sum(axis=0) + strength))
 
 
 def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
@@ -170,24 +233,22 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     tokens_in = [(n or 0) + m for n, m in zip(seen[2], texts_in)]
     known_in = [1 - (once + 1) / (n + 2) for once, n in zip(seen[3], tokens_in)]
 
-    weights = [start_weights(model)] * len(sizes)
+    pieces, start = start_weights(model)
+    weights = np.repeat(start[:, None], len(sizes), axis=1)
     for _ in range(ROUNDS):
-        weights = refine_weights(words.where("count > 0"), weights)
-    shared = spark.sparkContext.broadcast(weights)
+        weights = refine_weights(words.where("count > 0"), pieces, weights)
+    shared = spark.sparkContext.broadcast((pieces, weights))
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattices = [Lattice(w) for w in shared.value]
-        new = [math.log(1 - known) for known in known_in]
-        for batch in batches:
-            scores = []
-            for word, counts in zip(batch["word"].to_pylist(), batch["counts"].to_pylist()):
-                text = SPACE + word.decode()
-                spelled = [lattice.score(text) + n for lattice, n in zip(lattices, new)]
-                whole = [known * c / n if c else 0.0 for known, c, n in zip(known_in, counts, tokens_in)]
-                scores.append([_log_sum(s, math.log(w)) / LOG_10 if w else s / LOG_10 for s, w in zip(spelled, whole)])
-            count = np.array(batch["count"].to_pylist(), np.int64)
+        lattice, known = Lattice(*shared.value), np.array(known_in)
+        for batch in _large_batches(batches):
+            spelled = lattice.score([SPACE + w.decode() for w in batch["word"].to_pylist()]) + np.log(1 - known)
+            with np.errstate(divide="ignore"):
+                whole = np.log(known * np.array(batch["counts"].to_pylist()) / np.maximum(tokens_in, 1))
+            scores = np.logaddexp(spelled, whole) / LOG_10
+            count = batch["count"].to_numpy()
             base = np.log10((count + 1) / (tokens + kinds + 1))
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(count > 0), pa.array(base), pa.array(scores, pa.list_(pa.float64()))], ["word", "known", "base", "score"])
+            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(count > 0), pa.array(base), pa.array(list(scores), pa.list_(pa.float64()))], ["word", "known", "base", "score"])
 
     judged = stored(words.mapInArrow(judge_all, "word binary, known boolean, base double, score array<double>"), "judged")
     # Common words are in nearly every text; looked up in place, they never meet in one task.
