@@ -471,49 +471,15 @@ def feature_selection(df: DataFrame, candidates: Sequence[str] = AUDITED_COLUMNS
     )
 
 
-def approx_athlete_counts(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Exact workouts and approximate distinct athletes per source and overall.
-
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-    group, so memory does not grow with the number of athletes. Groups whose
-    estimate is under ``exact_below`` are recounted exactly: a distinct over
-    (source, athlete) restricted to those groups, which the map-side combine
-    shrinks to at most ``exact_below`` keys per partition and group.
+def approx_athlete_counts(df: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Workouts and approximate distinct athletes per source and overall, in one pass.
+
+    A theta sketch per group keeps at most ``2 ** lg_entries`` hashes: counts below
+    that are exact, larger ones are within a few percent, and the sketch does not grow.
     """
-    g = df.rollup("source").agg(
+    groups = df.rollup("source").agg(
         F.count(F.lit(1)).alias("n_workouts"),
-        F.approx_count_distinct("athlete_id", rsd).alias("n_approx"),
-        F.grouping("source").alias("_g"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("athlete_id", lg_entries)).cast("bigint").alias("n_athletes"),
+        F.grouping("source").alias("overall"),
     )
-    g = g.filter((F.col("_g") == 1) | F.col("source").isNotNull())
-    small = [(r["source"], r["_g"]) for r in g.filter(F.col("n_approx") < exact_below).select("source", "_g").collect()]
-    small_sources = [s for s, lvl in small if lvl == 0]
-    total_small = any(lvl == 1 for _, lvl in small)
-    parts = []
-    if small_sources:
-        sub = df.filter(F.col("source").isin(*small_sources))
-        parts.append(
-            sub.select("source", "athlete_id").distinct().groupBy("source").agg(
-                F.count("athlete_id").alias("n_exact")
-            ).withColumn("_g", F.lit(1).cast("tinyint") - 1)
-        )
-    if total_small:
-        parts.append(
-            df.select("athlete_id").distinct().agg(F.count("athlete_id").alias("n_exact")).select(
-                F.lit(None).cast("string").alias("source"), "n_exact", F.lit(1).cast("tinyint").alias("_g")
-            )
-        )
-    if parts:
-        exact = parts[0]
-        for p in parts[1:]:
-            exact = exact.unionByName(p)
-        g = g.join(F.broadcast(exact), g["source"].eqNullSafe(exact["source"]) & (g["_g"] == exact["_g"]), "left").select(
-            g["source"], g["n_workouts"], F.coalesce(exact["n_exact"], g["n_approx"]).alias("n_athletes")
-        )
-    else:
-        g = g.select("source", "n_workouts", F.col("n_approx").alias("n_athletes"))
-    return g.select("source", "n_workouts", F.col("n_athletes").cast("bigint").alias("n_athletes"))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return groups.where("overall = 1 OR source IS NOT NULL").drop("overall")

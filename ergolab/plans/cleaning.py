@@ -7,6 +7,8 @@ over the tables as views.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ergolab import schema as S
@@ -14,6 +16,8 @@ from ergolab.operators import cleaning as C
 from ergolab.plans.sqlparts import AWARE, RANGE, STRICT, in_list, nn
 from ergolab.session import read_table
 
+log = logging.getLogger(__name__)
+
 
 def range_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.range_clean(read_table(spark, base_dir, "workouts"))
@@ -76,6 +80,10 @@ CLEANING_AUDIT_SQL = _audit_sql()
 
 
 def conform_workouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workouts in the canonical schema; logs how many rows the positivity check drops."""
+    rows, dropped = C.conform_workouts_reported(read_table(spark, base_dir, "workouts"))
+    rows.agg({"*": "count"}).collect()
+    log.info("conform_workouts: %s", dropped.get)
     return C.conform_workouts(read_table(spark, base_dir, "workouts"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ergolab.operators import cleaning as C
 from ergolab.operators import evaluation as E
 from ergolab.plans.sqlparts import AWARE, STRICT, formula, fuzzy_category, nn
-from ergolab.session import read_table
+from ergolab.session import read_table, run_folder
 
 
 def scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def weight_impact_study(spark: SparkSession, base_dir: str) -> DataFrame:
         ),
         P.weight_calorie_correlation(rows).select(
             F.lit("correlation").alias("section"),
-            F.concat_ws(":", "group_kind", "group_name").alias("subject"),
+            F.col("group_name").alias("subject"),
             F.inline(
                 F.array(
                     F.struct(F.lit("r").alias("metric"), F.col("r").alias("value")),
@@ -178,9 +178,11 @@ def weight_impact_study(spark: SparkSession, base_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    path = run_folder(spark, "weight-impact")
+    write_report(out, path)
+    return spark.read.parquet(path)
 
 
 def write_report(report: DataFrame, path: str) -> None:
     """Store a long-form report table."""
-    report.coalesce(1).write.mode("overwrite").parquet(path)
+    report.write.mode("overwrite").parquet(path)
