@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.llm.components import connected_components, star_links
-from ergolab.llm.text import BY_SPACE, hash_words, join_by_text, mix, read, small_side, stored, text_chunks
+from ergolab.llm.text import BY_SPACE, hash_words, join_by_text, mix, read, small_batches, small_side, stored, text_chunks
 
 ROWS, BANDS = 6, 25
 BLOCK_CLASSES = 1_024
@@ -61,7 +61,7 @@ def _class_id(shingles: np.ndarray) -> int:
 
 def _signatures(words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, classes, low, bands = [], [], [], []
             for s in shingle_sets(batch["text"], words):
                 sizes.append(len(s))
@@ -83,10 +83,10 @@ def _signatures(words: int) -> Callable:
 
 def _sets(words: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [s for s in shingle_sets(batch["text"], words) if len(s)]
             classes = pa.array([_class_id(s) for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([classes, pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"])
+            yield pa.RecordBatch.from_arrays([classes, pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["class", "shingles"])
 
     return run
 
@@ -99,16 +99,6 @@ def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(similar)], ["a", "b", "similar"])
 
 
-def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of shingles that the two sets of each pair share."""
-    for batch in batches:
-        both = [
-            len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True))
-            for a, b in zip(batch["set_a"], batch["set_b"])
-        ]
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(both, pa.int64())], ["a", "b", "shared"])
-
-
 def _attach(pairs: DataFrame, values: DataFrame, column: str, name: str) -> DataFrame:
     """Join a value of both classes of each pair."""
     for side in "ab":
@@ -123,7 +113,7 @@ def _compare_rest(percent: int) -> Callable:
         Overlaps are products of 0/1 matrices over the shingles that occur more than once.
         """
         classes, asks = block["class"].to_numpy(), block["asks"].to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+        sets = block["shingles"].tolist()
         sizes = np.array([len(s) for s in sets])
         _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         row, column = np.repeat(np.arange(len(sets)), sizes)[times[column] > 1], column[times[column] > 1]
@@ -202,13 +192,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         """Shingle sets of classes, from the whole text of one document of each."""
         ids = small_side(stored(classes.join(wanted, "class").select(F.col("doc_id").alias("id")).distinct(), "wanted"))
         texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
-        sets = texts.mapInArrow(_sets(words), "class long, shingles binary").dropDuplicates(["class"])
+        sets = texts.mapInArrow(_sets(words), "class long, shingles array<long>").dropDuplicates(["class"])
         return stored(sets, "sets")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         """Exact overlap of the pairs."""
         sets = read_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct())
-        shared = _attach(pairs, sets, "shingles", "set").mapInArrow(_overlap, "a long, b long, shared long")
+        shared = _attach(pairs, sets, "shingles", "set").select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("shared"))
         shared = _attach(shared, classes, "size", "size")
         union = F.col("size_a") + F.col("size_b") - F.col("shared")
         return shared.withColumn("linked", F.col("shared") * 100 >= union * percent)

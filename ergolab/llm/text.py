@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ergolab.session import run_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BROADCAST_ROWS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -70,6 +70,14 @@ def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         first = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about CHUNK_BYTES of ``text``, so that a task holds
+    the values derived from few texts at a time."""
+    for batch in batches:
+        for first, end, _, _ in text_chunks(batch["text"]):
+            yield batch.slice(first, end - first)
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = BY_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words of several texts and the offsets of each text in them.
 
