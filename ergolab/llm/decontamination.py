@@ -66,7 +66,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13)
     96 bits in all confirm a hit. Null and empty texts have no words. Repeated
     rows give repeated results. Without benchmark rows nothing is hit.
     """
-    windows = benchmark_windows(benchmark, length).cache()
+    windows = stored(benchmark_windows(benchmark, length), "benchmark_windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # at most ``length`` values
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     texts = _suspects(docs, windows, lengths)

@@ -24,6 +24,7 @@ from ergolab.llm.text import BY_SPACE, hash_words, join_by_text, mix, read, smal
 
 ROWS, BANDS = 6, 25
 BLOCK_CLASSES = 1_024
+SHINGLES_AT_ONCE = 1_024
 
 _random = np.random.default_rng(20240229)
 _FACTOR = _random.integers(0, 1 << 32, (ROWS * BANDS, 1), dtype=np.uint32) | np.uint32(1)
@@ -120,9 +121,9 @@ def _compare_rest(percent: int) -> Callable:
         order = np.argsort(column, kind="stable")
         row, column = row[order], np.unique(column[order], return_inverse=True)[1]
         shared = np.zeros((asks.sum(), (~asks).sum()), np.float32)
-        for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-            a, b = np.searchsorted(column, [low, low + 4096])
-            part = np.zeros((len(sets), 4096), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+            a, b = np.searchsorted(column, [low, low + SHINGLES_AT_ONCE])
+            part = np.zeros((len(sets), SHINGLES_AT_ONCE), np.float32)
             part[row[a:b], column[a:b] - low] = 1
             shared += part[asks] @ part[~asks].T
         total = sizes[asks][:, None] + sizes[~asks][None] - shared

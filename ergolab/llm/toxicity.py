@@ -10,13 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ergolab.llm.text import BY_SYMBOL, hash_words, mix, read, remainder, text_chunks
+from ergolab.llm.text import BY_SYMBOL, hash_words, mix, read, remainder, small_batches, text_chunks
 
 BITS = 20
 
@@ -58,12 +57,12 @@ def fit_ftrl(
     return weights(np.arange(len(z)))
 
 
-def _fit(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["pick", "label", "features"])
-    rows = [(np.frombuffer(f, np.int32), int(y)) for f, y in zip(group["features"], group["label"])]
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights other than zero; the feature lists stay in the buffers that they came in."""
+    rows = [(np.frombuffer(f.as_buffer(), np.int32), y) for batch in batches for f, y in zip(batch["features"], batch["label"].to_pylist())]
     weights = fit_ftrl(rows)
     kept = np.flatnonzero(weights)
-    return pd.DataFrame({"feature": kept, "weight": weights[kept]})
+    yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(weights[kept])], ["feature", "weight"])
 
 
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict[int, float]:
@@ -89,28 +88,29 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict[in
         .mapInArrow(_feature_lists, "pick long, label int, features binary")
         .dropDuplicates(["pick"])
     )
-    fitted = lists.withColumn("model", F.lit(0)).groupBy("model").applyInPandas(_fit, "feature int, weight double")
+    fitted = lists.repartition(1).sortWithinPartitions("pick").select("label", "features").mapInArrow(_fit, "feature int, weight double")
     return {r["feature"]: r["weight"] for r in fitted.collect()}
 
 
-def _scorer(weights: dict[int, float]) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """Function that scores the texts of a batch."""
+def _scorer(weights: dict[int, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray]]]:
+    """Function that returns the rows in small batches, each with the scores of its texts."""
     active, values = np.array(list(weights), np.int64), np.array(list(weights.values()))
 
-    def run(batch: pa.RecordBatch) -> np.ndarray:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         table = np.zeros((1 << BITS) + 1)
         table[active] = values
-        scores = np.full(batch.num_rows, table[-1])
-        for first, end, data, offsets in text_chunks(batch["text"]):
-            hashes, at = hash_words(data, offsets, BY_SYMBOL)
-            owner = np.repeat(np.arange(first, end), np.diff(at))
-            numbers = _features(hashes)
-            within = np.concatenate([np.ones(len(owner), bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]])
-            valid = within & (table[numbers] != 0)
-            owners = np.concatenate([owner, owner[:-1], owner[:-2]])[valid]
-            found = np.unique(owners.astype(np.int64) << BITS | numbers[valid])
-            scores += np.bincount(found >> BITS, table[found & ((1 << BITS) - 1)], batch.num_rows)
-        return 1 / (1 + np.exp(-np.clip(scores, -35, 35)))
+        for batch in small_batches(batches):
+            scores = np.full(batch.num_rows, table[-1])
+            for first, end, data, offsets in text_chunks(batch["text"]):
+                hashes, at = hash_words(data, offsets, BY_SYMBOL)
+                owner = np.repeat(np.arange(first, end), np.diff(at))
+                numbers = _features(hashes)
+                within = np.concatenate([np.ones(len(owner), bool), owner[:-1] == owner[1:], owner[:-2] == owner[2:]])
+                valid = within & (table[numbers] != 0)
+                owners = np.concatenate([owner, owner[:-1], owner[:-2]])[valid]
+                found = np.unique(owners.astype(np.int64) << BITS | numbers[valid])
+                scores += np.bincount(found >> BITS, table[found & ((1 << BITS) - 1)], batch.num_rows)
+            yield batch, 1 / (1 + np.exp(-np.clip(scores, -35, 35)))
 
     return run
 
@@ -125,8 +125,8 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(judge(batch))], [*batch.schema.names, "toxicity"])
+        for batch, scores in judge(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"])
 
     return docs.mapInArrow(run, schema)
 
@@ -136,8 +136,8 @@ def keep_clean(docs: DataFrame, weights: dict[int, float], limit: float = 0.5) -
     judge = _scorer(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(judge(batch) < limit))
+        for batch, scores in judge(batches):
+            yield batch.filter(pa.array(scores < limit))
 
     return docs.mapInArrow(run, docs.schema)
 
