@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 
 import numpy as np
 import pandas as pd
@@ -90,10 +91,15 @@ class FittedTree:
         return m.transform(x).drop("_fv")
 
 
+#: Fits that run at a time, however many threads ask for one.
+_FITS = BoundedSemaphore(8)
+
+
 def fit_tree(estimator, train: DataFrame, features: Sequence[str]) -> FittedTree:
     """Fit a copy of the estimator, so one estimator can be fitted from several threads."""
     x = assemble(train, features)
-    return FittedTree(estimator.copy().fit(x), list(features))
+    with _FITS:
+        return FittedTree(estimator.copy().fit(x), list(features))
 
 
 # Random-feature kernel regression --------------------------------------------------------------

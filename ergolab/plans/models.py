@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.functions.exprs import nan_null, routed_category, substring_category
+from ergolab.functions.exprs import nan_null, routed_category, seeded_hash, substring_category
 from ergolab.ml import ensembles as EN
 from ergolab.ml import trees as TR
 from ergolab.ml.linear import fit_linear
@@ -18,7 +18,7 @@ from ergolab.operators import cleaning as C
 from ergolab.operators import evaluation as E
 from ergolab.operators.features import workout_features
 from ergolab.operators.profiling import CONSTANT_CANDIDATES, constant_features
-from ergolab.operators.sampling import with_holdout_split
+from ergolab.operators.sampling import hash_rank, split_column, with_folds, with_holdout_split
 from ergolab.plans.learning import KEY, split_workouts, standardized
 from ergolab.session import cut_lineage, read_table, run_folder
 
@@ -99,17 +99,32 @@ def kernel_fit(spark: SparkSession, base_dir: str, n_components: int = 300) -> D
 # Ensembles -------------------------------------------------------------------------------------
 
 
+ROWS_PER_TASK = 50_000
+
+
 def ensemble_rows(spark: SparkSession, base_dir: str):
-    """(rows with split and segment, varying features): complete cases with the
-    derived features; features whose spread is zero are left out, and gaps in
-    tree inputs are 0."""
-    w = C.complete_case_clean(read_table(spark, base_dir, "workouts"))
-    x = workout_features(w).withColumn("calories", nan_null("calories"))
-    x = x.withColumns({c: F.coalesce(nan_null(F.col(c).cast("double")), F.lit(0.0)) for c in CONSTANT_CANDIDATES})
-    x = with_holdout_split(x).withColumn("segment", EN.distance_segment())
-    keep = [r["feature"] for r in constant_features(x.filter("split = 'train'")).collect() if r["keep_ensemble"]]
+    """(rows with split and segment, varying features): complete cases over the
+    derived features that vary, so no gap is ever filled. The rows are stored
+    once, in as many parts as their number calls for, since boosting passes over
+    them thousands of times."""
+    x = workout_features(read_table(spark, base_dir, "workouts")).withColumn("calories", nan_null("calories"))
+    keep = {r["feature"] for r in constant_features(x).collect() if r["keep_ensemble"]}
     feats = [c for c in CONSTANT_CANDIDATES if c in keep]
-    return x, feats
+    x = C.complete_case_clean(x.withColumns({c: F.col(c).cast("double") for c in feats}), feats)
+    x = with_holdout_split(x).withColumn("segment", EN.distance_segment())
+    return _stored_rows(x.select(*KEY, "split", "segment", *feats, "calories")), feats
+
+
+def _stored_rows(rows: DataFrame) -> DataFrame:
+    rows = cut_lineage(rows)
+    return rows.coalesce(-(-rows.count() // ROWS_PER_TASK) or 1)
+
+
+def with_fit_parts(rows: DataFrame) -> DataFrame:
+    """Training rows with their ``fold`` of five and, for blend weights, ``part``: a hash-drawn
+    fifth is test. Both are stored, so that no fit has to rank the rows again."""
+    ranked = hash_rank(with_folds(rows, 5), seeded_hash("val:42:", "workout_id"))
+    return _stored_rows(ranked.withColumn("part", split_column(0.2)).drop("_h", "_rank", "_total"))
 
 
 def _segment_rows(spark, scored: DataFrame, train: DataFrame, with_all: bool) -> list:
@@ -129,15 +144,6 @@ def _segment_rows(spark, scored: DataFrame, train: DataFrame, with_all: bool) ->
 SEGMENT_SCHEMA = "segment string, n_train bigint, n_test bigint, test_r2 double, test_mae double"
 
 
-def _validation_split(train: DataFrame, share: float = 0.2):
-    from ergolab.functions.exprs import seeded_hash
-    from ergolab.operators.sampling import hash_rank, split_column
-
-    r = hash_rank(train, seeded_hash("val:42:", "workout_id"))
-    r = r.withColumn("_v", split_column(share)).drop("_h", "_rank", "_total")
-    return r.filter("_v = 'train'").drop("_v"), r.filter("_v = 'test'").drop("_v")
-
-
 def fit_single(rows: DataFrame, feats: list[str]):
     """One booster: 100 rounds, depth 5, rate 0.1."""
     return TR.fit_tree(TR.booster(100, 5, 0.1), rows, feats)
@@ -149,9 +155,10 @@ def fit_routed(rows: DataFrame, feats: list[str]):
 
 
 def fit_weighted_blend(rows: DataFrame, feats: list[str]):
-    """Blend weights fitted on a 20% hash-drawn validation part of the rows."""
-    fit_rows, val = _validation_split(rows)
-    return EN.fit_blend(fit_rows, feats, validation=val)
+    """Weights fitted on the fifth of the rows that ``part`` sets aside; then every member is
+    fitted again on all rows."""
+    blend = EN.fit_blend(rows.filter("part = 'train'"), feats, validation=rows.filter("part = 'test'"))
+    return EN.refit_members(blend, rows, feats)
 
 
 def fit_stacked(rows: DataFrame, feats: list[str]):
@@ -177,41 +184,36 @@ ENSEMBLE_APPROACHES = {
 
 def router_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     x, feats = ensemble_rows(spark, base_dir)
-    x = x.persist()
     train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
     scored = fit_routed(train, feats).transform(test)
     rows = _segment_rows(spark, scored, train, with_all=False)
-    x.unpersist()
     return spark.createDataFrame(rows, SEGMENT_SCHEMA)
 
 
 def weighted_blend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blend weights fitted on a 20% validation part of the training split."""
     x, feats = ensemble_rows(spark, base_dir)
-    train = x.filter("split = 'train'").persist()
+    train = with_fit_parts(x.filter("split = 'train'"))
     bm = fit_weighted_blend(train, feats)
     rows = [(n, float(bm.weights[n]), bm.member_mse[n]) for n in bm.members] + [("blend", None, bm.blend_mse)]
-    train.unpersist()
     return spark.createDataFrame(rows, "member string, weight double, mse double")
 
 
 def stacking_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     x, feats = ensemble_rows(spark, base_dir)
-    train = x.filter("split = 'train'").persist()
+    train = with_fit_parts(x.filter("split = 'train'"))
     sm = fit_stacked(train, feats)
     r = _metrics(sm.transform(x.filter("split = 'test'")))
     rows = [(n, v, None, None) for n, v in sm.oof_r2.items()] + [("stack", None, r["r2"], r["mae"])]
-    train.unpersist()
     return spark.createDataFrame(rows, "model string, oof_r2 double, test_r2 double, test_mae double")
 
 
 def hybrid_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted blend for distance sports, stacking for the rest."""
     x, feats = ensemble_rows(spark, base_dir)
-    train = x.filter("split = 'train'").persist()
+    train = with_fit_parts(x.filter("split = 'train'"))
     scored = fit_hybrid(train, feats).transform(x.filter("split = 'test'"))
     rows = _segment_rows(spark, scored, train, with_all=True)
-    train.unpersist()
     return spark.createDataFrame(rows, SEGMENT_SCHEMA)
 
 
@@ -222,12 +224,11 @@ def train_ensembles(spark: SparkSession, base_dir: str, approaches: dict | None
     members and a manifest in a new folder under the shared folder (recorded
     in the session setting ``ergolab.last_ensemble``).
 
-    The prepared rows are checkpointed once; the approaches are fitted
-    concurrently, each submitting its own member fits."""
+    The prepared rows, with folds and validation part, are stored once; the
+    approaches submit their member fits together."""
     approaches = approaches or ENSEMBLE_APPROACHES
     x, feats = ensemble_rows(spark, base_dir)
-    x = cut_lineage(x.select(*KEY, "split", "segment", *feats, "calories"))
-    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
+    train, test = with_fit_parts(x.filter("split = 'train'")), x.filter("split = 'test'")
     names = list(approaches)
     fitted = run_all([lambda n=n: approaches[n](train, feats) for n in names], parallelism=len(names))
     rows = []
@@ -237,7 +238,7 @@ def train_ensembles(spark: SparkSession, base_dir: str, approaches: dict | None
     best = max(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] is not None else float("-inf"), -i))
     rows[best][5] = True
     winner = names[best]
-    final = approaches[winner](x, feats)
+    final = approaches[winner](with_fit_parts(x), feats)
     folder = run_folder(spark, "ensemble")
     manifest = {
         "approach": winner,
@@ -314,8 +315,6 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
     split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
     The 42 fits of a segment (7 families x 5 folds and a refit) run concurrently;
     a family whose fit fails is reported as failed, not dropped."""
-    from ergolab.operators.sampling import with_folds
-
     x = segment_rows(spark, base_dir)
     rows = []
     for seg in ("Distance", "Non-Distance"):

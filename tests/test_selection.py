@@ -102,11 +102,11 @@ def _small_approaches():
     small_stack = {"b1": TR.booster(3, 3, 0.1), "rf": TR.forest(5, 4)}
 
     def blend(rows, feats):
-        fit_rows, val = models._validation_split(rows)
-        return EN.fit_blend(fit_rows, feats, members=small_blend, validation=val)
+        fitted = EN.fit_blend(rows.filter("part = 'train'"), feats, members=small_blend, validation=rows.filter("part = 'test'"))
+        return EN.refit_members(fitted, rows, feats, small_blend)
 
     def stack(rows, feats):
-        return EN.fit_stack(rows, feats, bases=small_stack, meta=TR.booster(3, 2, 0.1), k=3)
+        return EN.fit_stack(rows, feats, bases=small_stack, meta=TR.booster(3, 2, 0.1))
 
     return {
         "single": lambda rows, feats: TR.fit_tree(TR.booster(5, 3, 0.1), rows, feats),
@@ -139,9 +139,9 @@ def test_train_ensembles_laws_and_round_trip(spark, data_dir):
     assert EN.load_model(manifest["model"]) is not None
 
     # Every stored model kind reloads to the same predictions.
-    test = x.filter("split = 'test'")
+    test, train = x.filter("split = 'test'"), models.with_fit_parts(x.filter("split = 'train'"))
     for name in ("single", "hybrid"):
-        fitted = _small_approaches()[name](x.filter("split = 'train'"), feats)
+        fitted = _small_approaches()[name](train, feats)
         entry = EN.save_model(fitted, run_folder(spark, f"roundtrip-{name}"))
         loaded = EN.load_model(json.loads(json.dumps(entry)))
         j = loaded.transform(fitted.transform(test, "a"), "b")
@@ -175,3 +175,12 @@ def test_train_ensembles_on_odd_rows(spark, data_dir):
     n_test = x.filter("split = 'test'").count()
     assert [r["n_scored"] for r in rows] == [n_test] * 5
     assert sum(r["best"] for r in rows) == 1
+
+
+def test_ensembles_use_complete_rows_only(spark, data_dir):
+    """No gap is filled, and preparing the fits keeps every row."""
+    x, feats = models.ensemble_rows(spark, os.path.join(data_dir, "odd"))
+    gaps = [F.col(c).isNull() | F.isnan(c) for c in [*feats, "calories"]]
+    assert x.count() > 0 and all(x.filter(gap).count() == 0 for gap in gaps)
+    parts = models.with_fit_parts(x)
+    assert parts.count() == x.count() and parts.filter("fold BETWEEN 0 AND 4 AND part IN ('train', 'test')").count() == x.count()
