@@ -1,7 +1,8 @@
 """Find credentials in texts and take them out.
 
-A pattern finds candidates, which also match card numbers, ids and long words. A
-random forest removes these false positives. It judges the length of a
+Patterns find candidates, which also match card numbers, ids and long words. A
+value that a credential name is set to, or that has the form of a known kind of key, is a secret
+by rule. A random forest judges the others. It looks at the length of a
 candidate, the changes between kinds of characters, how much of it the words of the text
 cover, whether it is part of a path, and the words beside it.
 """
@@ -15,18 +16,28 @@ import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.llm.text import join_by_text, read, stored
 
-#: A run of 16 or more characters of keys, with a digit in it, or any value of 8 or more that a credential name is set to.
+#: Keys whose form tells what they are: access keys of common services and signed web tokens.
+KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}|AIza[\w-]{35}|gh[oprsu]_[A-Za-z0-9]{30,}|github_pat_\w{20,}|glpat-[\w-]{20,}|xox[abeoprs]-[\w-]{10,}"
+    r"|[rs]k_(?:live|test)_[A-Za-z0-9]{10,}|sk-(?=[\w-]*[0-9])[\w-]{20,}|eyJ[\w-]{8,}\.eyJ[\w-]{8,}(?:\.[\w-]+)?)(?![A-Za-z0-9])"
+)
+#: A value of 8 or more characters after an equals sign, a colon or the scheme of an authorization header.
+ASSIGNED = re.compile(r"""(?:[=:]|[Bb]earer(?=\s)|BEARER(?=\s)|[Bb]asic(?=\s))[ \t]*(?:["']([^\s"']{8,})(?=["'])|([^\s"'<>&=][^\s"'<>&]{7,}))""")
+#: A run of 16 or more characters of keys, with a digit in it, that is not itself a name set to a value, or any quoted value of 8 or more.
 CANDIDATE = re.compile(
-    r"""(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}|(?<=[=:] ["'])[^\s"']{8,}(?=["'])|(?<=[=:]["'])[^\s"']{8,}(?=["'])"""
+    r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+(?!=["']?[A-Za-z0-9+/_-])={0,2}|(?<=[=:] ["'])[^\s"']{8,}(?=["'])|(?<=[=:]["'])[^\s"']{8,}(?=["'])"""
 )
-#: Names that credentials are commonly given.
-NAMES = {"token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "access_key", "secret_key", "auth", "credential", "bearer"}
-FEATURES = ["length", "changes", "digits", "upper", "kinds", "covered", "path", "assigned", "quoted", "named", "near_words"]
+#: Ends of the names that credentials are commonly given, such as DB_PASSWORD or apiKey.
+NAME = re.compile(r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|bearer|(?:^|[_-]|api|access|secret|private)key|(?:^|[_-])auth)$", re.IGNORECASE)
+PASSWORD = "(secret|passw(or)?d|passphrase|pwd)$"
+SCHEME = re.compile(r"(?:\bbearer|\bauthorization[\"']?\s*[=:]\s*[\"']?\w+)\s+[\"']?$", re.IGNORECASE)
+CALL = re.compile(r"[A-Za-z_][\w.]*[(\[]")
+FEATURES = ["length", "changes", "digits", "upper", "kinds", "covered", "path", "assigned", "quoted", "named", "near_words", "known", "plain"]
 WORD = re.compile(r"[^\W\d_]{3,}")
 
 
@@ -34,18 +45,52 @@ def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
+def _plain(value: str) -> bool:
+    """Whether a value is made of whole words and numbers, as ids, dates and file names are."""
+    return all(run.isdigit() or run.isalpha() and (run.isupper() or run[1:] == run[1:].lower()) for run in re.findall(r"[^\W_]+", value))
+
+
+def _name(before: str) -> str:
+    left = re.findall(r"[\w-]+", before)
+    return left[-1].lower() if left else ""
+
+
+def _spans(text: str) -> list[tuple[int, int, bool]]:
+    """(start, end, of a known form) of each candidate; of those that overlap, the surest one."""
+    found = [(*m.span(), True) for m in KNOWN.finditer(text)]
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(1) if match[1] else match.span(2)
+        before = text[max(0, start - 60) : start]
+        if match[2]:
+            end = start + len(match[2].rstrip(".,;:!?)]}"))
+            if end - start < 8 or not re.search("[0-9]", match[2]) or CALL.match(match[2]):
+                continue
+        if NAME.search(_name(before)) or SCHEME.search(before):
+            found.append((start, end, False))
+    found += [(*m.span(), False) for m in CANDIDATE.finditer(text)]
+    if len(found) < 2:
+        return found
+    kept: list[tuple[int, int, bool]] = []
+    # By place; at one place the known form first, then the longest.
+    for span in sorted(found, key=lambda s: (s[0], not s[2], -s[1])):
+        if not kept or span[0] >= kept[-1][1]:
+            kept.append(span)
+        elif span[1] > kept[-1][1] or span[2]:
+            kept[-1] = (kept[-1][0], max(span[1], kept[-1][1]), kept[-1][2] or span[2])
+    return kept
+
+
 def candidates_of(text: str) -> Iterator[tuple]:
     """(start, end, value, word before, features) of each candidate in one text."""
     words = None
-    for match in CANDIDATE.finditer(text):
-        value, before, after = match.group(), text[max(0, match.start() - 60) : match.start()], text[match.end() : match.end() + 60]
+    for start, end, known in _spans(text):
+        value, before, after = text[start:end], text[max(0, start - 60) : start], text[end : end + 60]
         words = words if words is not None else {w.lower() for w in WORD.findall(text)}
         kinds = [_kind(c) for c in value]
         own = {w.lower() for w in WORD.findall(value)}
         covered = sum(len(w) for w in WORD.findall(value) if w.lower() in words - own) / len(value)
-        left = re.findall(r"[\w-]+", before)
-        name = left[-1].lower() if left else ""
-        yield match.start(), match.end(), value, name, [
+        name, scheme = _name(before), bool(SCHEME.search(before))
+        yield start, end, value, name, [
             float(len(value)),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
             kinds.count(0) / len(value),
@@ -53,10 +98,12 @@ def candidates_of(text: str) -> Iterator[tuple]:
             float(len(set(kinds))),
             covered,
             float("/" in value or before.endswith(("/", "\\", "."))),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))),
+            float(scheme or bool(re.search(r"[=:]\s*[\"']?$", before))),
             float(before.endswith(("'", '"')) and after.startswith(("'", '"'))),
-            float(name in NAMES),
+            float(scheme or bool(NAME.search(name))),
             float(len(WORD.findall(before)) + len(WORD.findall(after))),
+            float(known),
+            float(_plain(value)),
         ]
 
 
@@ -79,14 +126,19 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
+def rule_label() -> Column:
+    """1 for a value of a known form or that a credential name or an authorization header
+    holds, 0 for words and numbers that nothing marks as a credential, null for what no rule can tell.
+
+    Names such as ``key`` also hold plain words, so only a password counts when it is made of these."""
+    held = (F.col("named") == 1) & (F.col("assigned") == 1)
+    sure = (F.col("plain") == 0) | F.col("name").rlike(PASSWORD)
+    return F.when((F.col("known") == 1) | (held & sure), 1.0).when(~held & (F.col("plain") == 1), 0.0)
+
+
 def label_findings(candidates: DataFrame) -> DataFrame:
-    """Labels for training where nobody has reviewed findings: ``label`` is 1 for a
-    value of letters and digits that a credential name is set to, 0 for one of a
-    single kind of characters or that stands in plain prose; others stay out."""
-    mixed = F.col("kinds") >= 2
-    return candidates.withColumn(
-        "label", F.when((F.col("named") == 1) & (F.col("assigned") == 1) & mixed, 1.0).when(~mixed | ((F.col("assigned") == 0) & (F.col("quoted") == 0)), 0.0)
-    ).where("label IS NOT NULL")
+    """Labels for training where nobody has reviewed findings, by ``rule_label``; what it cannot tell stays out."""
+    return candidates.withColumn("label", rule_label()).where("label IS NOT NULL")
 
 
 def _vectors(candidates: DataFrame) -> DataFrame:
@@ -110,8 +162,9 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
     ``findings`` are labelled findings of earlier reviews in the columns of
     ``find_candidates`` plus ``label``; without them the rules of ``label_findings`` give the
-    labels. If these know only one class, a candidate counts as a secret if a
-    credential name is set to it. Repeated rows have repeated findings.
+    labels, and what they call a secret is one whatever the forest has seen of its form. If only
+    one class is known, a candidate also counts as a secret if a credential name is set to it.
+    Repeated rows have repeated findings.
     """
     candidates = stored(find_candidates(docs), "candidates")
     model = train(findings if findings is not None else label_findings(candidates))
@@ -119,6 +172,8 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
         scored = candidates.withColumn("score", F.col("named") * F.col("assigned"))
     else:
         scored = model.transform(_vectors(candidates)).withColumn("score", vector_to_array("probability")[1])
+    if findings is None:
+        scored = scored.withColumn("score", F.when(rule_label() == 1, 1.0).otherwise(F.col("score")))
     return scored.select("doc_id", "text_hash", "start", "end", "value", "name", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
