@@ -3,11 +3,10 @@
 An existing subword vocabulary spells each word in many ways. The probability of the word is
 the sum over all of them, which a forward pass over the lattice gives in log
 space. The scores of the vocabulary are ranks; they start the weights, and expected
-piece counts over the distinct words of the training texts refine them. A word that
-the training texts hold has one more arc, the word as a whole. The arc weighs as
-much as the share of tokens that were seen before, by the rule of Good and Turing.
+piece counts over the words of the training texts refine them. Words that occur in the
+training texts and words that do not are scored in the same way.
 
-Each domain of the training texts, such as a language, has weights and counts of its own.
+Each domain of the training texts, such as a language, has weights of its own.
 The probability of a text is the sum over the domains, so a text to score needs no domain.
 """
 
@@ -120,14 +119,15 @@ class Lattice:
             out[rows] = self.forward(self.numbers(codes), self.spelled(codes))[:, -1]
         return out
 
-    def expect(self, words: list[str]) -> np.ndarray:
-        """Expected number of uses of each piece over all words, for a single domain."""
+    def expect(self, words: list[str], times: np.ndarray | None = None) -> np.ndarray:
+        """Expected number of uses of each piece over all words, each as many ``times`` as it occurs, for a single domain."""
+        times = np.ones(len(words)) if times is None else times
         uses = np.zeros(self.missing + 1)
-        for _, codes in by_length(words):
+        for rows, codes in by_length(words):
             numbers, spelled = self.numbers(codes), self.spelled(codes)
             reached = self.forward(numbers, spelled)
             share = np.zeros(reached.shape[:2])
-            share[:, -1] = 1
+            share[:, -1] = times[rows]
             for end in range(codes.shape[1], 0, -1):
                 starts, found, weights = self.arcs(numbers, spelled, end)
                 use = share[:, end, None] * np.exp(reached[:, starts, 0] + weights[..., 0] - reached[:, end])
@@ -180,7 +180,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def refine_weights(words: DataFrame, pieces: list[str], weights: np.ndarray, strength: float = 1000.0) -> np.ndarray:
-    """One step of expectation-maximisation for each domain over its distinct words; the
+    """One step of expectation-maximisation for each domain over its words; the
     old weights count as ``strength`` pieces seen before. ``words`` has the ``counts`` of a word by domain."""
     shared = words.sparkSession.sparkContext.broadcast((pieces, weights))
 
@@ -189,11 +189,11 @@ def refine_weights(words: DataFrame, pieces: list[str], weights: np.ndarray, str
         lattices = [Lattice(names, old[:, k : k + 1]) for k in range(old.shape[1])]
         uses = np.zeros(old.shape)
         for batch in _large_batches(batches):
-            most = np.array(batch["counts"].to_pylist()).argmax(axis=1)
+            counts = np.array(batch["counts"].to_pylist())
             texts = np.array([SPACE + w.decode() for w in batch["word"].to_pylist()], object)
             for k, lattice in enumerate(lattices):
-                if (most == k).any():
-                    uses[:, k] += lattice.expect(texts[most == k].tolist())
+                if (here := counts[:, k] > 0).any():
+                    uses[:, k] += lattice.expect(texts[here].tolist(), counts[here, k])
         piece, domain = np.nonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(domain, pa.int32()), pa.array(piece, pa.int32()), pa.array(uses[piece, domain])], ["domain", "piece", "uses"])
 
@@ -223,15 +223,13 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     counts = [F.sum(F.when(F.col("domain") == k, F.col("n")).otherwise(0)) for k in range(len(sizes))]
     words = docs.select("text", "domain").mapInArrow(_word_counts, "word binary, domain int, n long").groupBy("word").agg(F.array(*counts).alias("counts"), F.sum("n").alias("count"))
     words = stored(words, "words")
-    of = lambda k: F.col("counts")[k]
     seen = words.where("count > 0").agg(
-        F.sum("count"), F.count("*"), F.array(*[F.sum(of(k)) for k in range(len(sizes))]), F.array(*[F.count(F.when(of(k) == 1, 1)) for k in range(len(sizes))])
+        F.sum("count"), F.count("*"), F.array(*[F.sum(F.col("counts")[k]) for k in range(len(sizes))])
     ).first()
     tokens, kinds = (seen[0] or 0) + ends, seen[1] + (ends > 0)
     texts_in = [r[1] for r in sizes]
     texts_in[0] += ends - sum(texts_in)
     tokens_in = [(n or 0) + m for n, m in zip(seen[2], texts_in)]
-    known_in = [1 - (once + 1) / (n + 2) for once, n in zip(seen[3], tokens_in)]
 
     pieces, start = start_weights(model)
     weights = np.repeat(start[:, None], len(sizes), axis=1)
@@ -240,12 +238,9 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     shared = spark.sparkContext.broadcast((pieces, weights))
 
     def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice, known = Lattice(*shared.value), np.array(known_in)
+        lattice = Lattice(*shared.value)
         for batch in _large_batches(batches):
-            spelled = lattice.score([SPACE + w.decode() for w in batch["word"].to_pylist()]) + np.log(1 - known)
-            with np.errstate(divide="ignore"):
-                whole = np.log(known * np.array(batch["counts"].to_pylist()) / np.maximum(tokens_in, 1))
-            scores = np.logaddexp(spelled, whole) / LOG_10
+            scores = lattice.score([SPACE + w.decode() for w in batch["word"].to_pylist()]) / LOG_10
             count = batch["count"].to_numpy()
             base = np.log10((count + 1) / (tokens + kinds + 1))
             yield pa.RecordBatch.from_arrays([batch["word"], pa.array(count > 0), pa.array(base), pa.array(list(scores), pa.list_(pa.float64()))], ["word", "known", "base", "score"])
@@ -256,7 +251,7 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     common = spark.sparkContext.broadcast({bytes(r["word"]): (r["known"], r["base"], *r["score"]) for r in common})
     end_base = math.log10((ends + 1) / (tokens + kinds + 1))
     shares = [math.log10(max(m, 0.5) / max(ends, 1)) for m in texts_in]
-    end_scores = [share + math.log10(known * max(m, 0.5) / max(n, 1)) for share, known, m, n in zip(shares, known_in, texts_in, tokens_in)]
+    end_scores = [share + math.log10(max(m, 0.5) / max(n, 1)) for share, m, n in zip(shares, texts_in, tokens_in)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = common.value
