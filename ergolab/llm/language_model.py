@@ -6,7 +6,7 @@ space. The scores of the vocabulary are ranks; they start the weights, and expec
 piece counts over the words of the training texts refine them. Words that occur in the
 training texts and words that do not are scored in the same way.
 
-Each domain of the training texts, such as a language, has weights of its own.
+Each domain of the training texts, such as a language, has weights of its own, however few texts it has.
 The probability of a text is the sum over the domains, so a text to score needs no domain.
 """
 
@@ -27,7 +27,6 @@ from ergolab.llm.text import mix, read, remainder, stored
 
 COMMON_WORDS = 1 << 16
 ROUNDS = 2
-MOST_DOMAINS = 8
 LOG_10 = math.log(10)
 SPACE = "▁"
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -215,9 +214,8 @@ def score_texts(docs: DataFrame, model: bytes) -> DataFrame:
     spark = docs.sparkSession
     domain = F.col("domain").cast("string") if "domain" in docs.columns else F.lit("")
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text", F.coalesce("held_out", F.lit(True)).alias("held_out"), F.coalesce(domain, F.lit("")).alias("domain"))
-    sizes = docs.where("NOT held_out").groupBy("domain").count().orderBy(F.desc("count"), "domain").limit(MOST_DOMAINS).collect() or [("", 0)]
+    sizes = docs.where("NOT held_out").groupBy("domain").count().orderBy(F.desc("count"), "domain").collect() or [("", 0)]
     ends = docs.where("NOT held_out").count()
-    # Rare domains count with the largest one.
     number = F.coalesce(*[F.when(F.col("domain") == r[0], k) for k, r in enumerate(sizes)], F.lit(0))
     docs = docs.withColumn("domain", F.when(F.col("held_out"), -1).otherwise(number).cast("int"))
     counts = [F.sum(F.when(F.col("domain") == k, F.col("n")).otherwise(0)) for k in range(len(sizes))]
