@@ -269,14 +269,14 @@ def segment_features(segment: str) -> list[str]:
 
 
 def segment_families(label: str = "calories") -> dict:
-    """The seven candidate families per segment (compact tree settings)."""
+    """The seven candidate families per segment; the forest grows to the deepest level that MLlib allows."""
     return {
         "linear": ("linear", 0.0),
         "ridge": ("ridge", 1.0),
         "lasso": ("lasso", 1.0),
-        "random_forest": TR.forest(50, 8, label=label),
-        "gradient_boosting": TR.booster(50, 3, 0.1, label=label),
-        "boosted_preset": TR.booster(50, 5, 0.1, label=label),
+        "random_forest": TR.forest(100, 30, label=label),
+        "gradient_boosting": TR.booster(100, 3, 0.1, label=label),
+        "boosted_preset": TR.booster(100, 5, 0.1, label=label),
         "kernel": "kernel",
     }
 
@@ -294,7 +294,7 @@ def _fit_family(spec, train: DataFrame, feats: list[str]):
         return _Scaled(), {"scaler": sc.to_json(), "model": m.to_json()}
     if spec == "kernel":
         sc = fit_scaler(train, feats)
-        km = TR.fit_kernel(sc.apply(train), feats, n_components=100, seed=42)
+        km = TR.fit_kernel(sc.apply(train), feats, seed=42)
 
         class _Kernel:
             def transform(self, df, output="prediction"):
@@ -314,7 +314,8 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per substring category: seven families, 5-fold CV R² on the training
     split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
     The 42 fits of a segment (7 families x 5 folds and a refit) run concurrently;
-    a family whose fit fails is reported as failed, not dropped."""
+    a family whose fit fails is reported as failed, not dropped. The prepared rows
+    are stored once with their folds, so that no fit has to prepare them again."""
     x = segment_rows(spark, base_dir)
     rows = []
     for seg in ("Distance", "Non-Distance"):
@@ -324,9 +325,10 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
             continue
         feats = segment_features(seg)
         fills = fit_fill_values(s.filter("split = 'train'"), numeric=[f for f in feats if f != "sex_encoded"], text=())
-        s = fills.apply(s).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats}).persist()
-        train, test = s.filter("split = 'train'"), s.filter("split = 'test'")
-        folded = with_folds(train, 5).persist()
+        s = fills.apply(s).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats})
+        s = _stored_rows(s.select(*KEY, "split", *feats, "calories"))
+        test = s.filter("split = 'test'")
+        train = folded = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
         fams = segment_families()
 
         def one(spec, f):
@@ -353,8 +355,6 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
         best = max(ok, key=lambda r: r[3]) if ok else None
         for r in seg_rows:
             rows.append(tuple(r) + (r is best,))
-        folded.unpersist()
-        s.unpersist()
     return spark.createDataFrame(
         rows,
         "segment string, family string, n_rows bigint, cv_r2 double, test_r2 double, test_mae double, test_rmse double, failed boolean, chosen boolean",
