@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import nan_null, routed_category, seeded_hash, substring_category
 from ergolab.ml import ensembles as EN
 from ergolab.ml import trees as TR
-from ergolab.ml.linear import fit_linear
+from ergolab.ml.linear import LinearModel, fit_linear
 from ergolab.ml.parallel import run_all
 from ergolab.ml.pipeline import CaloriePipeline, fit_calorie_pipeline
-from ergolab.ml.prep import SCALED_FEATURES, add_sex_encoded, fit_fill_values, fit_scaler
+from ergolab.ml.prep import SCALED_FEATURES, FillValues, add_sex_encoded, fit_fill_values, fit_scaler
 from ergolab.operators import cleaning as C
 from ergolab.operators import evaluation as E
 from ergolab.operators.features import workout_features
@@ -282,26 +285,40 @@ def segment_families(label: str = "calories") -> dict:
 
 
 def _fit_family(spec, train: DataFrame, feats: list[str]):
-    """Fit one family on prepared (filled) rows; returns an object with transform."""
-    if isinstance(spec, tuple):
-        sc = fit_scaler(train, feats)
-        m = fit_linear(sc.apply(train), feats, family=spec[0], alpha=spec[1])
+    """Fit one family on prepared (filled) rows. Linear and kernel models learn from scaled
+    features; the scaling is then worked into their weights, so every model takes features as they are."""
+    if not isinstance(spec, tuple) and spec != "kernel":
+        return TR.fit_tree(spec, train, feats)
+    sc = fit_scaler(train, feats)
+    mean, std = np.array([sc.mean[f] for f in feats]), np.array([sc.std[f] or 1.0 for f in feats])
+    if spec == "kernel":
+        m = TR.fit_kernel(sc.apply(train), feats, seed=42)
+        return TR.KernelModel(feats, m.w / std[:, None], m.b - (mean / std) @ m.w, m.coef, m.intercept)
+    m = fit_linear(sc.apply(train), feats, family=spec[0], alpha=spec[1])
+    slopes = np.array(m.coefficients) / std
+    return LinearModel(feats, slopes.tolist(), float(m.intercept - slopes @ mean), m.family, m.alpha)
 
-        class _Scaled:
-            def transform(self, df, output="prediction"):
-                return df.withColumn(output, m.expr({c: sc.expr(c) for c in feats}))
 
-        return _Scaled(), {"scaler": sc.to_json(), "model": m.to_json()}
-    if spec == "kernel":
-        sc = fit_scaler(train, feats)
-        km = TR.fit_kernel(sc.apply(train), feats, seed=42)
+def _filled(df: DataFrame, fills: FillValues, feats: list[str]) -> DataFrame:
+    return fills.apply(df).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats})
+
+
+@dataclass
+class SegmentModel:
+    """The chosen model of a segment with the fill values of its training rows."""
 
-        class _Kernel:
-            def transform(self, df, output="prediction"):
-                return km.transform(sc.apply(df), output)
+    family: str
+    features: list[str]
+    fills: FillValues
+    model: object
+    metrics: dict
+    n_train: int
 
-        return _Kernel(), {"scaler": sc.to_json()}
-    return TR.fit_tree(spec, train, feats), {}
+    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
+        """Add the prediction; gaps are filled for it alone."""
+        filled = _filled(df.withColumn("_own", F.struct(*self.features)), self.fills, self.features)
+        scored = self.model.transform(filled, output)
+        return scored.withColumns({f: F.col("_own")[f] for f in self.features}).drop("_own")
 
 
 def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -310,14 +327,15 @@ def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return workout_features(w).withColumn("calories", nan_null("calories"))
 
 
-def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per substring category: seven families, 5-fold CV R² on the training
-    split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
-    The 42 fits of a segment (7 families x 5 folds and a refit) run concurrently;
-    a family whose fit fails is reported as failed, not dropped. The prepared rows
-    are stored once with their folds, so that no fit has to prepare them again."""
+def fit_segment_models(spark: SparkSession, base_dir: str, families: dict | None = None) -> tuple[list[tuple], dict[str, SegmentModel]]:
+    """(a result row per segment and family, the chosen model per segment).
+
+    The 42 fits of a segment (7 families x 5 folds and one on all training rows) run
+    concurrently; a family whose fit fails is reported as failed, not dropped. The prepared
+    rows are stored once with their folds, so that no fit has to prepare them again."""
     x = segment_rows(spark, base_dir)
-    rows = []
+    fams = families or segment_families()
+    rows, chosen = [], {}
     for seg in ("Distance", "Non-Distance"):
         s = with_holdout_split(x.filter(F.col("segment") == seg))
         n = s.count()
@@ -325,19 +343,15 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
             continue
         feats = segment_features(seg)
         fills = fit_fill_values(s.filter("split = 'train'"), numeric=[f for f in feats if f != "sex_encoded"], text=())
-        s = fills.apply(s).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats})
-        s = _stored_rows(s.select(*KEY, "split", *feats, "calories"))
+        s = _stored_rows(_filled(s, fills, feats).select(*KEY, "split", *feats, "calories"))
         test = s.filter("split = 'test'")
-        train = folded = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
-        fams = segment_families()
+        train = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
 
         def one(spec, f):
-            """R² on fold f (fitted on the other folds), or test metrics for f = None."""
+            """Model and R² on fold f (fitted on the other folds), or test metrics for f = None."""
             try:
-                if f is None:
-                    return _metrics(_fit_family(spec, train, feats)[0].transform(test))
-                m, _ = _fit_family(spec, folded.filter(F.col("fold") != f), feats)
-                return _metrics(m.transform(folded.filter(F.col("fold") == f)))
+                m = _fit_family(spec, train if f is None else train.filter(F.col("fold") != f), feats)
+                return m, _metrics(m.transform(test if f is None else train.filter(F.col("fold") == f)))
             except Exception as e:
                 return e
 
@@ -349,12 +363,65 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
             if any(isinstance(g, Exception) for g in got):
                 seg_rows.append([seg, fam, n, None, None, None, None, True])
                 continue
-            cv, r = [g["r2"] for g in got[:5]], got[5]
+            cv, r = [g[1]["r2"] for g in got[:5]], got[5][1]
             seg_rows.append([seg, fam, n, float(sum(cv) / len(cv)), r["r2"], r["mae"], r["rmse"], False])
         ok = [r for r in seg_rows if not r[7] and r[3] is not None]
         best = max(ok, key=lambda r: r[3]) if ok else None
-        for r in seg_rows:
-            rows.append(tuple(r) + (r is best,))
+        if best:
+            metrics = dict(zip(("cv_r2", "r2", "mae", "rmse"), best[3:7]))
+            chosen[seg] = SegmentModel(best[1], feats, fills, results[(best[1], None)][0], metrics, train.count())
+        rows += [tuple(r) + (r is best,) for r in seg_rows]
+    return rows, chosen
+
+
+# Segment of each routed category.
+SEGMENT_ROUTES = {"distance": "Distance", "non_distance": "Non-Distance"}
+
+
+def _write_manifest(spark: SparkSession, manifest: dict, folder: str) -> None:
+    rows = spark.createDataFrame([(json.dumps(manifest),)], "value string")
+    rows.coalesce(1).write.text(f"{folder}/manifest")
+
+
+def _read_manifest(spark: SparkSession, folder: str) -> dict:
+    return json.loads(spark.read.text(f"{folder}/manifest").first()["value"])
+
+
+def save_segment_models(spark: SparkSession, models: dict[str, SegmentModel], source: str) -> str:
+    """Store the models with a routing manifest in a new folder under the shared folder; returns it."""
+    folder = run_folder(spark, "segment-models")
+    segments = {
+        seg: {
+            "family": m.family,
+            "features": m.features,
+            "fill_values": m.fills.to_json(),
+            "metrics": m.metrics,
+            "n_train": m.n_train,
+            "model": EN.save_model(m.model, f"{folder}/{seg}"),
+        }
+        for seg, m in models.items()
+    }
+    manifest = {"name": "segment_models", "kind": "segmented", "source": source, "routes": SEGMENT_ROUTES, "segments": segments}
+    _write_manifest(spark, manifest, folder)
+    return folder
+
+
+def load_segment_models(spark: SparkSession, folder: str) -> dict[str, SegmentModel]:
+    return {
+        seg: SegmentModel(
+            e["family"], e["features"], FillValues.from_json(e["fill_values"]), EN.load_model(e["model"]), e["metrics"], e["n_train"]
+        )
+        for seg, e in _read_manifest(spark, folder)["segments"].items()
+    }
+
+
+def train_segment_models(spark: SparkSession, base_dir: str, families: dict | None = None) -> DataFrame:
+    """Per substring category: seven families, 5-fold CV R² on the training
+    split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
+    The chosen models are stored with a routing manifest (folder recorded in the
+    session setting ``ergolab.last_segment_models``)."""
+    rows, chosen = fit_segment_models(spark, base_dir, families)
+    spark.conf.set("ergolab.last_segment_models", save_segment_models(spark, chosen, base_dir))
     return spark.createDataFrame(
         rows,
         "segment string, family string, n_rows bigint, cv_r2 double, test_r2 double, test_mae double, test_rmse double, failed boolean, chosen boolean",
@@ -362,38 +429,37 @@ def train_segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def routed_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route every workout by fuzzy category (else distance) to its segment's
-    chosen model; one linear model per segment fitted on that segment's rows."""
-    x = segment_rows(spark, base_dir)
-    models = {}
-    for seg, route in (("Distance", "distance"), ("Non-Distance", "non_distance")):
-        s = with_holdout_split(x.filter(F.col("segment") == seg))
-        train = s.filter("split = 'train'")
-        feats = segment_features(seg)
-        fills = fit_fill_values(train, numeric=[f for f in feats if f != "sex_encoded"], text=())
-        t = fills.apply(train).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats})
-        m, _ = _fit_family(("linear", 0.0), t, feats)
-        te = fills.apply(s.filter("split = 'test'")).withColumns({f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats})
-        r2 = _metrics(m.transform(te))["r2"]
-        models[route] = (m, fills, feats, r2)
+    """Route every workout by fuzzy category (else distance) to the chosen model of
+    its segment. The models are those that this session last trained on the same
+    tables; without any they are trained first."""
+    folder = spark.conf.get("ergolab.last_segment_models", None)
+    if not folder or _read_manifest(spark, folder)["source"] != base_dir:
+        train_segment_models(spark, base_dir)
+        folder = spark.conf.get("ergolab.last_segment_models")
+    models = load_segment_models(spark, folder)
     w = workout_features(read_table(spark, base_dir, "workouts"))
     w = w.withColumn("category", routed_category("activity_type", "distance_m"))
     parts = []
-    for route, (m, fills, feats, r2) in models.items():
-        rows = fills.apply(w.filter(F.col("category") == route)).withColumns(
-            {f: F.coalesce(nan_null(f), F.lit(0.0)) for f in feats}
-        )
+    for route, seg in SEGMENT_ROUTES.items():
+        rows = w.filter(F.col("category") == route)
+        if seg not in models:
+            if rows.limit(1).count():
+                raise ValueError(f"no model for the {seg} segment")
+            continue
+        m = models[seg]
         parts.append(
             m.transform(rows).select(
                 *KEY,
                 "category",
-                F.lit("linear").alias("model_family"),
-                F.array(*[F.lit(f) for f in feats]).alias("features_used"),
-                F.lit(r2).cast("double").alias("model_r2"),
+                F.lit(m.family).alias("model_family"),
+                F.array(*[F.lit(f) for f in m.features]).alias("features_used"),
+                F.lit(m.metrics["r2"]).cast("double").alias("model_r2"),
                 "prediction",
             )
         )
-    return parts[0].unionByName(parts[1])
+    if not parts:
+        raise ValueError("no segment has a model")
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Model storage --------------------------------------------------------------------------------------

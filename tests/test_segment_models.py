@@ -1,3 +1,4 @@
+from ergolab.ml import trees
 from ergolab.plans import models
 
 
@@ -6,3 +7,17 @@ def test_segment_families_have_full_settings(spark):
     assert len(families) == 7
     assert families["random_forest"].getNumTrees() == 100
     assert families["gradient_boosting"].getMaxIter() == families["boosted_preset"].getMaxIter() == 100
+
+
+def test_workouts_are_scored_by_the_chosen_models(spark, data_dir):
+    families = {"random_forest": trees.forest(5, 4), "kernel": "kernel"}
+    chosen = {r["segment"]: r for r in models.train_segment_models(spark, data_dir, families).where("chosen").collect()}
+    scored = models.routed_score(spark, data_dir)
+    used = {r["category"]: r for r in scored.select("category", "model_family", "features_used", "model_r2").distinct().collect()}
+    assert set(used) == {"distance", "non_distance"}
+    for route, r in used.items():
+        segment = models.SEGMENT_ROUTES[route]
+        assert (r["model_family"], r["model_r2"]) == (chosen[segment]["family"], chosen[segment]["test_r2"])
+        assert r["features_used"] == models.segment_features(segment)
+    assert scored.count() == spark.read.parquet(f"{data_dir}/workouts.parquet").count()
+    assert scored.where("prediction IS NULL").count() == 0
