@@ -465,12 +465,17 @@ def routed_score(spark: SparkSession, base_dir: str) -> DataFrame:
 # Model storage --------------------------------------------------------------------------------------
 
 
-def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the fitted calorie pipeline with its manifest, reload it in a new
-    session and compare predictions on the test rows."""
+def _reloaded(before, after, test: DataFrame, kind: str) -> DataFrame:
+    scored = after.transform(before.transform(test, "prediction_before"), "prediction_after")
+    return scored.select(F.lit(kind).alias("kind"), "workout_id", "prediction_before", "prediction_after")
+
+
+def _plain_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     s = split_workouts(spark, base_dir)
     p = fit_calorie_pipeline(s.filter("split = 'train'"))
     test = s.filter("split = 'test'")
+    r = _metrics(test.withColumn("calories", nan_null("calories")).withColumn("prediction", p.prediction_expr()))
+    p.metrics = {"r2": r["r2"], "mae": r["mae"], "rmse": r["rmse"]}
     path = run_folder(spark, "model-store") + "/calorie_pipeline"
     p.save(spark, path)
     q = CaloriePipeline.load(spark.newSession(), path)
@@ -480,3 +485,38 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         p.prediction_expr().alias("prediction_before"),
         q.prediction_expr().alias("prediction_after"),
     )
+
+
+def _ensemble_roundtrip(spark: SparkSession, base_dir: str, fit_blend) -> DataFrame:
+    x, feats = ensemble_rows(spark, base_dir)
+    train, test = with_fit_parts(x.filter("split = 'train'")), x.filter("split = 'test'")
+    blend = fit_blend(train, feats)
+    r = _metrics(blend.transform(test))
+    folder = run_folder(spark, "model-store")
+    manifest = {
+        "name": "weighted_blend",
+        "kind": "ensemble",
+        "features": feats,
+        "fill_values": {},  # complete cases only
+        "metrics": {"r2": r["r2"], "mae": r["mae"], "rmse": r["rmse"]},
+        "n_train": train.count(),
+        "model": EN.save_model(blend, f"{folder}/members"),
+    }
+    _write_manifest(spark, manifest, folder)
+    return _reloaded(blend, EN.load_model(_read_manifest(spark.newSession(), folder)["model"]), test, "ensemble")
+
+
+def _segmented_roundtrip(spark: SparkSession, base_dir: str, families: dict | None) -> DataFrame:
+    _, before = fit_segment_models(spark, base_dir, families)
+    after = load_segment_models(spark.newSession(), save_segment_models(spark, before, base_dir))
+    x = segment_rows(spark, base_dir)
+    tests = {seg: with_holdout_split(x.filter(F.col("segment") == seg)).filter("split = 'test'") for seg in before}
+    return reduce(DataFrame.unionByName, [_reloaded(before[seg], after[seg], test, "segmented") for seg, test in tests.items()])
+
+
+def model_roundtrip(spark: SparkSession, base_dir: str, fit_blend=fit_weighted_blend, families: dict | None = None) -> DataFrame:
+    """Save the calorie pipeline, the weighted blend and the segment models with their
+    manifests, reload each in a new session and compare predictions on its test rows."""
+    plain = _plain_roundtrip(spark, base_dir)
+    ensemble = _ensemble_roundtrip(spark, base_dir, fit_blend)
+    return plain.unionByName(ensemble).unionByName(_segmented_roundtrip(spark, base_dir, families))

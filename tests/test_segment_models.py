@@ -1,4 +1,6 @@
-from ergolab.ml import trees
+from pyspark.sql import functions as F
+
+from ergolab.ml import ensembles, trees
 from ergolab.plans import models
 
 
@@ -21,3 +23,16 @@ def test_workouts_are_scored_by_the_chosen_models(spark, data_dir):
         assert r["features_used"] == models.segment_features(segment)
     assert scored.count() == spark.read.parquet(f"{data_dir}/workouts.parquet").count()
     assert scored.where("prediction IS NULL").count() == 0
+
+
+def test_each_kind_of_model_predicts_the_same_after_reload(spark, data_dir):
+    members = {"small": trees.forest(3, 3), "large": trees.forest(5, 5)}
+    rows = models.model_roundtrip(
+        spark,
+        data_dir,
+        fit_blend=lambda train, feats: ensembles.fit_blend(train, feats, members, validation=train),
+        families={"ridge": ("ridge", 1.0), "kernel": "kernel"},
+    ).persist()
+    assert {r["kind"] for r in rows.select("kind").distinct().collect()} == {"plain", "ensemble", "segmented"}
+    same = F.abs(F.col("prediction_before") - F.col("prediction_after")) <= 1e-9 * F.abs("prediction_before")
+    assert rows.where(~F.coalesce(same, F.lit(False))).count() == 0
