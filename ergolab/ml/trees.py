@@ -1,24 +1,18 @@
-"""Tree learners (MLlib forests and boosters), a random-feature kernel
-regressor, and small helpers to fit and score them on filled features.
-
-Boosting note: MLlib fits each later tree to twice the residual under squared
-loss, so a learning rate r is passed as ``stepSize = r / 2``.
-"""
+"""Settings of forests and boosters, and a random-feature kernel regressor."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from threading import BoundedSemaphore
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ergolab.ml.histogram_trees import TreeModel, TreeSpec, fit_trees
+
 # (trees, depth, minimum rows per leaf, row share, features per split)
 FOREST_PRESETS = {
     "default": (100, 10, 1, 1.0, "all"),
@@ -27,79 +21,46 @@ FOREST_PRESETS = {
     "over_200k": (30, 6, 100, 0.6, "sqrt"),
 }
 
-# (rounds, depth, learning rate)
+# (rounds, depth, learning rate, leaves); 31 leaves are at most 30 levels deep
 BOOST_PRESETS = {
-    "plain": (100, 3, 0.1),
-    "xgboost_like": (100, 6, 0.3),
-    "lightgbm_like": (100, 5, 0.1),
+    "plain": (100, 3, 0.1, None),
+    "xgboost_like": (100, 6, 0.3, None),
+    "lightgbm_like": (100, 30, 0.1, 31),
 }
 
 
-def assemble(df: DataFrame, features: Sequence[str], output: str = "features") -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol=output, handleInvalid="keep").transform(df)
-
-
-def forest(trees: int, depth: int, min_leaf: int = 1, row_share: float = 1.0, per_split: str = "all", seed: int = 42, label: str = "calories"):
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=min_leaf,
-        subsamplingRate=row_share,
-        featureSubsetStrategy=per_split,
-        seed=seed,
-        labelCol=label,
-        featuresCol="features",
-    )
+def forest(
+    trees: int,
+    depth: int | None,
+    min_leaf: int = 1,
+    row_share: float = 1.0,
+    per_split: str = "all",
+    seed: int = 42,
+    label: str = "calories",
+    min_split: int = 2,
+) -> TreeSpec:
+    """A forest; ``per_split`` is "all" or "sqrt" of the features."""
+    share = 1.0 if per_split == "all" else per_split
+    return TreeSpec(trees, depth, None, None, min_leaf, min_split, row_share, share, seed, label)
 
 
 def booster(
     rounds: int,
-    depth: int,
+    depth: int | None,
     rate: float,
     row_share: float = 1.0,
     seed: int = 42,
     label: str = "calories",
-    max_bins: int = 32,
     col_share: float = 1.0,
-):
-    """Squared-loss boosting; ``col_share`` below 1 draws that share of the
-    features for every split."""
-    return GBTRegressor(
-        featureSubsetStrategy="all" if col_share >= 1.0 else str(float(col_share)),
-        maxIter=rounds,
-        maxDepth=depth,
-        stepSize=rate / 2.0,
-        subsamplingRate=row_share,
-        seed=seed,
-        labelCol=label,
-        featuresCol="features",
-        maxBins=max_bins,
-    )
-
-
-@dataclass
-class FittedTree:
-    """A fitted MLlib tree model over named feature columns."""
-
-    model: object
-    features: list[str]
-
-    def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
-        x = assemble(df, self.features, "_fv")
-        m = self.model.copy()
-        m.setFeaturesCol("_fv").setPredictionCol(output)
-        return m.transform(x).drop("_fv")
-
-
-#: Fits that run at a time, however many threads ask for one.
-_FITS = BoundedSemaphore(8)
+    leaves: int | None = None,
+) -> TreeSpec:
+    """Squared-loss boosting; ``col_share`` below 1 draws that share of the features for
+    every split, and ``leaves`` limits the leaves of a tree."""
+    return TreeSpec(rounds, depth, rate, leaves, row_share=row_share, feature_share=col_share, seed=seed, label=label)
 
 
-def fit_tree(estimator, train: DataFrame, features: Sequence[str]) -> FittedTree:
-    """Fit a copy of the estimator, so one estimator can be fitted from several threads."""
-    x = assemble(train, features)
-    with _FITS:
-        return FittedTree(estimator.copy().fit(x), list(features))
+def fit_tree(spec: TreeSpec, train: DataFrame, features: Sequence[str]) -> TreeModel:
+    return fit_trees(train, features, [(spec, None)])[0]
 
 
 # Random-feature kernel regression --------------------------------------------------------------

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import formula_estimate_of, nan_null
+from ergolab.ml import selection as SEL
+from ergolab.ml.histogram_trees import fit_trees
 from ergolab.ml.linear import LASSO_ALPHAS, RIDGE_ALPHAS, fit_linear, gram_stats
 from ergolab.ml.parallel import run_all
 from ergolab.ml.pipeline import fit_calorie_pipeline, fit_fold_pipelines
@@ -265,47 +267,18 @@ def model_error_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.error_by_band(test)
 
 
-# Grids: full grids of the tuning procedure, and a named compact grid for
-# quick runs. Linear families are cheap at any size: per fold, the fill
-# values, scaler and Gram sums do not depend on the penalty, so every penalty
-# of a fold is solved from one pass and scored in one pass.
-FULL_GRIDS = {
-    "ridge": [{"alpha": a} for a in RIDGE_ALPHAS],
-    "lasso": [{"alpha": a} for a in LASSO_ALPHAS],
-    "random_forest": [
-        {"trees": t, "depth": d, "min_split": s, "min_leaf": l}
-        for t in (100, 200, 300)
-        for d in (10, 15, 20, None)
-        for s in (2, 5, 10)
-        for l in (1, 2, 4)
-    ],
-    "gradient_boosting": [
-        {"rounds": r, "rate": lr, "row_share": rs, "depth": d}
-        for r in (100, 200, 300)
-        for lr in (0.01, 0.05, 0.1)
-        for rs in (0.8, 0.9, 1.0)
-        for d in (3, 5, 7)
-    ],
+# Grids per family; linear families are cheap at any size, since the fill values, scaler and
+# Gram sums of a fold do not depend on the penalty.
+GRID_FAMILIES = {
+    "ridge": "ridge",
+    "lasso": "lasso",
+    "random_forest": "random_forest",
+    "gradient_boosting": "gradient_boosting",
+    "xgboost_like": "xgboost_preset",
+    "lightgbm_like": "lightgbm_preset",
 }
-COMPACT_GRIDS = {
-    "ridge": FULL_GRIDS["ridge"],
-    "lasso": FULL_GRIDS["lasso"],
-    "random_forest": [{"trees": 20, "depth": 5, "min_split": 2, "min_leaf": 1}, {"trees": 20, "depth": 8, "min_split": 2, "min_leaf": 1}],
-    "gradient_boosting": [{"rounds": 20, "rate": 0.1, "row_share": 1.0, "depth": 3}],
-}
-
-
-def params_text(p: dict) -> str:
-    return ",".join(f"{k}={p[k]}" for k in sorted(p))
-
-
-def _tree_estimator(family: str, p: dict):
-    from ergolab.ml import trees as TR
-
-    if family == "random_forest":
-        depth = p["depth"] if p["depth"] is not None else 30
-        return TR.forest(p["trees"], depth, max(p["min_leaf"], 1))
-    return TR.booster(p["rounds"], p["depth"], p["rate"], row_share=p["row_share"])
+FULL_GRIDS = {name: SEL.FULL_GRIDS[family] for name, family in GRID_FAMILIES.items()}
+COMPACT_GRIDS = {name: SEL.COMPACT_GRIDS[family] for name, family in GRID_FAMILIES.items()}
 
 
 def grid_search_table(train: DataFrame, grids: dict, k: int = 5, parallelism: int = 8) -> list[tuple]:
@@ -314,10 +287,8 @@ def grid_search_table(train: DataFrame, grids: dict, k: int = 5, parallelism: in
 
     The fills, scalers and Gram sums of all k training sets come from grouped
     passes; every penalty of every fold is solved from them and all linear
-    candidates score all folds in one grouped aggregate. Tree candidates are
-    fitted concurrently across folds and combinations, and each fold is scored
-    by its trees in one aggregate."""
-    from ergolab.ml import trees as TR
+    candidates score all folds in one grouped aggregate. All tree candidates of a
+    fold are fitted together, and the fold is scored by them in one aggregate."""
     from ergolab.ml.pipeline import CaloriePipeline, fold_pipeline_stats
 
     folded = with_folds(train, k).persist()
@@ -338,36 +309,27 @@ def grid_search_table(train: DataFrame, grids: dict, k: int = 5, parallelism: in
             agg = folded.groupBy("fold").agg(*[F.avg(F.abs(y - e)).alias(f"m{i}") for i, e in enumerate(preds)])
             for r in agg.collect():
                 for i, (fam, p) in enumerate(linear):
-                    maes.setdefault((fam, params_text(p)), {})[r["fold"]] = r[f"m{i}"]
-        trees = [(fam, p) for fam in ("random_forest", "gradient_boosting") for p in grids.get(fam, [])]
+                    maes.setdefault((fam, SEL.params_text(p)), {})[r["fold"]] = r[f"m{i}"]
+        trees = [(fam, p) for fam, combos in grids.items() if fam not in ("ridge", "lasso") for p in combos]
+
+        def tree_errors(f: int) -> list[float]:
+            """Mean absolute error on fold f of every tree candidate fitted on the other folds."""
+            rows = add_sex_encoded(fills[f].apply(folded))
+            specs = [(SEL.tree_spec(GRID_FAMILIES[fam], p), None) for fam, p in trees]
+            held = rows.filter(F.col("fold") == f)
+            for i, model in enumerate(fit_trees(rows.filter(F.col("fold") != f), SCALED_FEATURES, specs)):
+                held = model.transform(held, f"_t{i}")
+            return list(held.agg(*[F.avg(F.abs(y - F.col(f"_t{i}"))) for i in range(len(trees))]).first())
+
         if trees:
-            raw = [add_sex_encoded(fills[f].apply(folded)) for f in range(k)]
-            jobs = [(f, fam, p) for f in range(k) for fam, p in trees]
-            fitted = run_all(
-                [
-                    lambda f=f, fam=fam, p=p: TR.fit_tree(_tree_estimator(fam, p), raw[f].filter(F.col("fold") != f), SCALED_FEATURES)
-                    for f, fam, p in jobs
-                ],
-                parallelism,
-            )
-
-            def score(f):
-                h = raw[f].filter(F.col("fold") == f)
-                mine = [i for i, (jf, _, _) in enumerate(jobs) if jf == f]
-                for i in mine:
-                    h = fitted[i].transform(h, f"_t{i}")
-                r = h.agg(*[F.avg(F.abs(y - F.col(f"_t{i}"))).alias(f"_t{i}") for i in mine]).first()
-                return {i: r[f"_t{i}"] for i in mine}
-
-            for res in run_all([lambda f=f: score(f) for f in range(k)], parallelism):
-                for i, v in res.items():
-                    f, fam, p = jobs[i]
-                    maes.setdefault((fam, params_text(p)), {})[f] = v
+            for f, errors in enumerate(run_all([lambda f=f: tree_errors(f) for f in range(k)], parallelism)):
+                for (fam, p), error in zip(trees, errors):
+                    maes.setdefault((fam, SEL.params_text(p)), {})[f] = error
     finally:
         folded.unpersist()
     rows = []
     for fam, combos in grids.items():
-        scores = [(params_text(p), float(np.mean(list(maes[(fam, params_text(p))].values())))) for p in combos]
+        scores = [(SEL.params_text(p), float(np.mean(list(maes[(fam, SEL.params_text(p))].values())))) for p in combos]
         best = min(range(len(scores)), key=lambda i: (scores[i][1], i))
         rows += [(fam, t, v, i == best) for i, (t, v) in enumerate(scores)]
     return rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,8 @@ from ergolab.operators.sampling import hash_rank, split_column, with_folds, with
 from ergolab.plans.learning import KEY, split_workouts, standardized
 from ergolab.session import cut_lineage, read_table, run_folder
 
+log = logging.getLogger(__name__)
+
 
 def _metrics(df: DataFrame, pred: str = "prediction", label: str = "calories"):
     return E.regression_metrics(df.select(F.col(label).alias("actual"), F.col(pred).alias("predicted"))).first()
@@ -37,38 +40,33 @@ def filled_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     return add_sex_encoded(fills.apply(s)).withColumn("calories", nan_null("calories"))
 
 
-def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout accuracy of the forest presets; the presets are fitted concurrently."""
+def _preset_metrics(spark: SparkSession, base_dir: str, specs: list[TR.TreeSpec]) -> list[tuple]:
+    """Holdout R², MAE and RMSE of each setting; all are fitted together."""
     x = filled_splits(spark, base_dir).persist()
-    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
+    fitted = TR.fit_trees(x.filter("split = 'train'"), SCALED_FEATURES, [(spec, None) for spec in specs])
+    test = x.filter("split = 'test'")
+    found = run_all([lambda m=m: _metrics(m.transform(test)) for m in fitted])
+    x.unpersist()
+    return [(r["r2"], r["mae"], r["rmse"]) for r in found]
 
-    def one(name, trees, depth, leaf, share, per):
-        m = TR.fit_tree(TR.forest(trees, depth, leaf, share, per), train, SCALED_FEATURES)
-        r = _metrics(m.transform(test))
-        return (name, trees, depth, leaf, float(share), r["r2"], r["mae"], r["rmse"])
 
-    rows = run_all([lambda n=n, p=p: one(n, *p) for n, p in TR.FOREST_PRESETS.items()])
-    x.unpersist()
+def forest_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout accuracy of the forest presets."""
+    presets = [(name, trees, depth, leaf, float(share)) for name, (trees, depth, leaf, share, _) in TR.FOREST_PRESETS.items()]
+    found = _preset_metrics(spark, base_dir, [TR.forest(*p) for p in TR.FOREST_PRESETS.values()])
     return spark.createDataFrame(
-        rows,
+        [p + r for p, r in zip(presets, found)],
         "preset string, n_trees int, max_depth int, min_leaf int, row_share double, test_r2 double, test_mae double, test_rmse double",
     )
 
 
 def boosted_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Holdout accuracy of the booster presets; the presets are fitted concurrently."""
-    x = filled_splits(spark, base_dir).persist()
-    train, test = x.filter("split = 'train'"), x.filter("split = 'test'")
-
-    def one(name, rounds, depth, rate):
-        m = TR.fit_tree(TR.booster(rounds, depth, rate), train, SCALED_FEATURES)
-        r = _metrics(m.transform(test))
-        return (name, rounds, depth, float(rate), r["r2"], r["mae"], r["rmse"])
-
-    rows = run_all([lambda n=n, p=p: one(n, *p) for n, p in TR.BOOST_PRESETS.items()])
-    x.unpersist()
+    """Holdout accuracy of the booster presets."""
+    presets = [(name, rounds, depth, float(rate)) for name, (rounds, depth, rate, _) in TR.BOOST_PRESETS.items()]
+    specs = [TR.booster(rounds, depth, rate, leaves=leaves) for rounds, depth, rate, leaves in TR.BOOST_PRESETS.values()]
     return spark.createDataFrame(
-        rows, "preset string, rounds int, max_depth int, learning_rate double, test_r2 double, test_mae double, test_rmse double"
+        [p + r for p, r in zip(presets, _preset_metrics(spark, base_dir, specs))],
+        "preset string, rounds int, max_depth int, learning_rate double, test_r2 double, test_mae double, test_rmse double",
     )
 
 
@@ -78,7 +76,7 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     train = x.filter("split = 'train'")
     trees, depth, leaf, share, per = TR.FOREST_PRESETS["default"]
     fm = TR.fit_tree(TR.forest(trees, depth, leaf, share, per), train, SCALED_FEATURES)
-    imp = fm.model.featureImportances.toArray()
+    imp = fm.importances()
     rows = [("random_forest", f, float(v)) for f, v in zip(SCALED_FEATURES, imp)]
     z, _, _ = standardized(spark, base_dir)
     lm = fit_linear(z.filter("split = 'train'"), SCALED_FEATURES)
@@ -108,8 +106,7 @@ ROWS_PER_TASK = 50_000
 def ensemble_rows(spark: SparkSession, base_dir: str):
     """(rows with split and segment, varying features): complete cases over the
     derived features that vary, so no gap is ever filled. The rows are stored
-    once, in as many parts as their number calls for, since boosting passes over
-    them thousands of times."""
+    once, in as many parts as their number calls for, since many fits read them."""
     x = workout_features(read_table(spark, base_dir, "workouts")).withColumn("calories", nan_null("calories"))
     keep = {r["feature"] for r in constant_features(x).collect() if r["keep_ensemble"]}
     feats = [c for c in CONSTANT_CANDIDATES if c in keep]
@@ -272,12 +269,12 @@ def segment_features(segment: str) -> list[str]:
 
 
 def segment_families(label: str = "calories") -> dict:
-    """The seven candidate families per segment; the forest grows to the deepest level that MLlib allows."""
+    """The seven candidate families per segment."""
     return {
         "linear": ("linear", 0.0),
         "ridge": ("ridge", 1.0),
         "lasso": ("lasso", 1.0),
-        "random_forest": TR.forest(100, 30, label=label),
+        "random_forest": TR.forest(100, None, label=label),
         "gradient_boosting": TR.booster(100, 3, 0.1, label=label),
         "boosted_preset": TR.booster(100, 5, 0.1, label=label),
         "kernel": "kernel",
@@ -285,10 +282,8 @@ def segment_families(label: str = "calories") -> dict:
 
 
 def _fit_family(spec, train: DataFrame, feats: list[str]):
-    """Fit one family on prepared (filled) rows. Linear and kernel models learn from scaled
-    features; the scaling is then worked into their weights, so every model takes features as they are."""
-    if not isinstance(spec, tuple) and spec != "kernel":
-        return TR.fit_tree(spec, train, feats)
+    """Fit a linear or kernel family on prepared (filled) rows. It learns from scaled features; the
+    scaling is then worked into its weights, so every model takes features as they are."""
     sc = fit_scaler(train, feats)
     mean, std = np.array([sc.mean[f] for f in feats]), np.array([sc.std[f] or 1.0 for f in feats])
     if spec == "kernel":
@@ -330,9 +325,9 @@ def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_segment_models(spark: SparkSession, base_dir: str, families: dict | None = None) -> tuple[list[tuple], dict[str, SegmentModel]]:
     """(a result row per segment and family, the chosen model per segment).
 
-    The 42 fits of a segment (7 families x 5 folds and one on all training rows) run
-    concurrently; a family whose fit fails is reported as failed, not dropped. The prepared
-    rows are stored once with their folds, so that no fit has to prepare them again."""
+    A segment needs 42 fits: 7 families x 5 folds and one on all training rows. Those of the
+    trees share one pass over the rows, the others run concurrently. A family that cannot be
+    solved is reported as failed, not dropped. The prepared rows are stored once with their folds."""
     x = segment_rows(spark, base_dir)
     fams = families or segment_families()
     rows, chosen = [], {}
@@ -347,16 +342,21 @@ def fit_segment_models(spark: SparkSession, base_dir: str, families: dict | None
         test = s.filter("split = 'test'")
         train = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
 
-        def one(spec, f):
+        tasks = [(fam, f) for fam in fams for f in (0, 1, 2, 3, 4, None)]
+        grown = [(fam, f) for fam, f in tasks if isinstance(fams[fam], TR.TreeSpec)]
+        fits = [(fams[fam], None if f is None else F.col("fold") != f) for fam, f in grown]
+        trees = dict(zip(grown, TR.fit_trees(train, feats, fits))) if fits else {}
+
+        def one(fam, f):
             """Model and R² on fold f (fitted on the other folds), or test metrics for f = None."""
             try:
-                m = _fit_family(spec, train if f is None else train.filter(F.col("fold") != f), feats)
-                return m, _metrics(m.transform(test if f is None else train.filter(F.col("fold") == f)))
-            except Exception as e:
+                m = trees.get((fam, f)) or _fit_family(fams[fam], train if f is None else train.filter(F.col("fold") != f), feats)
+            except (ArithmeticError, ValueError) as e:  # a linear system without a solution is one
+                log.warning("%s of segment %s failed: %s", fam, seg, e)
                 return e
+            return m, _metrics(m.transform(test if f is None else train.filter(F.col("fold") == f)))
 
-        tasks = [(fam, f) for fam in fams for f in (0, 1, 2, 3, 4, None)]
-        results = dict(zip(tasks, run_all([lambda fam=fam, f=f: one(fams[fam], f) for fam, f in tasks], 8)))
+        results = dict(zip(tasks, run_all([lambda fam=fam, f=f: one(fam, f) for fam, f in tasks], 8)))
         seg_rows = []
         for fam in fams:
             got = [results[(fam, f)] for f in (0, 1, 2, 3, 4, None)]
@@ -428,12 +428,10 @@ def train_segment_models(spark: SparkSession, base_dir: str, families: dict | No
     )
 
 
-def routed_score(spark: SparkSession, base_dir: str) -> DataFrame:
+def routed_score(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Route every workout by fuzzy category (else distance) to the chosen model of
-    its segment. The models are those that this session last trained on the same
-    tables; without any they are trained first."""
-    folder = spark.conf.get("ergolab.last_segment_models", None)
-    if not folder or _read_manifest(spark, folder)["source"] != base_dir:
+    its segment. ``folder`` holds stored segment models; without it they are trained first."""
+    if folder is None:
         train_segment_models(spark, base_dir)
         folder = spark.conf.get("ergolab.last_segment_models")
     models = load_segment_models(spark, folder)

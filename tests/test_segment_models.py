@@ -1,35 +1,43 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from ergolab.ml import ensembles, trees
 from ergolab.plans import models
 
 
+@pytest.fixture
+def tables(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
 def test_segment_families_have_full_settings(spark):
     families = models.segment_families()
     assert len(families) == 7
-    assert families["random_forest"].getNumTrees() == 100
-    assert families["gradient_boosting"].getMaxIter() == families["boosted_preset"].getMaxIter() == 100
+    assert (families["random_forest"].trees, families["random_forest"].depth) == (100, None)
+    assert families["gradient_boosting"].trees == families["boosted_preset"].trees == 100
 
 
-def test_workouts_are_scored_by_the_chosen_models(spark, data_dir):
+def test_workouts_are_scored_by_the_chosen_models(spark, tables):
     families = {"random_forest": trees.forest(5, 4), "kernel": "kernel"}
-    chosen = {r["segment"]: r for r in models.train_segment_models(spark, data_dir, families).where("chosen").collect()}
-    scored = models.routed_score(spark, data_dir)
+    chosen = {r["segment"]: r for r in models.train_segment_models(spark, tables, families).where("chosen").collect()}
+    scored = models.routed_score(spark, tables, spark.conf.get("ergolab.last_segment_models"))
     used = {r["category"]: r for r in scored.select("category", "model_family", "features_used", "model_r2").distinct().collect()}
     assert set(used) == {"distance", "non_distance"}
     for route, r in used.items():
         segment = models.SEGMENT_ROUTES[route]
         assert (r["model_family"], r["model_r2"]) == (chosen[segment]["family"], chosen[segment]["test_r2"])
         assert r["features_used"] == models.segment_features(segment)
-    assert scored.count() == spark.read.parquet(f"{data_dir}/workouts.parquet").count()
+    assert scored.count() == spark.read.parquet(f"{tables}/workouts.parquet").count()
     assert scored.where("prediction IS NULL").count() == 0
 
 
-def test_each_kind_of_model_predicts_the_same_after_reload(spark, data_dir):
+def test_each_kind_of_model_predicts_the_same_after_reload(spark, tables):
     members = {"small": trees.forest(3, 3), "large": trees.forest(5, 5)}
     rows = models.model_roundtrip(
         spark,
-        data_dir,
+        tables,
         fit_blend=lambda train, feats: ensembles.fit_blend(train, feats, members, validation=train),
         families={"ridge": ("ridge", 1.0), "kernel": "kernel"},
     ).persist()
