@@ -116,9 +116,9 @@ class GrowingTree(Tree):
         return self.open[:PASS_NODES]
 
     def take(self, sums: np.ndarray) -> None:
-        """Take the sums (asked node, feature, bin, weight or target); once a level is complete, split it."""
+        """Take the sums (weight or target, asked node, feature, bin); once a level is complete, split it."""
         if not self.weight[0]:
-            self.weight[0], total = sums[0, 0].sum(0)
+            self.weight[0], total = sums[:, 0, 0].sum(1)
             self.value[0] = total / self.weight[0] if self.weight[0] else 0.0
         self._find_splits(self.asked(), sums)
         self.open = self.open[PASS_NODES:]
@@ -134,21 +134,28 @@ class GrowingTree(Tree):
             self.left[np.setdiff1d(np.flatnonzero(self.left >= 0), picked)] = -1
 
     def _find_splits(self, nodes: np.ndarray, sums: np.ndarray) -> None:
-        n, features, bins, _ = sums.shape
-        whole = self.weight[nodes], self.weight[nodes] * self.value[nodes]
-        whole_weight, whole_sum = (v[:, None, None] for v in whole)
-        weight, total = sums[..., 0].cumsum(2), sums[..., 1].cumsum(2)
+        _, n, features, bins = sums.shape
+        whole_weight = self.weight[nodes][:, None, None]
+        whole_sum = whole_weight * self.value[nodes][:, None, None]
+        weight, total = sums.cumsum(3)
         rest = whole_weight - weight
         fits = (weight >= self.spec.min_leaf) & (rest >= self.spec.min_leaf)
         drawn = self.spec.drawn_features(features)
         if drawn < features:
             order = np.random.RandomState([self.spec.seed, self.number, int(nodes[0])]).random_sample((n, features)).argsort(1)
             fits &= (order.argsort(1) < drawn)[:, :, None]
-        before = whole_sum**2 / np.maximum(whole_weight, 1)
-        after = total**2 / np.maximum(weight, 1e-9) + (whole_sum - total) ** 2 / np.maximum(rest, 1e-9)
-        gain = np.where(fits & (after - before > 1e-10 * after), after - before, 0.0).reshape(n, -1)
+        other = whole_sum - total
+        gain = total * total
+        gain /= np.maximum(weight, 1e-9)
+        other *= other
+        other /= np.maximum(rest, 1e-9, out=rest)
+        gain += other
+        gain[~fits] = 0
+        gain = gain.reshape(n, -1)
         best, rows = gain.argmax(1), np.arange(n)
-        self.gain[nodes] = gain[rows, best]
+        before = (whole_sum**2 / np.maximum(whole_weight, 1)).ravel()
+        gained = gain[rows, best] - before
+        self.gain[nodes] = np.where(gained > 1e-10 * before, gained, 0.0)
         self.feature[nodes], self.cut[nodes] = best // bins, best % bins
         left = weight.reshape(n, -1)[rows, best]
         self.part[nodes] = np.column_stack([left, total.reshape(n, -1)[rows, best] / np.maximum(left, 1e-9)])
@@ -249,7 +256,7 @@ class Block:
             weights = np.repeat(weight[rows], features), np.repeat(weight[rows] * target[rows], features)
             size = len(tree.asked()) * features * BINS
             both = [np.bincount(cells, w, size).reshape(-1, features, BINS) for w in weights]
-            out.append(np.stack(both, axis=-1))
+            out.append(np.stack(both).astype(float, copy=False))
         return out
 
     def packed(self) -> bytes:

@@ -101,8 +101,8 @@ def fit_kernel(
     alpha: float = 1.0,
     seed: int = 42,
 ) -> KernelModel:
-    """The Gram matrix of the random features is summed per partition with
-    NumPy (Arrow batches) and reduced by a grouped sum on the executors; the
+    """The Gram matrix of the random features is summed per partition with NumPy
+    (Arrow batches), and the sums are added up on the executors; the
     driver solves one (D+1) x (D+1) system."""
     feats = list(features)
     p = len(feats)
@@ -114,30 +114,16 @@ def fit_kernel(
     scale = np.sqrt(2.0 / n_components)
 
     def partial(batches):
-        acc = np.zeros((d, d))
-        acc_y = np.zeros(d)
-        syy = 0.0
+        sums = np.zeros((d, d + 1))
         for pdf in batches:
             x = pdf[feats].to_numpy(dtype=float)
-            y = pdf[label].to_numpy(dtype=float)
             z = np.hstack([scale * np.cos(x @ w + b), np.ones((len(x), 1))])
-            acc += z.T @ z
-            acc_y += z.T @ y
-            syy += float(y @ y)
-        vals = np.concatenate([acc.ravel(), acc_y, [syy]])
-        yield pd.DataFrame({"pos": np.arange(len(vals), dtype=np.int64), "v": vals})
-
-    sums = (
-        train.select(*feats, label)
-        .mapInPandas(partial, "pos long, v double")
-        .groupBy("pos")
-        .agg(F.sum("v").alias("v"))
-        .orderBy("pos")
-        .toPandas()["v"]
-        .to_numpy()
-    )
-    zz = sums[: d * d].reshape(d, d)
-    zy = sums[d * d : d * d + d]
+            sums += z.T @ np.column_stack([z, pdf[label].to_numpy(dtype=float)])
+        yield pd.DataFrame({"sums": [sums.tobytes()]})
+
+    parts = train.select(*feats, label).mapInPandas(partial, "sums binary").rdd
+    sums = parts.map(lambda r: np.frombuffer(r["sums"])).treeReduce(np.add).reshape(d, d + 1)
+    zz, zy = sums[:, :d], sums[:, d]
     pen = alpha * np.eye(d)
     pen[-1, -1] = 0.0
     sol = np.linalg.solve(zz + pen, zy)

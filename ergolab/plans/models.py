@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ergolab.functions.exprs import nan_null, routed_category, seeded_hash, substring_category
 from ergolab.ml import ensembles as EN
 from ergolab.ml import trees as TR
-from ergolab.ml.linear import LinearModel, fit_linear
+from ergolab.ml.linear import LinearModel, fit_linear, gram_stats
 from ergolab.ml.parallel import run_all
 from ergolab.ml.pipeline import CaloriePipeline, fit_calorie_pipeline
+from ergolab.ml.selection import score_candidates
 from ergolab.ml.prep import SCALED_FEATURES, FillValues, add_sex_encoded, fit_fill_values, fit_scaler
 from ergolab.operators import cleaning as C
 from ergolab.operators import evaluation as E
@@ -281,17 +282,27 @@ def segment_families(label: str = "calories") -> dict:
     }
 
 
-def _fit_family(spec, train: DataFrame, feats: list[str]):
-    """Fit a linear or kernel family on prepared (filled) rows. It learns from scaled features; the
-    scaling is then worked into its weights, so every model takes features as they are."""
+def _fit_scaled(families: dict, train: DataFrame, feats: list[str]) -> dict:
+    """Fit the linear and kernel families among ``families`` on prepared (filled) rows. They learn from
+    scaled features, the linear ones all from the same sums; the scaling is then worked into
+    the weights, so every model takes features as they are. A family without a solution is left out."""
     sc = fit_scaler(train, feats)
+    scaled = sc.apply(train)
     mean, std = np.array([sc.mean[f] for f in feats]), np.array([sc.std[f] or 1.0 for f in feats])
-    if spec == "kernel":
-        m = TR.fit_kernel(sc.apply(train), feats, seed=42)
-        return TR.KernelModel(feats, m.w / std[:, None], m.b - (mean / std) @ m.w, m.coef, m.intercept)
-    m = fit_linear(sc.apply(train), feats, family=spec[0], alpha=spec[1])
-    slopes = np.array(m.coefficients) / std
-    return LinearModel(feats, slopes.tolist(), float(m.intercept - slopes @ mean), m.family, m.alpha)
+    linear, out = [n for n, spec in families.items() if isinstance(spec, tuple)], {}
+    stats = gram_stats(scaled, feats) if linear else None
+    for name, spec in families.items():
+        try:
+            if name in linear:
+                m = fit_linear(None, feats, family=spec[0], alpha=spec[1], stats=stats)
+                slopes = np.array(m.coefficients) / std
+                out[name] = LinearModel(feats, slopes.tolist(), float(m.intercept - slopes @ mean), m.family, m.alpha)
+            elif spec == "kernel":
+                m = TR.fit_kernel(scaled, feats, seed=42)
+                out[name] = TR.KernelModel(feats, m.w / std[:, None], m.b - (mean / std) @ m.w, m.coef, m.intercept)
+        except (ArithmeticError, ValueError) as e:  # such as a system of equations without a solution
+            log.warning("%s could not be fitted: %s", name, e)
+    return out
 
 
 def _filled(df: DataFrame, fills: FillValues, feats: list[str]) -> DataFrame:
@@ -323,55 +334,54 @@ def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_segment_models(spark: SparkSession, base_dir: str, families: dict | None = None) -> tuple[list[tuple], dict[str, SegmentModel]]:
-    """(a result row per segment and family, the chosen model per segment).
-
-    A segment needs 42 fits: 7 families x 5 folds and one on all training rows. Those of the
-    trees share one pass over the rows, the others run concurrently. A family that cannot be
-    solved is reported as failed, not dropped. The prepared rows are stored once with their folds."""
-    x = segment_rows(spark, base_dir)
-    fams = families or segment_families()
-    rows, chosen = [], {}
-    for seg in ("Distance", "Non-Distance"):
-        s = with_holdout_split(x.filter(F.col("segment") == seg))
-        n = s.count()
-        if n <= 10:
+    """(a result row per segment and family, the chosen model per segment)."""
+    x, families = segment_rows(spark, base_dir), families or segment_families()
+    segments = ["Distance", "Non-Distance"]
+    found = run_all([lambda s=s: _fit_segment(x.filter(F.col("segment") == s), s, families) for s in segments])
+    return [row for rows, _ in found for row in rows], {s: model for s, (_, model) in zip(segments, found) if model}
+
+
+def _fit_segment(rows: DataFrame, segment: str, families: dict) -> tuple[list[tuple], SegmentModel | None]:
+    """Result rows and the chosen model of one segment, or nothing for 10 rows or fewer.
+
+    Every family is fitted on five training sets without a fold and on the whole one. All trees
+    share one pass over the rows, the linear families of a training set share its sums, and
+    all models of a set are scored in one aggregate. A family that fails on any set is
+    reported as failed. The prepared rows are stored once with their folds."""
+    s = with_holdout_split(rows)
+    n = s.count()
+    if n <= 10:
+        return [], None
+    feats = segment_features(segment)
+    fills = fit_fill_values(s.filter("split = 'train'"), numeric=[f for f in feats if f != "sex_encoded"], text=())
+    s = _stored_rows(_filled(s, fills, feats).select(*KEY, "split", *feats, "calories"))
+    train = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
+    # Rows to fit on and rows to score, the whole training split last.
+    sets = [(F.col("fold") != f, train.filter(F.col("fold") == f)) for f in range(5)] + [(F.lit(True), s.filter("split = 'test'"))]
+    grown = [(name, i) for name, spec in families.items() if isinstance(spec, TR.TreeSpec) for i in range(len(sets))]
+    trees = dict(zip(grown, TR.fit_trees(train, feats, [(families[name], sets[i][0]) for name, i in grown]))) if grown else {}
+
+    def fit_and_score(i: int) -> dict:
+        """(model, its metrics) of every family on one of the sets."""
+        models = _fit_scaled(families, train.filter(sets[i][0]), feats)
+        models |= {name: trees[name, i] for name in families if (name, i) in trees}
+        return dict(zip(models, zip(models.values(), score_candidates(sets[i][1], list(models.values())))))
+
+    results = run_all([lambda i=i: fit_and_score(i) for i in range(len(sets))])
+    out, best = [], None
+    for name in families:
+        if any(name not in r for r in results):
+            out.append([segment, name, n, None, None, None, None, True])
             continue
-        feats = segment_features(seg)
-        fills = fit_fill_values(s.filter("split = 'train'"), numeric=[f for f in feats if f != "sex_encoded"], text=())
-        s = _stored_rows(_filled(s, fills, feats).select(*KEY, "split", *feats, "calories"))
-        test = s.filter("split = 'test'")
-        train = _stored_rows(with_folds(s.filter("split = 'train'"), 5))
-
-        tasks = [(fam, f) for fam in fams for f in (0, 1, 2, 3, 4, None)]
-        grown = [(fam, f) for fam, f in tasks if isinstance(fams[fam], TR.TreeSpec)]
-        fits = [(fams[fam], None if f is None else F.col("fold") != f) for fam, f in grown]
-        trees = dict(zip(grown, TR.fit_trees(train, feats, fits))) if fits else {}
-
-        def one(fam, f):
-            """Model and R² on fold f (fitted on the other folds), or test metrics for f = None."""
-            try:
-                m = trees.get((fam, f)) or _fit_family(fams[fam], train if f is None else train.filter(F.col("fold") != f), feats)
-            except (ArithmeticError, ValueError) as e:  # a linear system without a solution is one
-                log.warning("%s of segment %s failed: %s", fam, seg, e)
-                return e
-            return m, _metrics(m.transform(test if f is None else train.filter(F.col("fold") == f)))
-
-        results = dict(zip(tasks, run_all([lambda fam=fam, f=f: one(fam, f) for fam, f in tasks], 8)))
-        seg_rows = []
-        for fam in fams:
-            got = [results[(fam, f)] for f in (0, 1, 2, 3, 4, None)]
-            if any(isinstance(g, Exception) for g in got):
-                seg_rows.append([seg, fam, n, None, None, None, None, True])
-                continue
-            cv, r = [g[1]["r2"] for g in got[:5]], got[5][1]
-            seg_rows.append([seg, fam, n, float(sum(cv) / len(cv)), r["r2"], r["mae"], r["rmse"], False])
-        ok = [r for r in seg_rows if not r[7] and r[3] is not None]
-        best = max(ok, key=lambda r: r[3]) if ok else None
-        if best:
-            metrics = dict(zip(("cv_r2", "r2", "mae", "rmse"), best[3:7]))
-            chosen[seg] = SegmentModel(best[1], feats, fills, results[(best[1], None)][0], metrics, train.count())
-        rows += [tuple(r) + (r is best,) for r in seg_rows]
-    return rows, chosen
+        cv, test = [r[name][1]["r2"] for r in results[:5]], results[5][name][1]
+        out.append([segment, name, n, float(np.mean(cv)), test["r2"], test["mae"], float(np.sqrt(test["mse"])), False])
+        if best is None or out[-1][3] > best[3]:
+            best = out[-1]
+    model = None
+    if best:
+        metrics = dict(zip(("cv_r2", "r2", "mae", "rmse"), best[3:7]))
+        model = SegmentModel(best[1], feats, fills, results[5][best[1]][0], metrics, train.count())
+    return [(*r, r is best) for r in out], model
 
 
 # Segment of each routed category.
