@@ -108,12 +108,17 @@ def ensemble_rows(spark: SparkSession, base_dir: str):
     """(rows with split and segment, varying features): complete cases over the
     derived features that vary, so no gap is ever filled. The rows are stored
     once, in as many parts as their number calls for, since many fits read them."""
-    x = workout_features(read_table(spark, base_dir, "workouts")).withColumn("calories", nan_null("calories"))
+    x, feats = complete_rows(read_table(spark, base_dir, "workouts"))
+    return _stored_rows(with_holdout_split(x).select(*KEY, "split", "segment", *feats, "calories")), feats
+
+
+def complete_rows(workouts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Complete cases over the derived features that vary, with their segment, and these features."""
+    x = workout_features(workouts).withColumn("calories", nan_null("calories"))
     keep = {r["feature"] for r in constant_features(x).collect() if r["keep_ensemble"]}
     feats = [c for c in CONSTANT_CANDIDATES if c in keep]
     x = C.complete_case_clean(x.withColumns({c: F.col(c).cast("double") for c in feats}), feats)
-    x = with_holdout_split(x).withColumn("segment", EN.distance_segment())
-    return _stored_rows(x.select(*KEY, "split", "segment", *feats, "calories")), feats
+    return x.withColumn("segment", EN.distance_segment()), feats
 
 
 def _stored_rows(rows: DataFrame) -> DataFrame:
@@ -327,15 +332,15 @@ class SegmentModel:
         return scored.withColumns({f: F.col("_own")[f] for f in self.features}).drop("_own")
 
 
-def segment_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = C.strict_clean(read_table(spark, base_dir, "workouts"))
+def segment_rows(workouts: DataFrame) -> DataFrame:
+    w = C.strict_clean(workouts)
     w = w.withColumn("segment", substring_category("activity_type")).filter(F.col("segment").isNotNull())
     return workout_features(w).withColumn("calories", nan_null("calories"))
 
 
-def fit_segment_models(spark: SparkSession, base_dir: str, families: dict | None = None) -> tuple[list[tuple], dict[str, SegmentModel]]:
+def fit_segment_models(workouts: DataFrame, families: dict | None = None) -> tuple[list[tuple], dict[str, SegmentModel]]:
     """(a result row per segment and family, the chosen model per segment)."""
-    x, families = segment_rows(spark, base_dir), families or segment_families()
+    x, families = segment_rows(workouts), families or segment_families()
     segments = ["Distance", "Non-Distance"]
     found = run_all([lambda s=s: _fit_segment(x.filter(F.col("segment") == s), s, families) for s in segments])
     return [row for rows, _ in found for row in rows], {s: model for s, (_, model) in zip(segments, found) if model}
@@ -388,12 +393,12 @@ def _fit_segment(rows: DataFrame, segment: str, families: dict) -> tuple[list[tu
 SEGMENT_ROUTES = {"distance": "Distance", "non_distance": "Non-Distance"}
 
 
-def _write_manifest(spark: SparkSession, manifest: dict, folder: str) -> None:
+def write_manifest(spark: SparkSession, manifest: dict, folder: str) -> None:
     rows = spark.createDataFrame([(json.dumps(manifest),)], "value string")
     rows.coalesce(1).write.text(f"{folder}/manifest")
 
 
-def _read_manifest(spark: SparkSession, folder: str) -> dict:
+def read_manifest(spark: SparkSession, folder: str) -> dict:
     return json.loads(spark.read.text(f"{folder}/manifest").first()["value"])
 
 
@@ -412,7 +417,7 @@ def save_segment_models(spark: SparkSession, models: dict[str, SegmentModel], so
         for seg, m in models.items()
     }
     manifest = {"name": "segment_models", "kind": "segmented", "source": source, "routes": SEGMENT_ROUTES, "segments": segments}
-    _write_manifest(spark, manifest, folder)
+    write_manifest(spark, manifest, folder)
     return folder
 
 
@@ -421,7 +426,7 @@ def load_segment_models(spark: SparkSession, folder: str) -> dict[str, SegmentMo
         seg: SegmentModel(
             e["family"], e["features"], FillValues.from_json(e["fill_values"]), EN.load_model(e["model"]), e["metrics"], e["n_train"]
         )
-        for seg, e in _read_manifest(spark, folder)["segments"].items()
+        for seg, e in read_manifest(spark, folder)["segments"].items()
     }
 
 
@@ -430,7 +435,7 @@ def train_segment_models(spark: SparkSession, base_dir: str, families: dict | No
     split, holdout metrics; the highest CV R² is chosen (earlier family on a tie).
     The chosen models are stored with a routing manifest (folder recorded in the
     session setting ``ergolab.last_segment_models``)."""
-    rows, chosen = fit_segment_models(spark, base_dir, families)
+    rows, chosen = fit_segment_models(read_table(spark, base_dir, "workouts"), families)
     spark.conf.set("ergolab.last_segment_models", save_segment_models(spark, chosen, base_dir))
     return spark.createDataFrame(
         rows,
@@ -510,14 +515,15 @@ def _ensemble_roundtrip(spark: SparkSession, base_dir: str, fit_blend) -> DataFr
         "n_train": train.count(),
         "model": EN.save_model(blend, f"{folder}/members"),
     }
-    _write_manifest(spark, manifest, folder)
-    return _reloaded(blend, EN.load_model(_read_manifest(spark.newSession(), folder)["model"]), test, "ensemble")
+    write_manifest(spark, manifest, folder)
+    return _reloaded(blend, EN.load_model(read_manifest(spark.newSession(), folder)["model"]), test, "ensemble")
 
 
 def _segmented_roundtrip(spark: SparkSession, base_dir: str, families: dict | None) -> DataFrame:
-    _, before = fit_segment_models(spark, base_dir, families)
+    workouts = read_table(spark, base_dir, "workouts")
+    _, before = fit_segment_models(workouts, families)
     after = load_segment_models(spark.newSession(), save_segment_models(spark, before, base_dir))
-    x = segment_rows(spark, base_dir)
+    x = segment_rows(workouts)
     tests = {seg: with_holdout_split(x.filter(F.col("segment") == seg)).filter("split = 'test'") for seg in before}
     return reduce(DataFrame.unionByName, [_reloaded(before[seg], after[seg], test, "segmented") for seg, test in tests.items()])
 
