@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import join_by_text, lower_ascii, read, small_side, stored
+from ergolab.llm.text import BROADCAST_ROWS, join_by_text, lower_ascii, read, small_side, stored
 
 #: So many words of a window are looked up first.
 FIRST_WORDS = 4
@@ -69,8 +69,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13)
     windows = stored(benchmark_windows(benchmark, length), "benchmark_windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # at most ``length`` values
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    texts = _suspects(docs, windows, lengths)
-    suspects = small_side(texts.where("suspect").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")))
+    texts, suspects = _suspects(docs, windows, lengths)
+    suspects = small_side(suspects.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
     words = docs.join(suspects, docs["doc_id"].eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_semi")
     words = words.dropDuplicates(["doc_id", "text_hash"]).select("doc_id", "text_hash", _words(F.col("text")).alias("words"))
     found = (
@@ -103,23 +103,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = 13)
     )
 
 
-def _suspects(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
-    """Number of words of each row, and whether a window may begin in it.
+def _suspects(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Number of words of each row, and the rows in which a window may begin.
 
     The runs of a row are counted in the row's own entry of the lookup, so one
-    pass over the texts gives both.
+    pass over the texts gives both. An item with fewer words than the first runs is looked
+    up by its own length. More starts than a broadcast may hold take further passes.
     """
     words = docs.select("doc_id", "text_hash", _words(F.col("text")).alias("words"))
     size = F.size("words").cast("long")
     if not lengths:
-        return words.select("doc_id", "text_hash", size.alias("n_words"), F.lit(False).alias("suspect"))
-    if lengths[0] < FIRST_WORDS:  # an item this short has no first words to go by
-        return words.select("doc_id", "text_hash", size.alias("n_words"), (size > 0).alias("suspect"))
-    begins = small_side(windows.select("begin", F.lit(True).alias("known")).distinct())
+        return words.select("doc_id", "text_hash", size.alias("n_words")), words.select("doc_id", "text_hash").limit(0)
+    begins = windows.select("begin", F.lit(True).alias("known")).distinct()
+    passes = -(-begins.count() // BROADCAST_ROWS)
+    part = lambda i: F.broadcast(begins.where(F.pmod(F.xxhash64("begin"), F.lit(passes)) == i))
+    hashes = F.concat(*[_run_hashes(F.col("words"), n) for n in sorted({min(n, FIRST_WORDS) for n in lengths})])
     numbered = words.withColumn("row", F.monotonically_increasing_id()).withColumn("n_words", size)
-    runs = numbered.select("row", "doc_id", "text_hash", "n_words", F.explode_outer(_run_hashes(F.col("words"), FIRST_WORDS)).alias("begin"))
-    found = runs.join(begins, "begin", "left").groupBy("row", "doc_id", "text_hash", "n_words").agg(F.coalesce(F.max("known"), F.lit(False)).alias("suspect"))
-    return stored(found.drop("row"), "suspects")
+    runs = numbered.select("row", "doc_id", "text_hash", "n_words", F.explode_outer(hashes).alias("begin"))
+    found = runs.join(part(0), "begin", "left").groupBy("row", "doc_id", "text_hash", "n_words").agg(F.max("known").alias("suspect"))
+    texts = stored(found.drop("row"), "suspects")
+    suspects = texts.where("suspect").select("doc_id", "text_hash")
+    for i in range(1, passes):
+        more = runs.join(part(i), "begin", "left_semi").select("doc_id", "text_hash").distinct()
+        suspects = suspects.union(stored(more, "suspects"))
+    return texts, suspects
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -133,16 +133,17 @@ def _compare_rest(percent: int) -> Callable:
     return run
 
 
-def _links_of_rest(apart: DataFrame, members: DataFrame, read_sets: Callable, percent: int) -> DataFrame:
+def _links_of_rest(apart: DataFrame, members: DataFrame, compared: DataFrame, read_sets: Callable, percent: int) -> DataFrame:
     """Compare each class of ``apart`` (main, class), which shares a bucket with component ``main``
     but no link, with all ``members`` (main, class) of it and with the others left apart from it.
+    A class alone beside a lone pivot is left out if the full sets of both were ``compared`` (main, class) before.
 
     Large components are compared in blocks, so that no task sees a whole one.
     """
     waiting = apart.groupBy("main").agg(F.count("*").alias("asking"))
     inside = members.join(waiting, "main").groupBy("main").agg(F.first("asking").alias("asking"), F.count("*").alias("inside"))
-    # One class beside a lone pivot was compared with it before.
-    sizes = inside.where("asking + inside > 2").select(
+    alone = inside.where("asking + inside = 2").join(apart, "main").join(compared, ["main", "class"], "left_anti")
+    sizes = inside.where("asking + inside > 2").union(alone.select(*inside.columns)).select(
         "main", F.ceil(F.col("asking") / BLOCK_CLASSES).cast("int").alias("rows"), F.ceil((F.col("asking") + F.col("inside")) / BLOCK_CLASSES).cast("int").alias("columns")
     )
     sizes = small_side(stored(sizes, "sizes"))
@@ -217,12 +218,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).withColumn(name, F.coalesce(name, column))
     placed = in_group(in_group(members.select("class", "pivot").distinct(), "class", "group"), "pivot", "main")
     apart = stored(placed.where("group <> main").select("main", "class").distinct(), "apart")
-    late = _links_of_rest(apart, in_group(classes.select("class"), "class", "main"), read_sets, percent)
+    compared = near.select(F.col("a").alias("main"), F.col("b").alias("class"))
+    late = _links_of_rest(apart, in_group(classes.select("class"), "class", "main"), compared, read_sets, percent)
     groups = stored(connected_components(linked(near).union(late)), "groups")
 
     placed = in_group(rows.select("doc_id", "text_hash", "n_shingles", "class"), "class", "group")
-    smallest = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    return placed.join(smallest, "group", "left").select(
+    # Only groups of several rows are joined, which a broadcast can mostly hold: a large group then stays spread out.
+    smallest = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    return placed.join(small_side(stored(smallest.drop("n"), "first_ids")), "group", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("first_id", "doc_id").alias("component_id"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from zlib import crc32
 
 import numpy as np
@@ -25,14 +25,16 @@ from ergolab.llm.text import read, stored
 
 #: The split pattern of the byte-level vocabularies, with possessive runs for speed.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+END_OF_TEXT = "<|endoftext|>"
 PIECES_PER_GROUP = 20_000
 
 
 @lru_cache(maxsize=2)
 def tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """Encoder from the content of a ranks file (base64 token and id a line)."""
+    """Encoder from the content of a ranks file (base64 token and id a line). The end-of-text mark
+    comes after all ranks and is one token wherever a text holds it."""
     table = {base64.b64decode(token): int(number) for token, number in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
 def first_fit(sizes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +72,7 @@ def cut_documents(docs: DataFrame, ranks: bytes, length: int = 2048, end_id: int
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(shared.value).encode_ordinary
+        encode = partial(tokenizer(shared.value).encode, allowed_special="all")
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
             for row, text in enumerate(batch["text"]):

@@ -26,15 +26,17 @@ def lower_ascii(text: Column) -> Column:
 
 
 def byte_table(separators: bytes) -> np.ndarray:
-    """For each byte its value in a word, with A-Z lower-cased, or 0 for a separator."""
+    """For each byte its value in a word, with A-Z lower-cased, or 0 for a separator. The zero
+    byte, where it belongs to words, takes the value of a byte that UTF-8 never uses."""
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     table[ord("A") : ord("Z") + 1] += 32
     table[list(separators)] = 0
     return table
 
 
 #: Words parted by white space.
-BY_SPACE = byte_table(bytes([0, 32, *range(9, 14)]))
+BY_SPACE = byte_table(bytes([32, *range(9, 14)]))
 #: Words of letters, digits and non-ASCII characters.
 BY_SYMBOL = byte_table(bytes([*range(48), *range(58, 97 - 32), *range(91, 97), *range(123, 128)]))
 

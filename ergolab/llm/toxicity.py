@@ -86,7 +86,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> dict[in
         .join(F.broadcast(picked), "doc_id")
         .select("pick", "label", "text")
         .mapInArrow(_feature_lists, "pick long, label int, features binary")
-        .dropDuplicates(["pick"])
+        .groupBy("pick")
+        .agg(F.first("label").alias("label"), F.min("features").alias("features"))  # one text for an id with several
     )
     fitted = lists.repartition(1).sortWithinPartitions("pick").select("label", "features").mapInArrow(_fit, "feature int, weight double")
     return {r["feature"]: r["weight"] for r in fitted.collect()}
@@ -132,7 +133,10 @@ def score(docs: DataFrame, weights: dict[int, float]) -> DataFrame:
 
 
 def keep_clean(docs: DataFrame, weights: dict[int, float], limit: float = 0.5) -> DataFrame:
-    """Rows of ``docs`` that score below ``limit``, with all their columns as they were."""
+    """Rows of ``docs`` that score below ``limit``, with all their columns as they were.
+    Without weights, as after learning from no labels, nothing speaks against any row and all stay."""
+    if not weights:
+        return docs
     judge = _scorer(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
