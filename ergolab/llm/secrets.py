@@ -1,22 +1,24 @@
 """Find credentials in texts and take them out.
 
-Patterns find candidates, which also match card numbers, ids and long words. A
-value that a credential name is set to, or that has the form of a known kind of key, is a secret
-by rule. A random forest judges the others. It looks at the length of a
-candidate, the changes between kinds of characters, how much of it the words of the text
-cover, whether it is part of a path, and the words beside it.
+Patterns find candidates, which also match card numbers, ids and names of things. A value that has
+the form of a known kind of key is a secret. A random forest judges all others. It
+looks at the length of a candidate, the changes between kinds of characters, how much of it
+common words cover, whether it is part of a path, and the words beside it. It learns from
+labelled findings: those of earlier reviews, or examples that are made from usual names and values.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
+from random import Random
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergolab.llm.text import join_by_text, read, stored
@@ -34,22 +36,37 @@ CANDIDATE = re.compile(
 )
 #: Ends of the names that credentials are commonly given, such as DB_PASSWORD or apiKey.
 NAME = re.compile(r"(?:token|secret|passw(?:or)?d|passphrase|pwd|credentials?|bearer|(?:^|[_-]|api|access|secret|private)key|(?:^|[_-])auth)$", re.IGNORECASE)
-PASSWORD = "(secret|passw(or)?d|passphrase|pwd)$"
+PASSWORD = re.compile("(?:secret|passw(?:or)?d|passphrase|pwd)$", re.IGNORECASE)
+#: The password in an address, between the user and the host.
+ADDRESS = re.compile(r"://[^\s:/@]+:([^\s/@]{4,})@")
 SCHEME = re.compile(r"(?:\bbearer|\bauthorization[\"']?\s*[=:]\s*[\"']?\w+)\s+[\"']?$", re.IGNORECASE)
 CALL = re.compile(r"[A-Za-z_][\w.]*[(\[]")
-FEATURES = ["length", "changes", "digits", "upper", "kinds", "covered", "path", "assigned", "quoted", "named", "near_words", "known", "plain"]
+#: Words beside a candidate are told apart by a hash.
+BESIDE = [f"beside{k}" for k in range(24)]
+FEATURES = ["length", "changes", "digits", "upper", "kinds", "covered", "path", "assigned", "quoted", "named", "password", "near_words", "known", *BESIDE]
 WORD = re.compile(r"[^\W\d_]{3,}")
+#: Parts of names and of values, also where only capitals part them.
+PART = re.compile(r"[A-Z]?[^\W\d_A-Z]{2,}|[A-Z]{2,}")
+
+#: Words that names of things are commonly made of.
+COMMON = frozenset(
+    "access account action active address admin album amount app archive article asset audio author backup base batch beta block book "
+    "branch bucket build button cache category chapter check city class client code color column config content count country customer "
+    "daily data date default delete demo detail device draft edit email entry error event export feature field file filter final first "
+    "folder form format frame group guest header height history home host hour image import index input invoice item job key label "
+    "language last layout level limit link list local log main map menu message meta method mobile mode model month monthly name new next "
+    "node note number object offer option order output owner page parent part partner path payment photo plan post price primary "
+    "private process product profile project public query queue range record region release report request result review role root "
+    "sale sample schedule score search section select server service session setting shop short size sort source stage start state "
+    "status step store style summary system table tag target task team template test text theme thread ticket time title total track "
+    "type update upload user value version video view volume web week weekly width window worker year".split()
+)
 
 
 def _kind(c: str) -> int:
     return 0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3
 
 
-def _plain(value: str) -> bool:
-    """Whether a value is made of whole words and numbers, as ids, dates and file names are."""
-    return all(run.isdigit() or run.isalpha() and (run.isupper() or run[1:] == run[1:].lower()) for run in re.findall(r"[^\W_]+", value))
-
-
 def _name(before: str) -> str:
     left = re.findall(r"[\w-]+", before)
     return left[-1].lower() if left else ""
@@ -63,10 +80,12 @@ def _spans(text: str) -> list[tuple[int, int, bool]]:
         before = text[max(0, start - 60) : start]
         if match[2]:
             end = start + len(match[2].rstrip(".,;:!?)]}"))
-            if end - start < 8 or not re.search("[0-9]", match[2]) or CALL.match(match[2]):
+            digits = re.search("[0-9]", match[2]) or PASSWORD.search(_name(before))
+            if end - start < 8 or not digits or CALL.match(match[2]):
                 continue
         if NAME.search(_name(before)) or SCHEME.search(before):
             found.append((start, end, False))
+    found += [(*m.span(1), False) for m in ADDRESS.finditer(text)]
     found += [(*m.span(), False) for m in CANDIDATE.finditer(text)]
     if len(found) < 2:
         return found
@@ -80,16 +99,15 @@ def _spans(text: str) -> list[tuple[int, int, bool]]:
     return kept
 
 
-def candidates_of(text: str) -> Iterator[tuple]:
-    """(start, end, value, word before, features) of each candidate in one text."""
-    words = None
+def candidates_of(text: str, common: Set[str] = COMMON) -> Iterator[tuple]:
+    """(start, end, value, word before, features) of each candidate in one text; ``common`` words are in lower case."""
     for start, end, known in _spans(text):
         value, before, after = text[start:end], text[max(0, start - 60) : start], text[end : end + 60]
-        words = words if words is not None else {w.lower() for w in WORD.findall(text)}
         kinds = [_kind(c) for c in value]
-        own = {w.lower() for w in WORD.findall(value)}
-        covered = sum(len(w) for w in WORD.findall(value) if w.lower() in words - own) / len(value)
+        covered = sum(len(w) for w in PART.findall(value) if w.lower() in common) / len(value)
         name, scheme = _name(before), bool(SCHEME.search(before))
+        address = before.rpartition("://")[2].endswith(":") and after.startswith("@")
+        beside = {crc32(w.lower().encode()) % len(BESIDE) for w in [*PART.findall(before)[-2:], *PART.findall(after)[:1]]}
         yield start, end, value, name, [
             float(len(value)),
             sum(a != b for a, b in zip(kinds, kinds[1:])) / len(value),
@@ -100,19 +118,80 @@ def candidates_of(text: str) -> Iterator[tuple]:
             float("/" in value or before.endswith(("/", "\\", "."))),
             float(scheme or bool(re.search(r"[=:]\s*[\"']?$", before))),
             float(before.endswith(("'", '"')) and after.startswith(("'", '"'))),
-            float(scheme or bool(NAME.search(name))),
+            float(scheme or address or bool(NAME.search(name))),
+            float(address or bool(PASSWORD.search(name))),
             float(len(WORD.findall(before)) + len(WORD.findall(after))),
             float(known),
-            float(_plain(value)),
+            *[float(k in beside) for k in range(len(BESIDE))],
         ]
 
 
-def find_candidates(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame, most: int = 20_000) -> frozenset[str]:
+    """The words (3 to 20 letters) that most texts hold, at most ``most``, and ``COMMON``. Words of a single text are not common."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}_])\p{L}{3,20}(?![\p{L}\p{N}_])"), F.lit(0))
+    counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count().where("count > 1")
+    return COMMON | {r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()}
+
+
+def example_findings(common: Set[str], n: int = 6000, seed: int = 7) -> list[tuple[list[float], float]]:
+    """(features, label) of candidates in ``n`` made-up lines, for want of reviewed findings.
+
+    Secrets are random keys, and passwords that people think up, set to names of credentials or in
+    addresses. The others are names of things, versions, dates, paths, sums and plain numbers,
+    often set to names that end like those of credentials, such as a cache key or a token type."""
+    rng, words = Random(seed), sorted(common)
+    word = lambda: rng.choice(words)
+    run = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
+    hexadecimal, digits = "0123456789abcdef", "0123456789"
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ" + digits
+    keys = [lambda: run(hexadecimal, 16, 64), lambda: run(letters, 12, 48), lambda: run(letters + "+/", 20, 60) + rng.choice(["", "=", "=="]), lambda: run(letters + "_-", 16, 44)]
+    made_up = [lambda: word() + run(digits, 1, 4) + rng.choice(["", "!", "x", ".3"]), lambda: word() + word() + word(), lambda: run(letters, 8, 14), lambda: word().title() + rng.choice("!#_.-") + run(digits, 2, 4)]
+    things = [
+        lambda: "_".join([word(), word(), rng.choice(["v", "id", ""]) + run(digits, 1, 4)]),
+        lambda: "-".join([word(), run(digits, 1, 3), word(), word()]),
+        lambda: "_".join([word(), word(), "v" + run(digits, 1, 1), "20" + run(digits, 2, 2)]),
+        lambda: f"{word()}_id{run(digits, 1, 2)}",
+        lambda: f"{word()}/{word()}/{word()}_{run(digits, 2, 6)}",
+        lambda: f"20{run(digits, 2, 2)}-0{run('123456789', 1, 1)}-1{run(digits, 1, 1)}T{run('01', 2, 2)}",
+        lambda: word() + word().title() + run(digits, 1, 3),
+        lambda: run(digits, 16, 19),
+    ]
+    secret_names = ["token", "api_key", "apiKey", "API_KEY", "secret", "client_secret", "access_token", "auth_token", "private_key", "credentials", "SECRET_KEY", "access_key"]
+    password_names = ["password", "DB_PASSWORD", "passwd", "pwd", "passphrase", "user_password"]
+    thing_names = ["cache_key", "primary_key", "sort_key", "foreign_key", "partition_key", "row_key", "key", "token", "page_token", "secret", "id", "name", "slug", "file", "commit", "order", "ref"]
+    forms = ["{}={}", '{} = "{}"', "{}: {}", '"{}": "{}"', "{} = {}", "{}='{}'", "?{}={}&page=2"]
+    found = []
+    for _ in range(n):
+        kind = rng.random()
+        if kind < 0.3:
+            line, value, label = rng.choice(forms), rng.choice(keys)(), 1.0
+            line = line.format(rng.choice(secret_names + password_names), value)
+        elif kind < 0.45:
+            value, label = rng.choice(made_up)(), 1.0
+            line = rng.choice(forms).format(rng.choice(password_names), value)
+        elif kind < 0.5:
+            value, label = rng.choice(keys + made_up)(), 1.0
+            line = rng.choice([f"Authorization: Bearer {value}", f"Authorization: Basic {value}", f"{word()}://{word()}:{value}@{word()}.example"])
+        elif kind < 0.8:
+            value, label = rng.choice(things)(), 0.0
+            line = rng.choice(forms).format(rng.choice([*thing_names, f"{word()}_key"]), value)
+        elif kind < 0.95:
+            value, label = rng.choice(things)(), 0.0
+            line = f"{word()} {value}"
+        else:  # sums of files and versions look like keys, but their names tell
+            value, label = run(hexadecimal, 40, 40), 0.0
+            line = rng.choice(["commit {}", "sha1: {}", "checksum={}", "digest: {}"]).format(value)
+        text = " ".join([*(word() for _ in range(rng.randint(0, 9))), line, *(word() for _ in range(rng.randint(0, 9)))])
+        found += [(features, label) for _, _, v, _, features in candidates_of(text, common) if v in value or value in v]
+    return found
+
+
+def find_candidates(docs: DataFrame, common: Set[str] = COMMON) -> DataFrame:
     """Candidates in every row of ``docs`` (doc_id, text); null and empty texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *c) for row, text in enumerate(batch["text"]) for c in candidates_of(text.as_py() or "")]
+            found = [(row, *c) for row, text in enumerate(batch["text"]) for c in candidates_of(text.as_py() or "", common)]
             row, start, end, value, name, features = zip(*found) if found else [[]] * 6
             at = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -126,32 +205,17 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
 
 
-def rule_label() -> Column:
-    """1 for a value of a known form or that a credential name or an authorization header
-    holds, 0 for words and numbers that nothing marks as a credential, null for what no rule can tell.
-
-    Names such as ``key`` also hold plain words, so only a password counts when it is made of these."""
-    held = (F.col("named") == 1) & (F.col("assigned") == 1)
-    sure = (F.col("plain") == 0) | F.col("name").rlike(PASSWORD)
-    return F.when((F.col("known") == 1) | (held & sure), 1.0).when(~held & (F.col("plain") == 1), 0.0)
-
-
-def label_findings(candidates: DataFrame) -> DataFrame:
-    """Labels for training where nobody has reviewed findings, by ``rule_label``; what it cannot tell stays out."""
-    return candidates.withColumn("label", rule_label()).where("label IS NOT NULL")
-
-
 def _vectors(candidates: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(candidates)
 
 
-def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 40, depth: int = 6) -> RandomForestClassificationModel | None:
+def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 60, depth: int = 10) -> RandomForestClassificationModel | None:
     """Fit the forest on labelled findings (the feature columns and ``label``).
 
     At most ``max_rows`` findings are used, drawn by a hash. Returns None if
     only one label occurs, as nothing can be told apart then.
     """
-    sample = stored(findings.select("label", *FEATURES, F.xxhash64("value", "start").alias("pick")).orderBy("pick").limit(max_rows), "findings")
+    sample = stored(findings.select("label", *FEATURES, F.xxhash64("label", *FEATURES).alias("pick")).orderBy("pick").limit(max_rows), "findings")
     if sample.select("label").distinct().count() < 2:
         return None
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featuresCol="features", labelCol="label").fit(_vectors(sample))
@@ -160,20 +224,23 @@ def train(findings: DataFrame, max_rows: int = 20_000, trees: int = 40, depth: i
 def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Score the candidates in ``docs``: ``doc_id, text_hash, start, end, value, name, score, is_secret``.
 
-    ``findings`` are labelled findings of earlier reviews in the columns of
-    ``find_candidates`` plus ``label``; without them the rules of ``label_findings`` give the
-    labels, and what they call a secret is one whatever the forest has seen of its form. If only
-    one class is known, a candidate also counts as a secret if a credential name is set to it.
-    Repeated rows have repeated findings.
+    ``findings`` are labelled findings of earlier reviews in the columns of ``find_candidates``
+    plus ``label``; without them the forest learns from ``example_findings``. It decides on every
+    candidate but those of a known form, which are secrets. If the findings have only one
+    label, a candidate counts as a secret if a credential name is set to it.
+    Repeated rows have repeated findings; an empty table has none.
     """
-    candidates = stored(find_candidates(docs), "candidates")
-    model = train(findings if findings is not None else label_findings(candidates))
+    common = common_words(docs)
+    candidates = stored(find_candidates(docs, common), "candidates")
+    if findings is None:
+        rows = [(label, *features) for features, label in example_findings(common)]
+        findings = docs.sparkSession.createDataFrame(rows, ", ".join(f"{c} double" for c in ["label", *FEATURES]))
+    model = train(findings)
     if model is None:
         scored = candidates.withColumn("score", F.col("named") * F.col("assigned"))
     else:
         scored = model.transform(_vectors(candidates)).withColumn("score", vector_to_array("probability")[1])
-    if findings is None:
-        scored = scored.withColumn("score", F.when(rule_label() == 1, 1.0).otherwise(F.col("score")))
+    scored = scored.withColumn("score", F.when(F.col("known") == 1, 1.0).otherwise(F.col("score")))
     return scored.select("doc_id", "text_hash", "start", "end", "value", "name", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 

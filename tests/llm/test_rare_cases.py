@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ergolab.llm import decontamination, near_duplicates, packing, toxicity
+from ergolab.llm import decontamination, near_duplicates, packing, secrets, toxicity
 from ergolab.session import run_folder
 
 DOCS = "doc_id long, text string"
@@ -68,3 +68,19 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark):
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == {0, 1, 2, 3, 4, 5, 9, 10}
     used = packed.groupBy("sequence_id").agg(F.sum("length").alias("used"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.where("used <> end OR used > 2048").count() == 0
+
+
+def test_the_forest_removes_false_positives(spark):
+    # The credentials are made up for this test.
+    harmless = ["cache_key = user_profile_v2_2024", "primary_key: customer_id2", 'sort_key = "order_date_2023"', "token: invoice-12-final-draft", "commit 9fceb02d0ae598e95dc970b74767f19372d61af8"]
+    secret = {"password={}": "correcthorsebattery", "postgres://admin:{}@db.example": "sunny9day", "client_secret: {}": "Zk3vQ9x1LmP0aT7c", "api_key={}": "0f9a8b7c6d5e4f3a2b1c"}
+    rows = [*harmless, *[form.format(value) for form, value in secret.items()]]
+    clean = [r["text"] for r in secrets.redact_secrets(spark.createDataFrame([(i, f"see {t} here") for i, t in enumerate(rows)], DOCS)).orderBy("doc_id").collect()]
+    assert clean == [f"see {t} here" for t in [*harmless, *[form.format("[SECRET]") for form in secret]]]
+
+
+def test_forest_on_labelled_findings_that_it_has_not_seen(spark):
+    schema = ", ".join(f"{c} double" for c in ["label", *secrets.FEATURES])
+    frame = lambda seed: spark.createDataFrame([(y, *x) for x, y in secrets.example_findings(secrets.COMMON, 3000, seed)], schema)
+    judged = secrets.train(frame(1)).transform(secrets._vectors(frame(2)))
+    assert judged.where("prediction = label").count() > 0.95 * judged.count()
