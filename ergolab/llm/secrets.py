@@ -10,10 +10,11 @@ labelled findings: those of earlier reviews, or examples that are made from usua
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Set
+from collections.abc import Iterable, Iterator, Set
 from random import Random
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergolab.llm.text import join_by_text, read, stored
+from ergolab.llm.text import BY_SYMBOL, hash_words, join_by_text, read, stored, text_chunks
 
 #: Keys whose form tells what they are: access keys of common services and signed web tokens.
 KNOWN = re.compile(
@@ -99,12 +100,13 @@ def _spans(text: str) -> list[tuple[int, int, bool]]:
     return kept
 
 
-def candidates_of(text: str, common: Set[str] = COMMON) -> Iterator[tuple]:
-    """(start, end, value, word before, features) of each candidate in one text; ``common`` words are in lower case."""
+def candidates_of(text: str, common: Set[int]) -> Iterator[tuple]:
+    """(start, end, value, word before, features) of each candidate in one text; ``common`` has hashes of words."""
     for start, end, known in _spans(text):
         value, before, after = text[start:end], text[max(0, start - 60) : start], text[end : end + 60]
         kinds = [_kind(c) for c in value]
-        covered = sum(len(w) for w in PART.findall(value) if w.lower() in common) / len(value)
+        parts = PART.findall(value)
+        covered = sum(len(w) for w, h in zip(parts, _word_hashes(parts).tolist()) if h in common) / len(value)
         name, scheme = _name(before), bool(SCHEME.search(before))
         address = before.rpartition("://")[2].endswith(":") and after.startswith("@")
         beside = {crc32(w.lower().encode()) % len(BESIDE) for w in [*PART.findall(before)[-2:], *PART.findall(after)[:1]]}
@@ -126,20 +128,42 @@ def candidates_of(text: str, common: Set[str] = COMMON) -> Iterator[tuple]:
         ]
 
 
-def common_words(docs: DataFrame, most: int = 20_000) -> frozenset[str]:
-    """The words (3 to 20 letters) that most texts hold, at most ``most``, and ``COMMON``. Words of a single text are not common."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![\p{L}\p{N}_])\p{L}{3,20}(?![\p{L}\p{N}_])"), F.lit(0))
-    counts = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count().where("count > 1")
-    return COMMON | {r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()}
+def _word_hashes(words: Iterable[str]) -> np.ndarray:
+    """The hash of each word in lower case, as ``hash_words`` finds it in a text."""
+    data = [w.lower().encode() for w in words]
+    offsets = np.cumsum([0, *[len(w) + 1 for w in data]])
+    return hash_words(np.frombuffer(b"".join(w + b" " for w in data), np.uint8), offsets, BY_SYMBOL)[0].view(np.int64)
 
 
-def example_findings(common: Set[str], n: int = 6000, seed: int = 7) -> list[tuple[list[float], float]]:
+def _texts_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts that hold each word, summed up for some texts at a time."""
+    for batch in batches:
+        for _, _, data, offsets in text_chunks(batch["text"]):
+            hashes, at = hash_words(data, offsets, BY_SYMBOL)
+            once = [np.unique(hashes[a:b]) for a, b in zip(at[:-1], at[1:])]
+            words, counts = np.unique(np.concatenate(once), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+
+def common_words(docs: DataFrame, most: int = 20_000) -> frozenset[int]:
+    """Hashes of the words that most texts hold, at most ``most``, and of ``COMMON``. Words of a single text are not common."""
+    counts = docs.select("text").mapInArrow(_texts_by_word, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    # A task picks the words; collected at once, the driver would get as many from every task.
+    picked = counts.orderBy(F.desc("n"), "word").limit(most).repartition(1).select("word")
+    return BUILT_IN | {r["word"] for r in picked.collect()}
+
+
+#: Hashes of the words in ``COMMON``.
+BUILT_IN = frozenset(_word_hashes(sorted(COMMON)).tolist())
+
+
+def example_findings(common: Set[int], n: int = 6000, seed: int = 7) -> list[tuple[list[float], float]]:
     """(features, label) of candidates in ``n`` made-up lines, for want of reviewed findings.
 
     Secrets are random keys, and passwords that people think up, set to names of credentials or in
     addresses. The others are names of things, versions, dates, paths, sums and plain numbers,
     often set to names that end like those of credentials, such as a cache key or a token type."""
-    rng, words = Random(seed), sorted(common)
+    rng, words = Random(seed), sorted(COMMON)
     word = lambda: rng.choice(words)
     run = lambda letters, low, high: "".join(rng.choices(letters, k=rng.randint(low, high)))
     hexadecimal, digits = "0123456789abcdef", "0123456789"
@@ -186,7 +210,7 @@ def example_findings(common: Set[str], n: int = 6000, seed: int = 7) -> list[tup
     return found
 
 
-def find_candidates(docs: DataFrame, common: Set[str] = COMMON) -> DataFrame:
+def find_candidates(docs: DataFrame, common: Set[int]) -> DataFrame:
     """Candidates in every row of ``docs`` (doc_id, text); null and empty texts have none."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,6 +81,13 @@ def test_the_forest_removes_false_positives(spark):
 
 def test_forest_on_labelled_findings_that_it_has_not_seen(spark):
     schema = ", ".join(f"{c} double" for c in ["label", *secrets.FEATURES])
-    frame = lambda seed: spark.createDataFrame([(y, *x) for x, y in secrets.example_findings(secrets.COMMON, 3000, seed)], schema)
+    frame = lambda seed: spark.createDataFrame([(y, *x) for x, y in secrets.example_findings(secrets.BUILT_IN, 3000, seed)], schema)
     judged = secrets.train(frame(1)).transform(secrets._vectors(frame(2)))
     assert judged.where("prediction = label").count() > 0.95 * judged.count()
+
+
+def test_common_words_are_counted_by_text(spark):
+    docs = spark.createDataFrame([(1, "Rare rare, word"), (2, "WORD once"), (3, None), (4, "")], DOCS)
+    word, rare = secrets._word_hashes(["word", "rare"]).tolist()
+    assert secrets.common_words(docs) - secrets.BUILT_IN == {word} and rare not in secrets.common_words(docs)
+    assert secrets.common_words(docs.limit(0)) == secrets.BUILT_IN
