@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import nan_null, sex_encoded
-from ergolab.operators.quantiles import approx_quantiles, exact_quantiles, most_frequent
+from ergolab.operators.quantiles import exact_quantiles, most_frequent, union_medians, union_modes
 
 NUMERIC_FEATURES = ["duration_hours", "distance_m", "hr_avg", "hr_max", "elev_gain_m", "age", "weight_kg"]
 SCALED_FEATURES = NUMERIC_FEATURES + ["sex_encoded"]
@@ -132,30 +132,14 @@ def per_fold(values: Sequence) -> Column:
 def fold_fill_values(
     folded: DataFrame, numeric: Sequence[str], text: Sequence[str], k: int
 ) -> list[FillValues]:
-    """``fit_fill_values`` of all k training sets: exact medians of every
-    (held-out fold, column) from one grouped quantile search, and the most
-    frequent text per held-out fold (ties to the smallest) from one grouped count."""
-    num = list(numeric)
-    fills = [FillValues() for _ in range(k)]
-    if num:
-        x = training_copies(folded.select("fold", *[nan_null(c).alias(c) for c in num]), k)
-        long = x.select("_out", F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_v")) for c in num])))
-        med = exact_quantiles(long, "_v", [0.5], ["_out", "_col"])
-        for f in range(k):
-            for c in num:
-                v = med.get((f, c), {}).get(0.5)
-                fills[f].numeric[c] = float(v) if v is not None else 0.0
-    for c in text:
-        counts = (
-            training_copies(folded.select("fold", c).filter(F.col(c).isNotNull()), k)
-            .groupBy("_out", c)
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        w = Window.partitionBy("_out").orderBy(F.col("_n").desc(), F.col(c).asc())
-        top = {r["_out"]: r[c] for r in counts.withColumn("_r", F.row_number().over(w)).filter("_r = 1").collect()}
-        for f in range(k):
-            fills[f].text[c] = top.get(f) if top.get(f) is not None else "Unknown"
-    return fills
+    """``fit_fill_values`` of all k training sets, from counts per fold that are added up."""
+    others = {f: [g for g in range(k) if g != f] for f in range(k)}
+    medians = union_medians(folded, "fold", numeric, others) if numeric else {}
+    modes = {c: union_modes(folded, "fold", c, others) for c in text}
+    return [
+        FillValues({c: medians.get((f, c), 0.0) for c in numeric}, {c: modes[c].get(f, "Unknown") for c in text})
+        for f in range(k)
+    ]
 
 
 def fold_scalers(copies: DataFrame, cols: Sequence[str], k: int) -> list[Scaler]:

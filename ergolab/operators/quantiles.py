@@ -13,12 +13,15 @@ Typically two or three scans, independent of the data size.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Hashable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ergolab.functions.exprs import nan_null
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -148,3 +151,81 @@ def most_frequent(df: DataFrame, column: str) -> str | None:
         .collect()
     )
     return top[0][column] if top else None
+
+
+# Overlapping groups: every part is counted once, and a union adds up its parts ----------------
+
+#: The groups that each named union is made of.
+Unions = Mapping[Hashable, Collection[int]]
+BUCKETS = 1024
+
+
+def _bucket() -> Column:
+    """Bucket of ``v`` between ``lo`` and ``hi``. Both ends have a bucket of their own, so
+    every pass narrows the range, whatever the values are."""
+    share = F.nanvl(F.try_divide(F.col("v") - F.col("lo"), F.col("hi") - F.col("lo")), F.lit(0.0))
+    inner = F.least(F.floor(F.coalesce(share, F.lit(0.0)) * (BUCKETS - 2)), F.lit(BUCKETS - 3)) + 1
+    return F.when(F.col("v") <= F.col("lo"), 0).when(F.col("v") >= F.col("hi"), BUCKETS - 1).otherwise(inner).cast("int")
+
+
+def union_medians(rows: DataFrame, part: str, columns: Sequence[str], unions: Unions) -> dict[tuple, float]:
+    """Exact median of every column over every union of groups: {(union, column): median}.
+
+    Each pass counts the values per group and bucket. The counts of a union's groups, added up,
+    show which bucket holds its median, and the next pass looks only into these buckets. A
+    column without values in a union has no entry. NaN counts as null.
+    """
+    each = F.array(*[F.struct(F.lit(c).alias("col"), nan_null(c).cast("double").alias("v")) for c in columns])
+    long = rows.select(F.col(part).cast("int").alias("part"), F.inline(each)).where("v IS NOT NULL")
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = long.groupBy("col", "part").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        # Ranks still looked for: {(column, least, greatest value): [((union, column, rank), rank within)]}.
+        asked, found = defaultdict(list), {}
+        middle = {}
+        for c in columns:
+            own = [r for r in sizes if r["col"] == c]
+            for name, parts in unions.items():
+                n = sum(r["n"] for r in own if r["part"] in parts)
+                if n:
+                    middle[name, c] = ((n - 1) // 2, n // 2)
+                    whole = (c, min(r["lo"] for r in own), max(r["hi"] for r in own))
+                    asked[whole] += [((name, c, k), k) for k in set(middle[name, c])]
+        while True:
+            for (_, lo, _), wanted in [a for a in asked.items() if a[0][1] == a[0][2]]:
+                found.update((target, lo) for target, _ in wanted)
+            ranges = [a for a in asked if a[1] != a[2]]
+            if not ranges:
+                break
+            table = rows.sparkSession.createDataFrame([(i, *a) for i, a in enumerate(ranges)], "range int, col string, lo double, hi double")
+            inside = long.join(F.broadcast(table), "col").where("v >= lo AND v <= hi")
+            sums = inside.groupBy("range", _bucket().alias("bucket"), "part").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            buckets = defaultdict(lambda: defaultdict(list))
+            for r in sums.collect():
+                buckets[r["range"]][r["bucket"]].append(r)
+            narrower = defaultdict(list)
+            for i, a in enumerate(ranges):
+                for target, rank in asked[a]:
+                    parts = unions[target[0]]
+                    for _, held in sorted(buckets[i].items()):
+                        n = sum(r["n"] for r in held if r["part"] in parts)
+                        if rank < n:
+                            narrower[a[0], min(r["lo"] for r in held), max(r["hi"] for r in held)].append((target, rank))
+                            break
+                        rank -= n
+            asked = narrower
+    finally:
+        long.unpersist()
+    pairs = {key: [found[(*key, k)] for k in ranks] for key, ranks in middle.items()}
+    return {key: a + 0.5 * (b - a) for key, (a, b) in pairs.items()}
+
+
+def union_modes(rows: DataFrame, part: str, column: str, unions: Unions) -> dict[Hashable, str]:
+    """Most frequent text of every union of groups; of equally frequent ones the smallest."""
+    names = list(unions)
+    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(part).cast("int").alias("part"), F.col(column).alias("text")).count()
+    member = [(int(p), i) for i, name in enumerate(names) for p in unions[name]]
+    table = rows.sparkSession.createDataFrame(member, "part int, union int")
+    sums = counts.join(F.broadcast(table), "part").groupBy("union", "text").agg(F.sum("count").alias("n"))
+    top = sums.groupBy("union").agg(F.min(F.struct((-F.col("n")).alias("n"), "text")).alias("top"))
+    return {names[r["union"]]: r["top"]["text"] for r in top.collect()}

@@ -1,8 +1,9 @@
 """Reproducible sampling, splitting and fold assignment.
 
 All randomness is a seeded MD5 hash of the row key, so results do not depend
-on partitioning, row order or retries. Exact-size selections need a global
-rank by (hash, key, version). That rank is computed without a single-partition
+on partitioning, row order or retries. Exact-size selections take the first rows by
+(hash, key, version): the last row that belongs to them is found by counting, and
+every row is compared with it. Folds and draws need the rank itself, which is computed without a single-partition
 window: rows are bucketed by the leading bits of their 32-bit hash, counted
 per bucket, the (small, bounded) bucket-count table is turned into running
 offsets, and each row's rank is its bucket offset plus its ``row_number``
@@ -59,6 +60,36 @@ def hash_rank(
     return j.withColumn("_rank", F.col("_off") + F.col("_rn")).drop("_off", "_rn", "_b", "_row")
 
 
+def mark_first(
+    df: DataFrame,
+    hash_col: Column,
+    quota: Column,
+    tie_cols: Sequence[str] = ("workout_id", "loaded_at"),
+    partition_cols: Sequence[str] = (),
+    bucket_bits: int = 16,
+) -> DataFrame:
+    """Add ``_first``: whether a row is among the first ``quota`` rows of its partition group,
+    in the order of ``hash_rank``. ``quota`` may use ``_total``, the rows of the group.
+
+    Counts per leading hash bits show which bucket holds the last row of the quota. Only
+    that bucket, one of 2^bucket_bits, is sorted; then each row is compared with that last
+    row where it lies, so the rows themselves are neither shuffled nor sorted.
+    """
+    parts = list(partition_cols)
+    place = F.struct(hash_col.alias("h"), *tie_cols, F.xxhash64(*df.columns).alias("row"))
+    x = df.withColumn("_place", place).withColumn("_b", F.shiftright(F.col("_place.h"), HASH_BITS - bucket_bits))
+    running = Window.partitionBy(*parts).orderBy("_b")
+    counts = x.groupBy(*parts, "_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = counts.withColumns({"_sum": F.sum("_cnt").over(running), "_total": F.sum("_cnt").over(Window.partitionBy(*parts))})
+    counts = counts.withColumn("_quota", F.least(quota, F.col("_total"))).where("_sum >= _quota AND _sum - _cnt < _quota")
+    held = x.join(F.broadcast(counts), [*parts, "_b"]).select(*parts, "_place", (F.col("_quota") - F.col("_sum") + F.col("_cnt")).alias("_nth"))
+    nth = F.row_number().over(Window.partitionBy(*parts).orderBy("_place"))
+    last = F.broadcast(held.withColumn("_n", nth).where("_n = _nth").select(*parts, F.col("_place").alias("_last")))
+    x = x.drop("_b")
+    x = x.join(last, parts) if parts else x.crossJoin(last)
+    return x.withColumn("_first", F.col("_place") <= F.col("_last")).select(*df.columns, "_first")
+
+
 def sample_n(
     df: DataFrame, n: int = 1000, seed: int = 42, key: str = "workout_id", version: str = "loaded_at",
     take_ordered_limit: int = 100_000,
@@ -66,15 +97,14 @@ def sample_n(
     """Exactly min(n, rows) rows without replacement, by seeded hash rank.
 
     For modest n, a top-n (``TakeOrderedAndProject``) keeps n rows per task;
-    beyond ``take_ordered_limit`` the bucketed hash rank is used instead.
+    beyond ``take_ordered_limit`` the rows are compared with the last one of the
+    sample instead. Both draw the same rows.
     """
     h = seeded_hash(f"{seed}:", key)
     if n <= take_ordered_limit:
-        return (
-            df.withColumn("_h", h).orderBy("_h", key, version).limit(n).drop("_h")
-        )
-    r = hash_rank(df, h, (key, version))
-    return r.filter(F.col("_rank") <= n).drop("_h", "_rank", "_total")
+        row = F.xxhash64(*df.columns)
+        return df.withColumns({"_h": h, "_row": row}).orderBy("_h", key, version, "_row").limit(n).drop("_h", "_row")
+    return mark_first(df, h, F.lit(n), (key, version)).where("_first").drop("_first")
 
 
 def split_column(test_fraction: float = 0.2) -> Column:
@@ -83,12 +113,16 @@ def split_column(test_fraction: float = 0.2) -> Column:
     )
 
 
+def _split(df: DataFrame, test_fraction: float, seed: int, partition_cols: Sequence[str] = ()) -> DataFrame:
+    quota = F.ceil(F.lit(test_fraction) * F.col("_total"))
+    x = mark_first(df, seeded_hash(f"split:{seed}:", "workout_id"), quota, partition_cols=partition_cols)
+    return x.withColumn("split", F.when(F.col("_first"), F.lit("test")).otherwise(F.lit("train"))).drop("_first")
+
+
 def with_holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """All columns plus ``split``: the first ceil(fraction x rows) by
     H('split:seed:' + workout_id), workout_id, loaded_at are test."""
-    h = seeded_hash(f"split:{seed}:", "workout_id")
-    r = hash_rank(df, h)
-    return r.withColumn("split", split_column(test_fraction)).drop("_h", "_rank", "_total")
+    return _split(df, test_fraction, seed)
 
 
 def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -97,12 +131,9 @@ def holdout_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) ->
 
 def with_stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Per stratum (exact category Distance or other), the same hash-ranked quota."""
-    s = df.withColumn(
-        "stratum", F.when(exact_category("activity_type") == "Distance", F.lit("distance")).otherwise(F.lit("other"))
-    )
-    h = seeded_hash(f"split:{seed}:", "workout_id")
-    r = hash_rank(s, h, partition_cols=["stratum"])
-    return r.withColumn("split", split_column(test_fraction)).drop("_h", "_rank", "_total")
+    distance = exact_category("activity_type") == "Distance"
+    s = df.withColumn("stratum", F.when(distance, F.lit("distance")).otherwise(F.lit("other")))
+    return _split(s, test_fraction, seed, ["stratum"])
 
 
 def stratified_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -156,8 +187,8 @@ def binned_cap_sample(df: DataFrame, seed: int = 42, label: str = "calories") ->
         F.least(F.greatest(F.ceil((F.col(label) - F.col("_lo")) / width), F.lit(1)), F.lit(bins))
     )
     x = x.withColumn("bin", b.cast("int")).drop("_lo", "_hi")
-    r = hash_rank(x, seeded_hash(f"cap:{seed}:", "workout_id"), partition_cols=["bin"])
-    return r.filter(F.col("_rank") <= cap).select("workout_id", "loaded_at", label, "bin")
+    r = mark_first(x, seeded_hash(f"cap:{seed}:", "workout_id"), F.lit(cap), partition_cols=["bin"])
+    return r.filter("_first").select("workout_id", "loaded_at", label, "bin")
 
 
 JITTER_COLUMNS = ["calories", "distance_m", "duration_hours", "hr_avg", "hr_max"]

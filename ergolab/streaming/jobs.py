@@ -65,7 +65,8 @@ def run_activity_ingest(
         rows = activity_workouts(docs, profiles, keep=("id", "fetched_at")).withColumnRenamed("id", "activity_id")
         rows = rows.select(*ACTIVITY_OUTPUT)
         if path_exists(spark, out_path):
-            seen = spark.read.parquet(out_path).select("activity_id", "fetched_at")
+            # A first write that was cut off leaves a folder without files, hence the given schema.
+            seen = spark.read.schema(rows.schema).parquet(out_path).select("activity_id", "fetched_at")
             rows = rows.join(seen, ["activity_id", "fetched_at"], "left_anti")
         rows.write.mode("append").parquet(out_path)
 
