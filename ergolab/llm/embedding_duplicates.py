@@ -2,7 +2,7 @@
 
 Each half of a vector has its own codebook, and the pairs of codes form a grid of
 cells. A vector is stored in one cell and looks for partners in the cells around it,
-nearest first, until the rest is too far away to hold any.
+nearest first, until nearly every partner at the least cosine would have been met.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from ergolab.llm.text import read, small_side, stored
 SAMPLE_ROWS = 10_000
 ROWS_PER_CELL = 200
 BLOCK_ROWS = 2_048
+#: Share of the partners at the least cosine that a search must meet; closer ones are met more often.
+RECALL = 0.999
+TRIAL_ROWS = 4_000
 
 
 def fit_codebook(points: np.ndarray, codes: int, rounds: int = 10) -> np.ndarray:
@@ -61,6 +64,25 @@ def nearest_cells(first: np.ndarray, second: np.ndarray, limit: float) -> list[t
     return out
 
 
+def search_limit(points: np.ndarray, books: tuple[np.ndarray, np.ndarray], least: float, recall: float) -> float:
+    """How far a traversal must go to meet the share ``recall`` of partners at the cosine ``least``.
+
+    Each unit vector of ``points`` is turned by that angle in a random direction, which gives a
+    partner whose cell is known; the answer is a quantile of the distances to these cells.
+    """
+    turn = np.random.default_rng(7).normal(size=points.shape)
+    turn -= (turn * points).sum(axis=1)[:, None] * points
+    turn /= np.maximum(np.linalg.norm(turn, axis=1), 1e-300)[:, None]
+    partners, half = least * points + (1 - least**2) ** 0.5 * turn, points.shape[1] // 2
+    far = np.zeros(len(points))
+    for side, book in zip((slice(None, half), slice(half, None)), books):
+        for at in range(0, len(points), 200):
+            rows = slice(at, at + 200)
+            home = ((partners[rows, side][:, None] - book[None]) ** 2).sum(axis=2).argmin(axis=1)
+            far[rows] += reach(points[rows, side], book)[np.arange(len(home)), home]
+    return float(np.quantile(far, recall, method="higher"))
+
+
 def _compare(least: float):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         """Links between the searching and the stored vectors of a cell: a count for each
@@ -76,13 +98,15 @@ def _compare(least: float):
     return run
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98, recall: float = RECALL) -> DataFrame:
     """Links of every row of ``vectors`` (vec_id, embedding, label) with a cosine of ``least`` or more.
 
     Returns ``vec_id, n_links, component_id, kept``, one row per row of ``vectors``. Only
     vectors with the same label are compared. Null or zero vectors, vectors with a null or
     non-finite part, and rows without a label or id have no links. Repeated rows of one id count as one vector.
     The codebooks are fitted on at most 10,000 vectors; all vectors are stored and searched for.
+    A link at the least cosine is met with probability ``recall`` from either side, and with 1 always.
+    ``n_links`` counts the links that a vector met itself, and one if only others met it.
     """
     part = F.col("embedding").cast("array<double>")
     norm = F.sqrt(F.aggregate(part, F.lit(0.0), lambda s, x: s + x * x))
@@ -99,6 +123,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     codes = int(min(256, len(points), max(2, round((units.count() / ROWS_PER_CELL) ** 0.5))))
     books = fit_codebook(points[:, : width // 2], codes), fit_codebook(points[:, width // 2 :], codes)
     limit = 2 - 2 * least + 1e-9  # squared distance of two unit vectors at the least cosine
+    if recall < 1:
+        limit = min(limit, search_limit(points[:TRIAL_ROWS], books, least, recall))
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,7 +155,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame
     found = stored(found, "vector_links")
     counts = found.groupBy(F.col("vec_id").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("vec_id").alias("src"), F.col("other").alias("dst")))
-    result = vectors.select("vec_id").join(counts.join(groups, F.col("id") == F.col("node")), F.col("vec_id") == F.col("id"), "left")
+    linked = groups.join(counts, F.col("id") == F.col("node"), "left").select("node", "component", F.coalesce("links", F.lit(1)).alias("links"))
+    result = vectors.select("vec_id").join(linked, F.col("vec_id") == F.col("node"), "left")
     component = F.coalesce("component", "vec_id")
     return result.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
 

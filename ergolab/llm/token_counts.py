@@ -3,7 +3,7 @@
 A text is cut into segments at places where the tokenizer splits in any case: a
 single space between two other characters. A binary tree holds the token counts of the
 segments and their sums. An edit re-encodes only the segments it touches
-and their neighbours, and updates the sums above them.
+and their neighbours, cuts them again, and updates the sums above them.
 """
 
 from __future__ import annotations
@@ -26,11 +26,16 @@ class SegmentTree:
     """Text lengths and token counts of the segments of one text, with sums over both."""
 
     def __init__(self, lengths: list[int], counts: list[int]):
-        self.leaves = 1 << max(len(lengths) - 1, 0).bit_length()
+        self.build(np.column_stack([lengths, counts]))
+
+    def build(self, leaves: np.ndarray) -> None:
+        self.leaves = 1 << max(len(leaves) - 1, 0).bit_length()
         self.sums = np.zeros((2 * self.leaves, 2), np.int64)
-        self.sums[self.leaves : self.leaves + len(lengths)] = np.array([lengths, counts]).T.reshape(-1, 2)
-        for node in range(self.leaves - 1, 0, -1):
-            self.sums[node] = self.sums[2 * node] + self.sums[2 * node + 1]
+        self.sums[self.leaves : self.leaves + len(leaves)] = leaves
+        level = self.leaves
+        while level > 1:
+            self.sums[level // 2 : level] = self.sums[level : 2 * level].reshape(-1, 2, 2).sum(axis=1)
+            level //= 2
 
     @classmethod
     def load(cls, flat: np.ndarray) -> SegmentTree:
@@ -56,13 +61,32 @@ class SegmentTree:
             node //= 2
 
 
-def build_tree(text: str, encode) -> SegmentTree:
-    """Tree of the segments of a text, each of about SEGMENT_CHARS characters."""
+    def replace(self, first: int, last: int, segments: np.ndarray) -> None:
+        """Put (length, count) rows in place of the leaves ``first`` to ``last``. If there are more
+        rows than leaves, the tree is built anew from its sums per segment, so it stays balanced."""
+        if len(segments) > last - first + 1:
+            leaves = self.sums[self.leaves :]
+            leaves = np.concatenate([leaves[: first - self.leaves], segments, leaves[last + 1 - self.leaves :]])
+            self.build(leaves[leaves.any(axis=1)])
+            return
+        for node in range(first, last + 1):
+            row = segments[node - first] if node - first < len(segments) else (0, 0)
+            if self.sums[node].any() or row[0]:
+                self.put(node, *row)
+
+
+def segment_counts(text: str, encode) -> np.ndarray:
+    """Lengths and token counts of the segments of a text, each of about SEGMENT_CHARS characters."""
     cuts = [0]
     while match := _SAFE.search(text, cuts[-1] + SEGMENT_CHARS):
         cuts.append(match.start())
     parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-    return SegmentTree([len(p) for p in parts], [len(encode(p)) for p in parts])
+    return np.array([(len(p), len(encode(p))) for p in parts], np.int64)
+
+
+def build_tree(text: str, encode) -> SegmentTree:
+    """Tree of the segments of a text."""
+    return SegmentTree(*segment_counts(text, encode).T)
 
 
 def edit_text(text: str, tree: SegmentTree, at: int, remove: int, insert: str, encode) -> tuple[str, int]:
@@ -75,10 +99,7 @@ def edit_text(text: str, tree: SegmentTree, at: int, remove: int, insert: str, e
     stop = last_start + int(tree.sums[last, 0])
     text = text[:at] + insert + text[end:]
     region = text[start : stop + len(insert) - (end - at)]
-    for node in range(first + 1, last + 1):
-        if tree.sums[node].any():
-            tree.put(node, 0, 0)
-    tree.put(first, len(region), len(encode(region)))
+    tree.replace(first, last, segment_counts(region, encode))
     return text, len(region)
 
 

@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from ergolab.llm import decontamination, near_duplicates, packing, secrets, toxicity
+from ergolab.llm import decontamination, embedding_duplicates, near_duplicates, packing, secrets, token_counts, toxicity
 from ergolab.session import run_folder
 
 DOCS = "doc_id long, text string"
@@ -91,3 +92,32 @@ def test_common_words_are_counted_by_text(spark):
     word, rare = secrets._word_hashes(["word", "rare"]).tolist()
     assert secrets.common_words(docs) - secrets.BUILT_IN == {word} and rare not in secrets.common_words(docs)
     assert secrets.common_words(docs.limit(0)) == secrets.BUILT_IN
+
+
+def test_an_edit_after_a_large_insert_encodes_little(spark):
+    encode = packing.tokenizer(packing.read_ranks()).encode_ordinary
+    text, tree = "", token_counts.build_tree("", encode)
+    text, encoded = token_counts.edit_text(text, tree, 0, 0, "some words and more " * 5_000, encode)
+    assert encoded == 100_000
+    for at, remove, insert in ((50_000, 0, "x"), (70, 30_000, " y "), (10, 1, "big insert " * 900), (5_000, 0, "z"), (10**6, 0, "end")):
+        before = len(text)
+        text, encoded = token_counts.edit_text(text, tree, at, remove, insert, encode)
+        assert encoded < len(insert) + 4 * token_counts.SEGMENT_CHARS and before
+        assert tree.sums[1].tolist() == [len(text), len(encode(text))]
+
+
+def test_most_partners_at_the_least_cosine_are_met(spark):
+    """Pairs turned by the largest allowed angle, in a space with enough rows for many cells."""
+    r = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    rows = unit(r.normal(size=(2_000, 16)))
+    turn = r.normal(size=rows.shape)
+    turn = unit(turn - (turn * rows).sum(1)[:, None] * rows)
+    rows = np.concatenate([rows, 0.981 * rows + (1 - 0.981**2) ** 0.5 * turn])
+    data = [(k, [float(x) for x in v], 1) for k, v in enumerate(rows)]
+    found = embedding_duplicates.near_duplicate_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>, label int")).collect()
+    linked = rows @ rows.T >= 0.98
+    met, links = sum(row["n_links"] for row in found), int(linked.sum()) - len(rows)
+    assert 0.98 * links <= met <= links
+    joined = {row["vec_id"]: row["component_id"] for row in found}
+    assert sum(joined[k] == joined[k + 2_000] for k in range(2_000)) >= 1_990
