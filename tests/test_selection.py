@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ergolab.functions.exprs import nan_null
 from ergolab.ml import ensembles as EN
+from ergolab.ml import selection as SEL
 from ergolab.ml import trees as TR
 from ergolab.ml.selection import FAMILIES
 from ergolab.operators import cleaning as C
@@ -97,6 +98,20 @@ def test_select_model_on_odd_rows(spark, data_dir):
     _check_selection_laws([r.asDict() for r in out.collect()])
 
 
+def test_selected_models_of_every_kind_are_stored(spark, data_dir):
+    """A linear and a tree model reload from the manifest and predict as before."""
+    rows = read_table(spark, os.path.join(data_dir, "sf0.001"), "workouts").select("duration_hours", "hr_avg", "calories")
+    prep = SEL.fit_preparation(rows, ["duration_hours", "hr_avg"])
+    ready = prep.apply(rows.withColumn("calories", nan_null("calories"))).dropna()
+    for family, params in (("linear", {}), ("gradient_boosting", SMALL_GRIDS["gradient_boosting"][0])):
+        fitted, folder = SEL.fit_candidate(family, params, ready, prep.features), run_folder(spark, "selected")
+        selection.save_selected(spark, folder, fitted, prep, {})
+        manifest = json.loads(spark.read.text(f"{folder}/manifest").first()["value"])
+        both = EN.load_model(manifest["model"]).transform(fitted.transform(ready, "before"), "after")
+        assert manifest["family"] == family and both.count() > 0
+        assert both.select(F.max(F.abs(F.col("before") - F.col("after")))).first()[0] < 1e-9
+
+
 def _small_approaches():
     small_blend = {"b1": TR.booster(3, 3, 0.1, row_share=0.8), "b2": TR.booster(3, 3, 0.1), "rf": TR.forest(5, 4)}
     small_stack = {"b1": TR.booster(3, 3, 0.1), "rf": TR.forest(5, 4)}
@@ -152,8 +167,6 @@ def test_train_ensembles_laws_and_round_trip(spark, data_dir):
 def test_fold_preparations_equal_separate_fits(spark, data_dir):
     """The grouped fit of all training sets equals a separate fit per fold,
     on rows with gaps and repeated keys."""
-    from ergolab.ml import selection as SEL
-
     w = C.activity_aware_clean(read_table(spark, os.path.join(data_dir, "odd"), "workouts"))
     feats = ["duration_hours", "hr_avg", "weight_kg", "elev_gain_m"]
     folded = with_folds(w, 5).select("fold", *feats).cache()
