@@ -44,6 +44,19 @@ def test_rows_in_tasks_and_passes_over_blocks_give_the_same_trees(rows, monkeypa
         assert np.abs(a.predict(held) - b.predict(held)).max() < 1e-9
 
 
+def test_passes_send_only_splits_to_the_driver(rows, monkeypatch):
+    """A few numbers per node, whatever the features, bins and blocks; stored predictions are checkpointed on the way."""
+    fits, held = [(H.TreeSpec(7, 3, 0.2), None), (H.TreeSpec(3, 6), F.col("a") > 0.3)], made_up(500, 1)[FEATURES].to_numpy()
+    in_tasks = H.fit_trees(rows, FEATURES, fits)
+    sizes, take = [], H.GrowingTree.take
+    monkeypatch.setattr(H.GrowingTree, "take", lambda tree, found: (sizes.append(found.size / len(tree.asked())), take(tree, found)))
+    monkeypatch.setattr(H, "TASK_ROWS", 0)
+    monkeypatch.setattr(H, "CHECKPOINT_EVERY", 2, raising=False)
+    in_passes = H.fit_trees(rows, FEATURES, fits)
+    assert sizes and max(sizes) < 10
+    assert all(np.abs(a.predict(held) - b.predict(held)).max() < 1e-9 for a, b in zip(in_tasks, in_passes))
+
+
 def test_limits_hold(rows):
     specs = [H.TreeSpec(3, None, 0.1, leaves=7), H.TreeSpec(3, None, min_split=400), H.TreeSpec(3, None, None, min_leaf=200), H.TreeSpec(2, 2)]
     leafy, split, leaf, shallow = H.fit_trees(rows, FEATURES, [(s, None) for s in specs])
