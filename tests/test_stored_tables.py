@@ -1,12 +1,15 @@
 """Jobs that store tables: what they write can be read back and is complete."""
 
+import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from ergolab.operators.profiling import approx_athlete_counts
 from ergolab.plans import evaluation, ingest
 from ergolab.sources import build
+from ergolab.sources.activities import ACTIVITY_SCHEMA
 
 
 def test_weigh_in_tables(spark, data_dir, tmp_path):
@@ -34,6 +37,18 @@ def test_batches_in_any_order_give_one_table(spark, data_dir, tmp_path):
     assert rows[0] == rows[1] and rows[0]
 
 
+def test_a_batch_is_shuffled_by_activity_once(spark):
+    """On made-up documents, the newest of which may be dropped; it still wins over an older one."""
+    doc = lambda i, seconds, day: (i, None, None, "Run", "2024-01-01T10:00:00Z", None, seconds, 3600, None, 500.0, None, None, None, dt.datetime(2024, 2, day))
+    docs = spark.createDataFrame([doc(1, 3600, 1), doc(1, 0, 2), doc(2, None, 1), doc(2, 1800, 2), doc(2, 1800, 2)], ACTIVITY_SCHEMA)
+    profiles = spark.createDataFrame([], "athlete_id long, sex string, weight double, age double, birth_date date, updated_at timestamp_ntz")
+    merged = build.merge_newest(None, build.normalized_fetches(docs, profiles))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((?:activity_)?id#", plan)) == 1
+    found = {r["activity_id"]: (r["kept"], r["duration_hours"]) for r in merged.collect()}
+    assert found == {1: (False, None), 2: (True, 0.5)}
+
+
 def test_study_names_its_subjects(spark, data_dir):
     study = evaluation.weight_impact_study(spark, os.path.join(data_dir, "sf0.001"))
     assert not study.where("subject LIKE 'activity_type:%'").count()
