@@ -92,3 +92,19 @@ def test_odd_rows(spark):
     assert [r["prediction"] for r in unused.transform(df).collect()] == [0.0] * 6
     assert forest.transform(df.limit(0)).count() == 0
     assert [m.predict(np.ones((1, 2)))[0] for m in H.fit_trees(df.limit(0), ["a", "b"], specs[:2])] == [0.0, 0.0]
+
+
+def test_borders_need_few_rows_on_the_driver(spark, monkeypatch):
+    """They are those of the rows with the smallest hashes, each copy counted, however many parts the rows have."""
+    monkeypatch.setattr(H, "BORDER_ROWS", 500)
+    data = pd.concat([made_up(4000, 3), made_up(300, 3)])
+    data.loc[data.index % 7 == 0, "b"] = None
+    rows = spark.createDataFrame(data).withColumn("b", F.when(~F.isnan("b"), F.col("b"))).repartition(16).cache()
+    first = rows.select(*FEATURES).orderBy(F.xxhash64(*FEATURES), *FEATURES).limit(500).toPandas()
+    sent, collected = [], type(rows).toPandas
+    monkeypatch.setattr(type(rows), "toPandas", lambda df: (sent.append(df), collected(df))[1])
+    borders = H.find_borders(rows, FEATURES)
+    assert max(df.count() for df in sent) < 4096
+    assert not any("TakeOrdered" in df._jdf.queryExecution().toString() for df in sent)
+    expected = H.find_borders(spark.createDataFrame(first).withColumn("b", F.when(~F.isnan("b"), F.col("b"))), FEATURES)
+    assert all(np.array_equal(a, b) for a, b in zip(borders, expected))
