@@ -108,3 +108,12 @@ def test_borders_need_few_rows_on_the_driver(spark, monkeypatch):
     assert not any("TakeOrdered" in df._jdf.queryExecution().toString() for df in sent)
     expected = H.find_borders(spark.createDataFrame(first).withColumn("b", F.when(~F.isnan("b"), F.col("b"))), FEATURES)
     assert all(np.array_equal(a, b) for a, b in zip(borders, expected))
+
+
+def test_larger_sets_are_grown_in_a_few_tasks(spark, monkeypatch):
+    """Without a pass for every level of every tree; the trees of a forest keep their order."""
+    many = spark.range(60_000).select(*[F.rand(i).alias(f) for i, f in enumerate(FEATURES)]).withColumn("calories", F.col("a") + F.col("b"))
+    monkeypatch.setattr(H, "_grown_in_passes", lambda *_: pytest.fail("one task can hold these rows"))
+    models = H.fit_trees(many, FEATURES, [(H.TreeSpec(3, 2, 0.1), None)] * 9 + [(H.TreeSpec(25, 2), None)])
+    assert [len(m.trees) for m in models] == [3] * 9 + [25]
+    assert [t.number for t in models[-1].trees] == list(range(25))
