@@ -81,6 +81,10 @@ def run_activity_ingest(
     return spark.read.parquet(out_path)
 
 
+#: Rows of the first input for each part of the rollup's state.
+STATE_ROWS = 2_000_000
+
+
 def run_sensor_rollup(
     spark: SparkSession, source_dir: str, schema: T.StructType, state_path: str, checkpoint: str
 ) -> DataFrame:
@@ -89,6 +93,10 @@ def run_sensor_rollup(
     The aggregation state is bounded by the number of groups; each trigger
     stores the complete partials table, from which workouts are numbered per
     file exactly as in the batch rollup, so late rows of a group still count.
+
+    Any file may hold rows of every group, so a trigger can shuffle nearly as many
+    partials as there are rows. The state therefore gets more parts than the session's
+    setting if the rows that wait at the first start call for them; a restart keeps their number.
     """
     stream = spark.readStream.schema(schema).parquet(source_dir)
     partials = (
@@ -107,13 +115,19 @@ def run_sensor_rollup(
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id:012d}")
 
-    q = (
-        partials.writeStream.outputMode("complete")
-        .foreachBatch(store)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    setting = "spark.sql.shuffle.partitions"
+    usual, waiting = spark.conf.get(setting), spark.read.schema(schema).parquet(source_dir).count()
+    spark.conf.set(setting, max(int(usual), -(-waiting // STATE_ROWS)))
+    try:
+        q = (
+            partials.writeStream.outputMode("complete")
+            .foreachBatch(store)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(setting, usual)
     q.awaitTermination()
     latest = spark.read.parquet(state_path).agg(F.max("batch")).first()[0]
     current = spark.read.parquet(state_path).filter(F.col("batch") == latest).drop("batch")
