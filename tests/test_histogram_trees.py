@@ -117,3 +117,32 @@ def test_larger_sets_are_grown_in_a_few_tasks(spark, monkeypatch):
     models = H.fit_trees(many, FEATURES, [(H.TreeSpec(3, 2, 0.1), None)] * 9 + [(H.TreeSpec(25, 2), None)])
     assert [len(m.trees) for m in models] == [3] * 9 + [25]
     assert [t.number for t in models[-1].trees] == list(range(25))
+
+
+def test_forests_are_scored_where_they_grow(rows):
+    """Each on its own held-out rows, with the errors that its trees have on the driver."""
+    learned = [F.col("a") > 0.3, F.col("a") <= 0.6]
+    specs = [H.TreeSpec(12, None), H.TreeSpec(3, None, min_leaf=5)]
+    found = H.held_out_errors(rows, FEATURES, [(s, c, ~c) for s, c in zip(specs, learned)])
+    data = rows.toPandas()
+    held = [data[data["a"] <= 0.3], data[data["a"] > 0.6]]
+    for model, part, errors in zip(H.fit_trees(rows, FEATURES, list(zip(specs, learned))), held, found):
+        error = part["calories"] - model.predict(part[FEATURES].to_numpy())
+        assert errors["n"] == len(part)
+        assert [errors["mae"], errors["mse"]] == pytest.approx([error.abs().mean(), (error**2).mean()])
+        assert errors["r2"] == pytest.approx(r2(part["calories"], part["calories"] - error))
+
+
+def test_a_stored_forest_predicts_like_one_in_memory(spark, rows, tmp_path, monkeypatch):
+    """Though its trees are spread over tasks and rows of the table; equal rows and gaps are scored too."""
+    monkeypatch.setattr(H, "STORED_NODES", 100)
+    monkeypatch.setattr(H, "SCORED_NODES", 5000)
+    stored = H.fit_stored_forest(rows, FEATURES, H.TreeSpec(12, None), str(tmp_path / "trees"))
+    assert stored.nodes > 3 * 5000
+    again = H.StoredForest.load(stored.save(str(tmp_path / "copy")))
+    held = pd.concat([made_up(500, 1), made_up(50, 1)])
+    held.loc[held.index % 9 == 0, "c"] = None
+    scored = again.transform(spark.createDataFrame(held).repartition(3)).toPandas()
+    model = H.fit_trees(rows, FEATURES, [(H.TreeSpec(12, None), None)])[0]
+    assert len(scored) == 550
+    assert scored["prediction"].to_numpy() == pytest.approx(model.predict(scored[FEATURES].to_numpy()))

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ergolab.ml import ensembles, trees
+from ergolab.ml import ensembles, histogram_trees, trees
 from ergolab.plans import models
 
 
@@ -44,3 +44,23 @@ def test_each_kind_of_model_predicts_the_same_after_reload(spark, tables):
     assert {r["kind"] for r in rows.select("kind").distinct().collect()} == {"plain", "ensemble", "segmented"}
     same = F.abs(F.col("prediction_before") - F.col("prediction_after")) <= 1e-9 * F.abs("prediction_before")
     assert rows.where(~F.coalesce(same, F.lit(False))).count() == 0
+
+
+def test_large_forests_never_reach_the_driver(spark, tables, monkeypatch):
+    """They are chosen, stored and scored with the same figures as small ones."""
+    families = {"ridge": ("ridge", 1.0), "random_forest": trees.forest(12, None, 3)}
+    workouts = spark.read.parquet(f"{tables}/workouts.parquet")
+    expected, small = models.fit_segment_models(workouts, families)
+    monkeypatch.setattr(histogram_trees, "DRIVER_NODES", 0)
+    monkeypatch.setattr(histogram_trees, "_grown_in_tasks", lambda *_: pytest.fail("the driver would hold these trees"))
+    found, large = models.fit_segment_models(workouts, families)
+    for a, b in zip(found, expected, strict=True):
+        assert a[:3] + a[7:] == b[:3] + b[7:]
+        assert a[3:7] == pytest.approx(b[3:7])
+    assert "random_forest" in {m.family for m in large.values()}
+    stored = models.load_segment_models(spark, models.save_segment_models(spark, large, "test"))
+    for segment, model in stored.items():
+        rows = models.segment_rows(workouts).where(F.col("segment") == segment)
+        both = small[segment].transform(model.transform(rows, "stored"), "held").select("stored", "held").toPandas()
+        assert len(both) == rows.count()
+        assert both["stored"].to_numpy() == pytest.approx(both["held"].to_numpy())
