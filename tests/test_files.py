@@ -39,6 +39,20 @@ def test_sensor_files_are_read_by_header(spark, tmp_path):
     assert [tuple(r) for r in tree.skipped.collect()] == [("bad.csv", ["ee", "subject_id"])]
 
 
+def test_sensor_files_share_one_scan(spark, tmp_path):
+    """Files are not listed and read again for every other header; values are found behind a quoted comma, too."""
+    columns = ["line_no", "subject_id", "activity_id", "heart_rate", "EE"]
+    for turn in range(5):
+        names = columns[turn:] + columns[:turn]
+        text = ",".join(['"a, ""b"""', *names]) + "\n" + ",".join(["x", *[str(10 * turn + columns.index(c)) for c in names]]) + "\n"
+        (tmp_path / f"{turn}.csv").write_text(text)
+    (tmp_path / "few.csv").write_text("EE,heart_rate,activity_id,subject_id\n54,53\n")
+    samples = files.read_sensor_tree(spark, str(tmp_path)).samples
+    rows = [(f"{t}.csv", *range(10 * t, 10 * t + 5)) for t in range(5)] + [("few.csv", None, None, None, 53, 54)]
+    assert sorted(tuple(r) for r in samples.collect()) == rows
+    assert samples._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 1
+
+
 def test_folder_without_sensor_files(spark, tmp_path):
     tree = files.read_sensor_tree(spark, str(tmp_path))
     assert tree.samples.count() == tree.skipped.count() == 0 and tree.samples.schema == files.SENSOR_SCHEMA
