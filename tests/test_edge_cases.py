@@ -13,6 +13,7 @@ from ergolab.ml.ensembles import simplex_weights
 from ergolab.ml.linear import fit_linear
 from ergolab.operators import cleaning as C
 from ergolab.operators import evaluation as E
+from ergolab.operators import profiling
 from ergolab.operators.quantiles import exact_quantiles
 from ergolab.operators.sampling import holdout_split, with_folds
 from ergolab.operators.timeseries import interpolate_weight
@@ -233,3 +234,13 @@ def test_sensor_rollup_threshold(spark):
     df = spark.createDataFrame(rows, "file_name string, line_no long, subject_id long, activity_id long, heart_rate double, ee double")
     got = [r["workout_id"] for r in sensor_workouts(df).collect()]
     assert got == ["pamap2_1_5_1"]
+
+
+def test_varying_features_are_counted_in_narrow_rows(spark):
+    """Distinct values of many columns must not copy whole rows once per column."""
+    rows = [("Run", 1.0, 5.0), ("Run", float("nan"), 5.0), ("Yoga", -0.0, None), ("Yoga", 0.0, 5.0)]
+    df = spark.createDataFrame(rows, "activity_type string, pace double, age double")
+    found = profiling.constant_features(df, ["pace", "age"])
+    assert [(r["feature"], r["n_distinct"], r["keep_ensemble"]) for r in found.collect()] == [("pace", 2, False), ("age", 1, False)]
+    assert [r["n_distinct"] for r in profiling.constant_features(df.limit(0), ["pace", "age"]).collect()] == [0, 0]
+    assert "Expand" not in found._jdf.queryExecution().sparkPlan().toString()
